@@ -10,6 +10,7 @@ first when there is none.
 
 from __future__ import annotations
 
+import datetime as _dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,12 +21,27 @@ from starmart import schemas as S
 from starmart.functions.parse import date_key, parse_decimal, parse_integer, parse_iso_date
 from starmart.functions.text import code_or_default, key_or_default, label_or_default
 from starmart.operators import checks
-from starmart.operators.cleanse import CODE_DEFAULTS, KEY_DEFAULTS, LABEL_DEFAULTS, clean_rows, repair_measures
+from starmart.operators import cleanse as C
+from starmart.operators.cleanse import CODE_DEFAULTS, KEY_DEFAULTS, LABEL_DEFAULTS
+from starmart.operators import noise as N
+from starmart.operators.components import connected_components
 from starmart.operators.keys import assign_surrogate_keys
+from starmart.plans import profiling as P
+from starmart.plans import reports as R
 from starmart.plans import warehouse as W
 from starmart.rules import AliasRules, canonicalize
 from starmart.sources.raw import land_raw, read_batch_records, read_raw_csv, write_raw_csv
 from starmart.sources.storage import TableStore, new_scratch_path, shared_dir
+from starmart.streaming.ingest import (
+    QUARANTINE_SCHEMA,
+    StreamingStar,
+    fact_stream,
+    land_stream,
+    quarantine_stream,
+    read_delivery_stream,
+    read_epochs,
+    run,
+)
 
 # ---------------------------------------------------------------------------------------------
 # Inputs and locations
@@ -72,7 +88,7 @@ def warehouse(spark: SparkSession, source_dir: str) -> TableStore:
 
 def clean(spark: SparkSession, source_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cleaned raw rows before deduplication."""
-    return clean_rows(batch_records(spark, source_dir), alias_rules(spark, source_dir), keep)
+    return C.clean_rows(batch_records(spark, source_dir), alias_rules(spark, source_dir), keep)
 
 
 def clean_staging(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,13 +155,13 @@ def parse_decimal_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     return raw.select(*[parse_decimal(c, t).alias(c) for c, t in S.DECIMAL_TYPES.items()])
 
 
-def repair_measures_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def repair_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = batch_records(spark, source_dir)
     parsed = raw.select(
         *[parse_integer(c).alias(c) for c in S.COUNT_COLUMNS],
         *[parse_decimal(c, t).alias(c) for c, t in S.DECIMAL_TYPES.items()],
     )
-    return repair_measures(parsed).select(*S.MEASURES)
+    return C.repair_measures(parsed).select(*S.MEASURES)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -271,3 +287,204 @@ def export_raw_batch_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     path = new_scratch_path(spark, "csv-export")
     write_raw_csv(batch_records(spark, source_dir), path)
     return read_raw_csv(spark, path)
+
+
+# ---------------------------------------------------------------------------------------------
+# Delivery profiling
+
+
+def raw_parse_failure_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.raw_parse_failure_report(batch_records(spark, source_dir))
+
+
+def duplicate_grain_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.duplicate_grain_report(clean(spark, source_dir))
+
+
+def batch_number_case_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.batch_number_case_collisions(batch_records(spark, source_dir))
+
+
+def unmatched_alias_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.unmatched_alias_values(batch_records(spark, source_dir), alias_rules(spark, source_dir))
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.late_arrival_report(batch_records(spark, source_dir), alias_rules(spark, source_dir))
+
+
+def product_attribute_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.product_attribute_drift(clean_staging(spark, source_dir), product_catalog(spark, source_dir))
+
+
+def plant_registry_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.plant_registry_drift(clean_staging(spark, source_dir), plant_registry(spark, source_dir))
+
+
+def delivery_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.delivery_file_summary(batch_records(spark, source_dir))
+
+
+def resent_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.resent_line_report(batch_records(spark, source_dir))
+
+
+def conflicting_batch_reports(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.conflicting_batch_reports(clean(spark, source_dir, keep=("received_at",)))
+
+
+def grain_collapse_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.grain_collapse_report(clean_staging(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reports over the rebuilt star schema
+
+
+def _star(spark: SparkSession, source_dir: str) -> R.Star:
+    return R.Star.from_store(warehouse(spark, source_dir))
+
+
+def _report(fn):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return fn(_star(spark, source_dir))
+
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+plant_monthly_quality = _report(R.plant_monthly_quality)
+product_sustainability_intensity = _report(R.product_sustainability_intensity)
+plant_yearly_emissions_change = _report(R.plant_yearly_emissions_change)
+seasonal_resource_use = _report(R.seasonal_resource_use)
+shift_line_reject_comparison = _report(R.shift_line_reject_comparison)
+top_batches_emissions_per_unit = _report(R.top_batches_emissions_per_unit)
+plant_waste_ranking = _report(R.plant_waste_ranking)
+plant_scorecard_yearly = _report(R.plant_scorecard_yearly)
+geography_rollup = _report(R.geography_rollup)
+category_packaging_cube = _report(R.category_packaging_cube)
+cumulative_yearly_emissions = _report(R.cumulative_yearly_emissions)
+rolling_30day_reject_rate = _report(R.rolling_30day_reject_rate)
+plant_production_gaps = _report(R.plant_production_gaps)
+quality_band_histogram = _report(R.quality_band_histogram)
+reject_rate_regression = _report(R.reject_rate_regression)
+quality_score_quantiles_approx = _report(R.quality_score_quantiles_approx)
+distinct_batches_approx = _report(R.distinct_batches_approx)
+energy_per_unit_percent_rank = _report(R.energy_per_unit_percent_rank)
+emissions_mad_outliers = _report(R.emissions_mad_outliers)
+stratified_batch_sample = _report(R.stratified_batch_sample)
+
+
+def plant_member_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Plant members that probably are one site: linked by equal name or equal location."""
+    plants = warehouse(spark, source_dir).read("plant_dim").select(*S.PLANT_KEY)
+    comps = connected_components(plants, S.PLANT_KEY, [("plant_name",), ("city", "country")], "plant_name")
+    return comps.select(*S.PLANT_KEY, "component", F.col("component_size").cast(T.LongType()))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reproducible dirt for testing cleansing
+
+
+def _noise_input(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.add_row_key(clean_staging(spark, source_dir))
+
+
+def _long_effect(base: DataFrame, cols: tuple[str, ...], inject, as_type=None) -> DataFrame:
+    """Applies ``inject`` to ``cols`` and returns (row_key, column_name, before, after)."""
+    kept = base.select("row_key", *[F.col(c).alias(f"_b_{c}") for c in cols], *cols)
+    after = inject(kept)
+    if as_type is not None:
+        after = after.withColumns({c: F.col(c).cast(as_type) for c in cols}).withColumns(
+            {f"_b_{c}": F.col(f"_b_{c}").cast(as_type) for c in cols}
+        )
+    return N.before_after(after, cols)
+
+
+def inject_padding(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _long_effect(_noise_input(spark, source_dir), S.TEXT_COLUMNS, lambda d: N.inject_padding(d, S.TEXT_COLUMNS))
+
+
+def inject_case_noise(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _long_effect(_noise_input(spark, source_dir), S.TEXT_COLUMNS, lambda d: N.inject_case_noise(d, S.TEXT_COLUMNS))
+
+
+BLANK_CHECK_RATE = 0.05
+
+
+def inject_blanks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Blanks at 5% (the source system's own rate of 0 leaves every value unchanged)."""
+    base = N.as_text(_noise_input(spark, source_dir), S.RAW_COLUMNS)
+    return _long_effect(base, S.RAW_COLUMNS, lambda d: N.inject_blanks(d, S.RAW_COLUMNS, p=BLANK_CHECK_RATE))
+
+
+def inject_region_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
+    variants = alias_rules(spark, source_dir).variants("region")
+    return _long_effect(_noise_input(spark, source_dir), ("region",), lambda d: N.inject_aliases(d, "region", variants))
+
+
+def inject_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _long_effect(_noise_input(spark, source_dir), S.MEASURES, N.inject_outliers, as_type=S.RESOURCE_TYPE)
+
+
+def inject_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.inject_duplicates(_noise_input(spark, source_dir)).select(*S.CLEAN_COLUMNS, "row_key", "copies")
+
+
+def make_dirty_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    variants = alias_rules(spark, source_dir).variants("region")
+    return N.make_dirty(clean_staging(spark, source_dir), variants)
+
+
+GRID_START = _dt.date(2024, 1, 1)
+GRID_END = _dt.date(2024, 3, 31)
+
+
+def production_calendar_grid(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Planned slots of the first quarter of 2024 for every registered plant, catalog product
+    and shift."""
+    return N.calendar_grid(plant_registry(spark, source_dir), product_catalog(spark, source_dir), GRID_START, GRID_END)
+
+
+def mint_batch_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.mint_batch_numbers(production_calendar_grid(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Streaming
+
+
+def _delivery_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_delivery_stream(spark, source_dir.rstrip("/"), glob="batch_records.parquet")
+
+
+def stream_raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = new_scratch_path(spark, "stream-landing")
+    run(land_stream(_delivery_stream(spark, source_dir), f"{root}/raw_staging", f"{root}/_checkpoint"))
+    return spark.read.schema(S.RAW_SCHEMA).parquet(f"{root}/raw_staging")
+
+
+def stream_late_row_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = new_scratch_path(spark, "stream-quarantine")
+    run(quarantine_stream(_delivery_stream(spark, source_dir), f"{root}/quarantine", f"{root}/accepted", f"{root}/_checkpoint"))
+    return read_epochs(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
+
+
+def _streamed_star(spark: SparkSession, source_dir: str, seeded: bool) -> StreamingStar:
+    root = new_scratch_path(spark, "stream-star")
+    star = StreamingStar(spark, root)
+    if seeded:
+        star.seed(product_catalog(spark, source_dir), plant_registry(spark, source_dir))
+    else:
+        star.seed()
+    run(fact_stream(_delivery_stream(spark, source_dir), star, alias_rules(spark, source_dir), f"{root}/_checkpoint"))
+    return star
+
+
+def stream_fact_insert_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _streamed_star(spark, source_dir, seeded=True).fact_with_natural_keys()
+
+
+def stream_daily_plant_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _streamed_star(spark, source_dir, seeded=False).daily_totals()

@@ -68,23 +68,23 @@ def assign_surrogate_keys(
     staged = (
         df.repartitionByRange(*key_cols)
         .sortWithinPartitions(*key_cols)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
+        .withColumn("__sk_pid", F.spark_partition_id())
+        .withColumn("__sk_pos", F.monotonically_increasing_id())
     )
-    staged = staged.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_pid").cast(T.LongType()), 33))
+    staged = staged.withColumn("__sk_pos", F.col("__sk_pos") - F.shiftleft(F.col("__sk_pid").cast(T.LongType()), 33))
     staged = staged.checkpoint(eager=True)
-    counts = {r["_pid"]: r["n"] for r in staged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["__sk_pid"]: r["n"] for r in staged.groupBy("__sk_pid").agg(F.count(F.lit(1)).alias("n")).collect()}
     offsets, running = [], 0
     for pid in range(max(counts, default=-1) + 1):
         offsets.append(running)
         running += counts.get(pid, 0)
     if offsets:
-        offset_of = F.element_at(F.array(*[F.lit(o).cast(T.LongType()) for o in offsets]), F.col("_pid") + 1)
+        offset_of = F.element_at(F.array(*[F.lit(o).cast(T.LongType()) for o in offsets]), F.col("__sk_pid") + 1)
     else:
         offset_of = F.lit(0).cast(T.LongType())
     start_col = start if isinstance(start, Column) else F.lit(start)
-    ident = (start_col.cast(T.LongType()) + offset_of + F.col("_pos")).cast(T.LongType())
-    return staged.withColumn(id_col, ident).drop("_pid", "_pos")
+    ident = (start_col.cast(T.LongType()) + offset_of + F.col("__sk_pos")).cast(T.LongType())
+    return staged.withColumn(id_col, ident).drop("__sk_pid", "__sk_pos")
 
 
 def insert_if_absent(existing: DataFrame | None, incoming: DataFrame, key: Sequence[str], order_by: Sequence[str | Column] | None = None) -> DataFrame:

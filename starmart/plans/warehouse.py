@@ -24,9 +24,6 @@ from starmart.rules import AliasRules
 from starmart.sources.raw import land_raw
 from starmart.sources.storage import TableStore
 
-PRODUCT_ATTRS = ("product_name", "product_line", "category", "packaging_type")
-PLANT_ATTRS = ("region", "continent")
-BATCH_ATTRS = ("shift", "line_number")
 NON_GRAIN = tuple(c for c in S.CLEAN_COLUMNS if c not in S.GRAIN)
 FACT_VALUES = ("shift", "line_number") + S.MEASURES
 
@@ -67,47 +64,57 @@ def date_members(dates: DataFrame) -> DataFrame:
 def build_date_dim(clean: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Date dimension: one row per observed production date (no gap filling), extended
     insert-if-absent when ``existing`` is given. Returns the whole dimension."""
-    dates = distinct_members(clean, ["production_date"]).withColumnRenamed("production_date", "full_date")
-    new = date_members(dates)
-    if existing is None:
-        return new
-    new = new.join(existing.select("date_id"), "date_id", "left_anti")
-    return existing.select(*S.DATE_DIM_SCHEMA.fieldNames()).unionByName(new)
-
-
-def _extend_dimension(
-    clean: DataFrame,
-    existing: DataFrame | None,
-    key: tuple[str, ...],
-    attrs: tuple[str, ...],
-    id_col: str,
-    columns: list[str],
-) -> DataFrame:
+    return _extend_dimension(clean, existing, "date_dim")
+
+
+DIMENSION_SPECS = {
+    "product_dim": (("sku_code",), ("product_name", "product_line", "category", "packaging_type"), "product_id"),
+    "plant_dim": (S.PLANT_KEY, ("region", "continent"), "plant_id"),
+    "batch_dim": (("batch_number",), ("shift", "line_number"), "batch_id"),
+}
+
+
+def new_members(clean: DataFrame, existing: DataFrame | None, name: str) -> DataFrame:
+    """Members of dimension ``name`` first seen in ``clean``, with fresh ids above the largest
+    existing id. Attributes of a new member come together from one of its rows (the smallest
+    attribute tuple, so the choice is deterministic)."""
+    columns = S.DIMENSION_SCHEMAS[name].fieldNames()
+    if name == "date_dim":
+        dates = distinct_members(clean, ["production_date"]).withColumnRenamed("production_date", "full_date")
+        new = date_members(dates)
+        if existing is not None:
+            new = new.join(existing.select("date_id"), "date_id", "left_anti")
+        return new.select(*columns)
+    key, attrs, id_col = DIMENSION_SPECS[name]
     members = pick_one_per_key(clean, list(key), list(attrs))
     if existing is not None:
         members = members.join(existing.select(*key).distinct(), list(key), "left_anti")
     start = max_id(existing, id_col) + 1
-    new = assign_surrogate_keys(members, key, id_col, start).select(*columns)
+    return assign_surrogate_keys(members, key, id_col, start).select(*columns)
+
+
+def _extend_dimension(clean: DataFrame, existing: DataFrame | None, name: str) -> DataFrame:
+    new = new_members(clean, existing, name)
     if existing is None:
         return new
-    return existing.select(*columns).unionByName(new)
+    return existing.select(*new.columns).unionByName(new)
 
 
 def build_product_dim(clean: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Product dimension: existing members unchanged (conflicting attributes are ignored), plus
     one member per SKU first seen, with ids above the existing largest id."""
-    return _extend_dimension(clean, existing, ("sku_code",), PRODUCT_ATTRS, "product_id", S.PRODUCT_DIM_SCHEMA.fieldNames())
+    return _extend_dimension(clean, existing, "product_dim")
 
 
 def build_plant_dim(clean: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Plant dimension keyed by (plant_name, city, country); region and continent of a new
     member come together from one of its rows. Existing members are never updated."""
-    return _extend_dimension(clean, existing, S.PLANT_KEY, PLANT_ATTRS, "plant_id", S.PLANT_DIM_SCHEMA.fieldNames())
+    return _extend_dimension(clean, existing, "plant_dim")
 
 
 def build_batch_dim(clean: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Batch dimension: one member per batch number (case-sensitive), as large as the fact."""
-    return _extend_dimension(clean, existing, ("batch_number",), BATCH_ATTRS, "batch_id", S.BATCH_DIM_SCHEMA.fieldNames())
+    return _extend_dimension(clean, existing, "batch_dim")
 
 
 @dataclass
@@ -123,8 +130,10 @@ def fact_rows(clean: DataFrame, dims: Dimensions, existing_fact: DataFrame | Non
 
     One row per (batch_number, plant_name, city, country, sku_code, date_id); rows differing
     only in shift, line or measures collapse and the measures come from one of them. With
-    ``existing_fact``, keys already present are skipped (insert-if-absent)."""
-    picked = pick_one_per_key(clean, list(S.FACT_NATURAL_KEY), list(FACT_VALUES))
+    ``existing_fact``, keys already present are skipped (insert-if-absent). When ``clean``
+    carries ``received_at``, the earliest-arriving row of a key wins."""
+    values = (["received_at"] if "received_at" in clean.columns else []) + list(FACT_VALUES)
+    picked = pick_one_per_key(clean, list(S.FACT_NATURAL_KEY), values)
     with_ids = (
         picked.join(dims.product_dim.select("sku_code", "product_id"), "sku_code", "inner")
         .join(dims.plant_dim.select(*S.PLANT_KEY, "plant_id"), list(S.PLANT_KEY), "inner")
@@ -160,42 +169,32 @@ def read_dimensions(store: TableStore) -> Dimensions:
     return Dimensions(*(store.read(t) for t in DIMENSION_TABLES))
 
 
-def load_delivery(store: TableStore, clean: DataFrame, fresh: bool = False) -> DataFrame:
-    """Loads clean staging rows into the star held by ``store``: new dimension members first,
-    then new fact keys; nothing already present is updated. With ``fresh`` the star starts
-    empty. Returns the fact rows this load inserted, with natural keys.
+def load_delivery(store: TableStore, clean: DataFrame, fresh: bool = False, return_rows: bool = True) -> DataFrame | None:
+    """Loads clean staging rows into the star held by ``store``: new dimension members first
+    (appended with fresh ids), then new fact keys; nothing already present is updated. With
+    ``fresh`` every table starts empty. Returns the inserted fact rows with natural keys
+    (read back from a staged copy) unless ``return_rows`` is false.
 
-    Dimension members and fact rows are each computed against the stored tables, written to a
-    new location and swapped in, so a table is never read and overwritten by one query.
-    """
+    Every step is insert-if-absent against what is stored, so rerunning the same delivery, or
+    resuming one that stopped half-way, adds nothing twice."""
     spark = store.spark
-    existing = None if fresh else read_dimensions(store)
-    dims = Dimensions(
-        date_dim=build_date_dim(clean, None if fresh else existing.date_dim),
-        product_dim=build_product_dim(clean, None if fresh else existing.product_dim),
-        plant_dim=build_plant_dim(clean, None if fresh else existing.plant_dim),
-        batch_dim=build_batch_dim(clean, None if fresh else existing.batch_dim),
-    )
     for name in DIMENSION_TABLES:
-        _replace_table(store, name, getattr(dims, name))
+        existing = None if fresh else store.read(name)
+        new = new_members(clean, existing, name)
+        if fresh:
+            store.write(name, new)
+        else:
+            store.append(name, new)
     dims = read_dimensions(store)
     old_fact = None if fresh else store.read(S.FACT_TABLE)
     inserted = fact_rows(clean, dims, old_fact)
-    staged = store.path(f"_staged_{S.FACT_TABLE}")
-    inserted.write.mode("overwrite").parquet(staged)
-    inserted = spark.read.parquet(staged)
-    if fresh:
-        store.write(S.FACT_TABLE, fact_table_columns(inserted))
-    else:
-        store.append(S.FACT_TABLE, fact_table_columns(inserted))
-    return inserted
-
-
-def _replace_table(store: TableStore, name: str, df: DataFrame) -> None:
-    """Writes ``df`` to a staging location first when it reads the table it replaces."""
-    staged = store.path(f"_staged_{name}")
-    df.write.mode("overwrite").parquet(staged)
-    store.write(name, store.spark.read.parquet(staged))
+    if return_rows:
+        staged = store.path(f"_inserted_{S.FACT_TABLE}")
+        inserted.write.mode("overwrite").parquet(staged)
+        inserted = spark.read.parquet(staged)
+    mode = "overwrite" if fresh else "append"
+    store.write(S.FACT_TABLE, fact_table_columns(inserted), mode=mode)
+    return inserted if return_rows else None
 
 
 def seed_dimensions(store: TableStore, product_catalog: DataFrame | None, plant_registry: DataFrame | None) -> None:
@@ -214,7 +213,7 @@ def load_star_from_clean(store: TableStore, clean_table: str = "clean_staging")
     """Second entry point: from a written clean staging table, create and load the four
     dimensions (from empty) and then the fact. Returns one row count per written table."""
     clean = store.read(clean_table)
-    load_delivery(store, clean, fresh=True)
+    load_delivery(store, clean, fresh=True, return_rows=False)
     return table_counts(store, STAR_TABLES)
 
 
