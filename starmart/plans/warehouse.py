@@ -281,4 +281,5 @@ def incremental_load(
     load_delivery(store, clean_batches(second, rules))
     fact = fact_with_natural_keys(store.read(S.FACT_TABLE), read_dimensions(store))
     tagged = fact.join(spark.read.parquet(staged), list(S.FACT_ID_KEY), "left")
-    return tagged.withColumn("load", F.coalesce(F.col("load"), F.lit(2)).cast(T.IntegerType()))
+    load = F.coalesce(F.col("load"), F.lit(2)).cast(T.IntegerType()).alias("load")
+    return tagged.select(*S.FACT_NATURAL_KEY, "batch_id", "plant_id", "product_id", *S.MEASURES, load)
