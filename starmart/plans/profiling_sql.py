@@ -135,7 +135,10 @@ EXPORT_RAW_BATCH_CSV_SQL = f"SELECT {', '.join(f'nullif({c}, {chr(39)}{chr(39)})
 STREAM_LATE_ROW_QUARANTINE_SQL = f"""SELECT * FROM (SELECT *, {date_sql('production_date')} AS parsed_date FROM batch_records)
 WHERE received_at > CAST(parsed_date + INTERVAL 8 DAY AS TIMESTAMP)"""
 
+PREVIEW_ROWS_SQL = "SELECT * FROM batch_records ORDER BY received_at ASC NULLS FIRST, batch_number ASC NULLS FIRST LIMIT 3"
+
 REFERENCE_SQL = {
+    "preview_rows": PREVIEW_ROWS_SQL,
     "raw_parse_failure_report": RAW_PARSE_FAILURE_REPORT_SQL,
     "duplicate_grain_report": DUPLICATE_GRAIN_REPORT_SQL,
     "batch_number_case_collisions": BATCH_NUMBER_CASE_COLLISIONS_SQL,

@@ -1,0 +1,14 @@
+"""All reference SQL statements (DuckDB dialect) by job name, for checking the Spark jobs."""
+
+from __future__ import annotations
+
+
+def reference_sql() -> dict[str, str]:
+    from starmart.operators.cleanse_sql import REFERENCE_SQL as cleanse
+    from starmart.operators.noise_sql import REFERENCE_SQL as noise
+    from starmart.plans.profiling_sql import REFERENCE_SQL as profiling
+    from starmart.plans.reports_sql import REFERENCE_SQL as reports
+    from starmart.plans.warehouse_sql import REFERENCE_SQL as warehouse
+    from starmart.streaming.streaming_sql import REFERENCE_SQL as streaming
+
+    return {**cleanse, **warehouse, **profiling, **reports, **noise, **streaming}
