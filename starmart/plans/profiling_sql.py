@@ -130,7 +130,7 @@ UNION ALL SELECT 'alias_rules', count(*) FROM alias_rules"""
 
 LAND_RAW_BATCH_RECORDS_SQL = "SELECT * FROM batch_records"
 STREAM_RAW_LANDING_SQL = LAND_RAW_BATCH_RECORDS_SQL
-EXPORT_RAW_BATCH_CSV_SQL = f"SELECT {', '.join(f'nullif({c}, {chr(39)}{chr(39)}) AS {c}' for c in RAW_COLUMNS)} FROM batch_records"
+EXPORT_RAW_BATCH_CSV_SQL = f"SELECT {_RAW} FROM batch_records"
 
 STREAM_LATE_ROW_QUARANTINE_SQL = f"""SELECT * FROM (SELECT *, {date_sql('production_date')} AS parsed_date FROM batch_records)
 WHERE received_at > CAST(parsed_date + INTERVAL 8 DAY AS TIMESTAMP)"""
@@ -139,6 +139,7 @@ PREVIEW_ROWS_SQL = "SELECT * FROM batch_records ORDER BY received_at ASC NULLS F
 
 REFERENCE_SQL = {
     "preview_rows": PREVIEW_ROWS_SQL,
+    "export_raw_batch_csv": EXPORT_RAW_BATCH_CSV_SQL,
     "raw_parse_failure_report": RAW_PARSE_FAILURE_REPORT_SQL,
     "duplicate_grain_report": DUPLICATE_GRAIN_REPORT_SQL,
     "batch_number_case_collisions": BATCH_NUMBER_CASE_COLLISIONS_SQL,
