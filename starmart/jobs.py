@@ -209,7 +209,8 @@ def load_quality_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fact loaded after dimensions seeded with the product catalog and plant registry."""
     store = TableStore(spark, new_scratch_path(spark, "fact"))
     W.seed_dimensions(store, product_catalog(spark, source_dir), plant_registry(spark, source_dir))
-    return W.load_delivery(store, clean_staging(spark, source_dir))
+    store.write("clean_staging", clean_staging(spark, source_dir))
+    return W.load_delivery(store, store.read("clean_staging"))
 
 
 def load_star_from_clean_staging(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -274,11 +274,13 @@ def incremental_load(
     cut = F.lit(cutoff).cast(T.TimestampNTZType())
     first = batch_records.where(F.col("received_at") < cut)
     second = batch_records.where(~(F.col("received_at") < cut) | F.col("received_at").isNull())
-    load_delivery(store, clean_batches(first, rules))
+    store.write("clean_staging_first", clean_batches(first, rules))
+    load_delivery(store, store.read("clean_staging_first"), return_rows=False)
     first_keys = store.read(S.FACT_TABLE).select(*S.FACT_ID_KEY).withColumn("load", F.lit(1))
     staged = store.path("_first_load_keys")
     first_keys.write.mode("overwrite").parquet(staged)
-    load_delivery(store, clean_batches(second, rules))
+    store.write("clean_staging_second", clean_batches(second, rules))
+    load_delivery(store, store.read("clean_staging_second"), return_rows=False)
     fact = fact_with_natural_keys(store.read(S.FACT_TABLE), read_dimensions(store))
     tagged = fact.join(spark.read.parquet(staged), list(S.FACT_ID_KEY), "left")
     load = F.coalesce(F.col("load"), F.lit(2)).cast(T.IntegerType()).alias("load")

@@ -74,7 +74,7 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         reader = self.spark.read
-        schema = S.WAREHOUSE_SCHEMAS.get(name)
+        schema = S.WAREHOUSE_SCHEMAS.get(name if not name.startswith("clean_staging") else "clean_staging")
         if schema is not None:
             df = reader.parquet(self.path(name))
             return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
