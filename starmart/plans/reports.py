@@ -334,14 +334,32 @@ def quality_score_quantiles_approx(star: Star, accuracy: int = 10_000) -> DataFr
     )
 
 
-def distinct_batches_approx(star: Star, rsd: float = 0.01) -> DataFrame:
-    """Per plant member and month: HyperLogLog++ estimate of distinct batch numbers (relative
-    standard error ``rsd``) and the exact fact row count. Batch ids stand one-to-one for batch
-    numbers, so the fact-sized batch dimension is not joined."""
-    agg = star.dated("year", "month").groupBy("plant_id", "year", "month").agg(
-        F.approx_count_distinct("batch_id", rsd).cast(T.LongType()).alias("approx_batches"),
+EXACT_DISTINCT_UP_TO = 20_000
+
+
+def distinct_batches_approx(star: Star, rsd: float = 0.01, exact_up_to: int = EXACT_DISTINCT_UP_TO) -> DataFrame:
+    """Per plant member and month: estimated distinct batch numbers and the exact fact row
+    count. Batch ids stand one-to-one for batch numbers, so the fact-sized batch dimension is
+    not joined.
+
+    Large groups use a HyperLogLog++ sketch (relative standard error ``rsd``; a fixed-size
+    buffer per group). A sketch can be off by one collision on a few dozen values, which is a
+    large relative error, so groups with at most ``exact_up_to`` rows are counted exactly by a
+    two-step distinct (each small group's pairs are bounded by that limit)."""
+    keys = ["plant_id", "year", "month"]
+    rows = star.dated("year", "month").select(*keys, "batch_id")
+    sketched = rows.groupBy(*keys).agg(
+        F.approx_count_distinct("batch_id", rsd).cast(T.LongType()).alias("sketch"),
         F.count(F.lit(1)).cast(T.LongType()).alias("exact_rows"),
     )
+    small = sketched.where(F.col("exact_rows") <= exact_up_to).select(*keys)
+    exact = (
+        rows.join(small, keys, "left_semi")
+        .distinct()
+        .groupBy(*keys)
+        .agg(F.count(F.lit(1)).cast(T.LongType()).alias("exact"))
+    )
+    agg = sketched.join(exact, keys, "left").withColumn("approx_batches", F.coalesce(F.col("exact"), F.col("sketch")))
     return agg.join(star.plants(), "plant_id").select(*PLANT_MEMBER, "year", "month", "approx_batches", "exact_rows")
 
 
