@@ -101,13 +101,18 @@ VIOLATION_COLUMNS = {
 
 
 def violations(results: Mapping[str, DataFrame]) -> list[str]:
-    """Human-readable list of the failing rows of the check results (each result is small)."""
-    found = []
+    """Human-readable list of the failing rows of the check results.
+
+    All results are brought into one (check, subject, count) shape and unioned, so the checks
+    run as one job whose independent stages Spark schedules side by side; only failing rows
+    (a handful at most) reach the driver."""
+    frames = []
     for kind, df in results.items():
         measure = VIOLATION_COLUMNS[kind]
-        for row in df.where(F.col(measure) > 0).collect():
-            found.append(f"{kind}: {row.asDict()}")
-    return found
+        subject = F.to_json(F.struct(*[F.col(c) for c in df.columns if c != measure]))
+        frames.append(df.select(F.lit(kind).alias("check"), subject.alias("subject"), F.col(measure).cast(T.LongType()).alias("n")))
+    failing = _union(frames).where(F.col("n") > 0).collect()
+    return [f"{r.check}: {r.subject} -> {r.n}" for r in failing]
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -96,9 +96,28 @@ def insert_if_absent(existing: DataFrame | None, incoming: DataFrame, key: Seque
     return fresh.join(existing.select(*key).distinct(), on=list(key), how="left_anti")
 
 
-def lookup_keys(df: DataFrame, dim: DataFrame, on: Sequence[str], id_col: str) -> DataFrame:
-    """Attaches a dimension's surrogate key by an inner equi-join on its natural key."""
-    return df.join(dim.select(*on, id_col), on=list(on), how="inner")
+def lookup_keys(
+    df: DataFrame, dim: DataFrame, on: Sequence[str], id_col: str | Sequence[str], hot: Sequence[object] = ()
+) -> DataFrame:
+    """Attaches dimension columns (a surrogate key) by an inner equi-join on a key that is
+    unique in ``dim``.
+
+    ``hot`` lists values of a one-column key known to hold a large share of ``df`` (such as the
+    placeholder shared by all blank batch numbers). Rows with those values are joined against
+    a broadcast of their dimension rows, which are at most ``len(hot)`` rows because the key
+    is unique, while all other rows take the ordinary (shuffle or broadcast) join. A hot value
+    therefore never lands in one join task."""
+    extra = [id_col] if isinstance(id_col, str) else list(id_col)
+    dim = dim.select(*on, *extra)
+    if not hot:
+        return df.join(dim, on=list(on), how="inner")
+    if len(on) != 1:
+        raise ValueError("hot values are supported for one-column keys")
+    key = F.col(on[0])
+    is_hot = key.isin(list(hot))
+    hot_rows = df.where(is_hot).join(F.broadcast(dim.where(is_hot)), on=list(on), how="inner")
+    cold_rows = df.where(~is_hot).join(dim.where(~is_hot), on=list(on), how="inner")
+    return hot_rows.unionByName(cold_rows)
 
 
 def max_id(df: DataFrame | None, id_col: str) -> int:

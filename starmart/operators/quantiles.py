@@ -31,3 +31,20 @@ def exact_group_median(df: DataFrame, group_cols: Sequence[str], value_col: str,
     targets = bounds.select(*groups, F.explode(F.array_distinct(F.array(lo, hi))).alias("_pos"))
     middle = ranked.select("_pos", "_v").join(targets, "_pos")
     return middle.groupBy(*groups).agg(((F.min("_v") + F.max("_v")) / 2).alias(out_col))
+
+
+def exact_percent_rank(df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "pct_rank") -> DataFrame:
+    """Adds ``out_col`` = (r - 1) / (n - 1) per group, where r is 1 + the number of rows in the
+    group with a smaller value (ties share r) and n the group size; 0 for a group of one row.
+
+    Rows get global positions in (group, value) order as in ``exact_group_median``; r - 1 is the
+    first position of the row's value minus the first position of its group. Those two minima
+    are aggregates (partial before the shuffle), so no group or tie is sorted in one task."""
+    groups = list(group_cols)
+    keyed = df.withColumn("_t", F.xxhash64(*df.columns))
+    ranked = assign_surrogate_keys(keyed, (*groups, value_col, "_t"), "_pos", start=0)
+    per_group = ranked.groupBy(*groups).agg(F.min("_pos").alias("_gfirst"), F.count(F.lit(1)).alias("_n"))
+    per_value = ranked.groupBy(*groups, value_col).agg(F.min("_pos").alias("_vfirst"))
+    out = ranked.join(per_group, groups).join(per_value, [*groups, value_col])
+    pct = F.when(F.col("_n") > 1, (F.col("_vfirst") - F.col("_gfirst")).cast(T.DoubleType()) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+    return out.withColumn(out_col, pct).drop("_t", "_pos", "_gfirst", "_n", "_vfirst")

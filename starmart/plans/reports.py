@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from starmart import schemas as S
 from starmart.functions.draws import uniform
 from starmart.functions.parse import FALLBACK_DATE
-from starmart.operators.quantiles import exact_group_median
+from starmart.operators.quantiles import exact_group_median, exact_percent_rank
+from starmart.plans.warehouse import with_batch_numbers
 
 SUM_TYPE = T.DecimalType(28, 6)
 PLANT_MEMBER = list(S.PLANT_KEY)
@@ -54,7 +55,7 @@ class Star:
         """Fact rows shown with batch number, plant member and SKU beside the measures."""
         fact = self.fact if fact is None else fact
         return (
-            fact.join(self.batch_dim.select("batch_id", "batch_number"), "batch_id")
+            with_batch_numbers(fact, self.batch_dim)
             .join(self.plants(), "plant_id")
             .join(self.product_dim.select("product_id", "sku_code"), "product_id")
         )
@@ -367,10 +368,12 @@ NATURAL_OUT = ["batch_number", *PLANT_MEMBER, "sku_code", "date_id"]
 
 
 def energy_per_unit_percent_rank(star: Star) -> DataFrame:
-    """Each batch's energy per unit as a percent rank within its product and calendar month."""
+    """Each batch's energy per unit as a percent rank within its product and calendar month,
+    computed from a distributed global ranking so that one hot product-month is not sorted in
+    a single task."""
     rows = star.dated("year", "month").where(F.col("units_produced") > 0).withColumn("epu", _epu("energy_kwh"))
-    w = Window.partitionBy("product_id", "year", "month").orderBy("epu")
-    ranked = rows.withColumn("pct_rank", F.percent_rank().over(w))
+    rows = rows.select("batch_id", "plant_id", "product_id", "date_id", "year", "month", "epu")
+    ranked = exact_percent_rank(rows, ["product_id", "year", "month"], "epu", "pct_rank")
     return star.with_natural_keys(ranked).select(*NATURAL_OUT, "epu", "pct_rank")
 
 

@@ -19,11 +19,14 @@ from pyspark.sql import types as T
 from starmart import schemas as S
 from starmart.operators import checks
 from starmart.operators.cleanse import clean_rows
-from starmart.operators.keys import assign_surrogate_keys, distinct_members, insert_if_absent, max_id, pick_one_per_key
+from starmart.operators.cleanse import KEY_DEFAULTS
+from starmart.operators.keys import assign_surrogate_keys, distinct_members, lookup_keys, max_id, pick_one_per_key
 from starmart.rules import AliasRules
 from starmart.sources.raw import land_raw
 from starmart.sources.storage import TableStore
 
+# Batch numbers known to hold many rows: the placeholder shared by all blank numbers.
+HOT_BATCH_NUMBERS = (KEY_DEFAULTS["batch_number"],)
 NON_GRAIN = tuple(c for c in S.CLEAN_COLUMNS if c not in S.GRAIN)
 FACT_VALUES = ("shift", "line_number") + S.MEASURES
 
@@ -134,11 +137,10 @@ def fact_rows(clean: DataFrame, dims: Dimensions, existing_fact: DataFrame | Non
     carries ``received_at``, the earliest-arriving row of a key wins."""
     values = (["received_at"] if "received_at" in clean.columns else []) + list(FACT_VALUES)
     picked = pick_one_per_key(clean, list(S.FACT_NATURAL_KEY), values)
-    with_ids = (
-        picked.join(dims.product_dim.select("sku_code", "product_id"), "sku_code", "inner")
-        .join(dims.plant_dim.select(*S.PLANT_KEY, "plant_id"), list(S.PLANT_KEY), "inner")
-        .join(dims.batch_dim.select("batch_number", "batch_id"), "batch_number", "inner")
+    with_ids = picked.join(dims.product_dim.select("sku_code", "product_id"), "sku_code", "inner").join(
+        dims.plant_dim.select(*S.PLANT_KEY, "plant_id"), list(S.PLANT_KEY), "inner"
     )
+    with_ids = lookup_keys(with_ids, dims.batch_dim, ["batch_number"], "batch_id", hot=HOT_BATCH_NUMBERS)
     columns = [*S.FACT_NATURAL_KEY, "batch_id", "plant_id", "product_id", *S.MEASURES]
     out = with_ids.select(*columns)
     if existing_fact is not None:
@@ -151,10 +153,21 @@ def fact_table_columns(rows: DataFrame) -> DataFrame:
     return rows.select(*S.FACT_SCHEMA.fieldNames())
 
 
+def hot_batch_ids(batch_dim: DataFrame) -> list[int]:
+    """Ids of the hot batch numbers (at most one row each, the key being unique)."""
+    rows = batch_dim.where(F.col("batch_number").isin(list(HOT_BATCH_NUMBERS))).select("batch_id").limit(len(HOT_BATCH_NUMBERS)).collect()
+    return [r[0] for r in rows]
+
+
+def with_batch_numbers(fact: DataFrame, batch_dim: DataFrame) -> DataFrame:
+    """Fact rows with their batch numbers; the placeholder batch is joined by broadcast."""
+    return lookup_keys(fact, batch_dim, ["batch_id"], "batch_number", hot=hot_batch_ids(batch_dim))
+
+
 def fact_with_natural_keys(fact: DataFrame, dims: Dimensions) -> DataFrame:
     """Stored fact rows shown with their natural keys beside the ids."""
     return (
-        fact.join(dims.batch_dim.select("batch_id", "batch_number"), "batch_id")
+        with_batch_numbers(fact, dims.batch_dim)
         .join(dims.plant_dim.select("plant_id", *S.PLANT_KEY), "plant_id")
         .join(dims.product_dim.select("product_id", "sku_code"), "product_id")
         .select(*S.FACT_NATURAL_KEY, "batch_id", "plant_id", "product_id", *S.MEASURES)
@@ -218,9 +231,10 @@ def load_star_from_clean(store: TableStore, clean_table: str = "clean_staging")
 
 
 def table_counts(store: TableStore, names: tuple[str, ...]) -> DataFrame:
-    rows = [(n, store.read(n).count()) for n in names]
+    """Row count of each stored table, computed in one job and kept as a small table."""
+    counts = checks.row_counts({n: store.read(n) for n in names}).collect()
     schema = T.StructType([T.StructField("table_name", T.StringType(), False), T.StructField("row_count", T.LongType(), False)])
-    return store.spark.createDataFrame(rows, schema)
+    return store.spark.createDataFrame([(r.table_name, int(r.row_count)) for r in counts], schema)
 
 
 class IntegrityError(RuntimeError):
