@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the cleansing jobs, used by the tests to check the Spark
+"""Expected-result SQL (DuckDB dialect) for the cleansing jobs, used by the tests to check the Spark
 operators against an independent statement of the same rules.
 
 Each ``*_SQL`` constant is one query over the delivery tables registered as views under their
@@ -179,7 +179,7 @@ REPAIR_MEASURES_SQL = "SELECT " + ", ".join(MEASURES) + f" FROM ({clean_rows_sql
 
 CLEAN_BATCH_RECORDS_SQL = clean_staging_sql()
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "parse_production_dates": PARSE_PRODUCTION_DATES_SQL,
     "add_date_key": ADD_DATE_KEY_SQL,
     "trim_batch_numbers": TRIM_BATCH_NUMBERS_SQL,

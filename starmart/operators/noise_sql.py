@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the noise injectors, the production grid and batch
+"""Expected-result SQL (DuckDB dialect) for the noise injectors, the production grid and batch
 number minting. Draws use the same md5 lanes as ``starmart.functions.draws``."""
 
 from __future__ import annotations
@@ -113,7 +113,7 @@ MINT_BATCH_NUMBERS_SQL = f"""SELECT production_date, plant_id, product_id, shift
   'B-' || strftime(production_date, '%Y%m%d') || '-' || printf('%07d', row_number() OVER (ORDER BY production_date, plant_id, product_id, shift)) AS batch_number
 FROM ({PRODUCTION_CALENDAR_GRID_SQL})"""
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "inject_padding": INJECT_PADDING_SQL,
     "inject_case_noise": INJECT_CASE_NOISE_SQL,
     "inject_blanks": INJECT_BLANKS_SQL,

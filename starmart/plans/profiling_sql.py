@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the delivery profiling jobs."""
+"""Expected-result SQL (DuckDB dialect) for the delivery profiling jobs."""
 
 from __future__ import annotations
 
@@ -137,7 +137,7 @@ WHERE received_at > CAST(parsed_date + INTERVAL 8 DAY AS TIMESTAMP)"""
 
 PREVIEW_ROWS_SQL = "SELECT * FROM batch_records ORDER BY received_at ASC NULLS FIRST, batch_number ASC NULLS FIRST LIMIT 3"
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "preview_rows": PREVIEW_ROWS_SQL,
     "export_raw_batch_csv": EXPORT_RAW_BATCH_CSV_SQL,
     "raw_parse_failure_report": RAW_PARSE_FAILURE_REPORT_SQL,

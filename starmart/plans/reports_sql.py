@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports over the rebuilt star schema.
+"""Expected-result SQL (DuckDB dialect) for the reports over the rebuilt star schema.
 
 Each query rebuilds the star in SQL (see ``warehouse_sql``) and states the report over it.
 Approximate reports (quantiles, distinct counts) and graph components have no entry here; the
@@ -128,7 +128,7 @@ STRATIFIED_BATCH_SAMPLE_SQL = _q(f"""SELECT f.batch_number, {_PLANT}, f.sku_code
   f.carbon_emissions_kg_co2e, f.waste_kg, f.energy_kwh, f.water_liters
 FROM fact f WHERE CAST(('0x' || substr(md5('7|sample|' || {_SAMPLE_KEY}), 1, 8)) AS BIGINT) / 4294967296.0 < 0.01""")
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "plant_monthly_quality": PLANT_MONTHLY_QUALITY_SQL,
     "product_sustainability_intensity": PRODUCT_SUSTAINABILITY_INTENSITY_SQL,
     "plant_yearly_emissions_change": PLANT_YEARLY_EMISSIONS_CHANGE_SQL,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the warehouse jobs: dimensions, fact, loads and checks.
+"""Expected-result SQL (DuckDB dialect) for the warehouse jobs: dimensions, fact, loads and checks.
 
 The star is rebuilt in SQL with the same deterministic choices as the Spark jobs: a grain key
 keeps its smallest row by the other clean columns, a new member takes its smallest attribute
@@ -181,7 +181,7 @@ CHECK_VARCHAR_LENGTHS_SQL = with_ctes(
     ),
 )
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "build_date_dim": BUILD_DATE_DIM_SQL,
     "build_product_dim": BUILD_PRODUCT_DIM_SQL,
     "build_plant_dim": BUILD_PLANT_DIM_SQL,

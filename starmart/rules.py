@@ -57,7 +57,7 @@ RULE_KINDS = {
 # The source system's original rule set for its four sites, as (column, kind, pattern,
 # canonical, priority). Plant and continent rules are ordered; country and region rules are
 # alias lists. "north" is tried before "europe", so "Northern Europe" maps to North America.
-REFERENCE_RULES = (
+FOUR_SITE_RULES = (
     ("plant_name", "contains", "bolzano", "Plant Bolzano", 1),
     ("plant_name", "contains", "vienna", "Plant Vienna", 2),
     ("plant_name", "contains", "chicago", "Plant Chicago", 3),
@@ -90,9 +90,9 @@ REFERENCE_RULES = (
 )
 
 
-def reference_rules_df(spark: SparkSession) -> DataFrame:
+def four_site_rules_df(spark: SparkSession) -> DataFrame:
     """The source system's original rule set as a rule table."""
-    return spark.createDataFrame(list(REFERENCE_RULES), RULE_SCHEMA)
+    return spark.createDataFrame(list(FOUR_SITE_RULES), RULE_SCHEMA)
 
 
 @dataclass(frozen=True)

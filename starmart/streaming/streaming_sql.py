@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state of the streaming jobs.
+"""Expected-result SQL (DuckDB dialect) for the final state of the streaming jobs.
 
 A stream gives one fact row per distinct fact key over all cleaned lines, taken from the
 key's earliest-arriving line; grain deduplication does not apply across micro-batches, so the
@@ -22,7 +22,7 @@ STREAM_DAILY_PLANT_TOTALS_SQL = with_ctes(
 FROM fact f JOIN date_dim d ON d.date_id = f.date_id GROUP BY ALL""",
 )
 
-REFERENCE_SQL = {
+EXPECTED_SQL = {
     "stream_fact_insert_if_absent": STREAM_FACT_INSERT_IF_ABSENT_SQL,
     "stream_daily_plant_totals": STREAM_DAILY_PLANT_TOTALS_SQL,
 }

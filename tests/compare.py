@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB result of reference SQL as multisets of rows."""
+"""Compare a Spark result with a DuckDB result of expected-result SQL as multisets of rows."""
 
 from __future__ import annotations
 

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from starmart.functions.parse import parse_decimal, parse_integer, parse_iso_date
 from starmart.functions.text import alternating_case, label_or_default, letter_title_case, title_case
 from starmart.operators.cleanse import clean_rows, repair_measures
-from starmart.rules import AliasRules, REFERENCE_RULES, canonicalize
+from starmart.rules import AliasRules, FOUR_SITE_RULES, canonicalize
 from starmart import schemas as S
 from tests.rows import raw_df
 
-RULES = AliasRules.from_rows(REFERENCE_RULES)
+RULES = AliasRules.from_rows(FOUR_SITE_RULES)
 
 
 def one_column(spark, values, expr):
@@ -62,7 +62,7 @@ def test_case_forms(spark):
     assert one_column(spark, ["abcde", "ÄbC"], alternating_case) == ["AbCdE", "ÄbC"]
 
 
-def test_reference_rules(spark):
+def test_four_site_rules(spark):
     cases = {
         "plant_name": [("MUNICH site", "Plant Munich"), ("vienna-bolzano", "Plant Bolzano"), ("plant graz", "Plant Graz"), (None, "Unknown Plant")],
         "country": [("ÖSTERREICH", "Austria"), ("u.s.a", "USA"), ("u.s.a.", "U.S.A."), ("france", "France")],

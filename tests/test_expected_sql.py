@@ -1,4 +1,4 @@
-"""Every job that reference SQL can state exactly must return the same rows as DuckDB running
+"""Every job that expected-result SQL can state exactly must return the same rows as DuckDB running
 that SQL over the same tables: on the smallest scale and on the table copy with nulls,
 repeated rows and repeated keys."""
 
@@ -7,15 +7,15 @@ from __future__ import annotations
 import pytest
 
 from starmart import jobs
-from starmart.reference_sql import reference_sql
+from starmart.expected_sql import expected_sql
 from tests.compare import diff, duck
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, name, folder):
+def test_job_matches_expected_sql(spark, name, folder):
     from tests.conftest import data_root
 
     source = f"{data_root()}/{folder}"

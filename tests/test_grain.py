@@ -6,11 +6,11 @@ from __future__ import annotations
 import pytest
 
 from starmart.plans import warehouse as W
-from starmart.rules import AliasRules, REFERENCE_RULES
+from starmart.rules import AliasRules, FOUR_SITE_RULES
 from starmart.sources.storage import TableStore
 from tests.rows import raw_df
 
-RULES = AliasRules.from_rows(REFERENCE_RULES)
+RULES = AliasRules.from_rows(FOUR_SITE_RULES)
 
 CASES = [
     ("nothing", {}, {}, (1, 1, 1, 1, 1, 1)),

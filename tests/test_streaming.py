@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starmart import schemas as S
-from starmart.rules import AliasRules, REFERENCE_RULES
+from starmart.rules import AliasRules, FOUR_SITE_RULES
 from starmart.streaming.ingest import (
     QUARANTINE_SCHEMA,
     StreamingStar,
@@ -21,7 +21,7 @@ from starmart.streaming.ingest import (
 )
 from tests.rows import raw_df
 
-RULES = AliasRules.from_rows(REFERENCE_RULES)
+RULES = AliasRules.from_rows(FOUR_SITE_RULES)
 
 
 def deliveries(spark):
