@@ -35,6 +35,21 @@ QUALITY_OUTLIER = 150
 DELIVERED_SCALE = {"quality_test_score": 2, "water_liters": 1, "carbon_emissions_kg_co2e": 3, "waste_kg": 3, "energy_kwh": 3}
 
 
+DRAW_PREFIX = "_draw_"
+
+
+def _digest(df: DataFrame, seed: int, tag: str, row_key: str) -> Column:
+    """The draw digest of ``tag``: a precomputed ``_draw_<tag>`` column when ``with_draws``
+    added one (so several injectors share one hash), else computed here."""
+    name = f"{DRAW_PREFIX}{tag}"
+    return F.col(name) if name in df.columns else draw_digest(seed, tag, row_key)
+
+
+def with_draws(df: DataFrame, tags: Iterable[str], seed: int = SEED, row_key: str = "row_key") -> DataFrame:
+    """Adds one digest column per tag for injectors applied in sequence to share."""
+    return df.withColumns({f"{DRAW_PREFIX}{t}": draw_digest(seed, t, row_key) for t in tags})
+
+
 def add_row_key(df: DataFrame, cols: Sequence[str] = S.GRAIN, out: str = "row_key") -> DataFrame:
     """Adds a text row key joining ``cols`` with ``|`` (dates as yyyy-MM-dd)."""
     parts = [
@@ -47,7 +62,7 @@ def add_row_key(df: DataFrame, cols: Sequence[str] = S.GRAIN, out: str = "row_ke
 def inject_blanks(df: DataFrame, cols: Iterable[str], p: float = BLANK_RATE, seed: int = SEED, row_key: str = "row_key") -> DataFrame:
     """Replaces values (text columns) with '' at rate ``p``. The default rate changes nothing."""
     return df.withColumns(
-        {c: F.when(uniform(seed, c, row_key, 0) < p, F.lit("")).otherwise(F.col(c)) for c in cols}
+        {c: F.when(lane(_digest(df, seed, c, row_key), 0) < p, F.lit("")).otherwise(F.col(c)) for c in cols}
     )
 
 
@@ -55,7 +70,7 @@ def inject_padding(df: DataFrame, cols: Iterable[str], p: float = PADDING_RATE,
     """Surrounds values with two leading and three trailing spaces at rate ``p``; null stays null."""
     return df.withColumns(
         {
-            c: F.when(F.col(c).isNotNull() & (uniform(seed, c, row_key, 1) < p), F.concat(F.lit("  "), F.col(c), F.lit("   "))).otherwise(F.col(c))
+            c: F.when(F.col(c).isNotNull() & (lane(_digest(df, seed, c, row_key), 1) < p), F.concat(F.lit("  "), F.col(c), F.lit("   "))).otherwise(F.col(c))
             for c in cols
         }
     )
@@ -74,7 +89,7 @@ def inject_case_noise(df: DataFrame, cols: Iterable[str], p: float = CASE_RATE,
     Null and empty values pass through."""
     out = {}
     for c in cols:
-        digest = draw_digest(seed, c, row_key)
+        digest = _digest(df, seed, c, row_key)
         hit = F.col(c).isNotNull() & (F.col(c) != "") & (lane(digest, 2) < p)
         out[c] = F.when(hit, case_form(F.col(c), lane(digest, 3))).otherwise(F.col(c))
     return df.withColumns(out)
@@ -89,7 +104,7 @@ def inject_aliases(
         return df
     mapping = F.create_map(*[x for k, vs in sorted(variants.items()) for x in (F.lit(k), F.array(*[F.lit(v) for v in sorted(vs)]))])
     options = F.try_element_at(mapping, F.col(col))
-    digest = draw_digest(seed, "alias", row_key)
+    digest = _digest(df, seed, "alias", row_key)
     idx = (F.floor(lane(digest, 1) * F.size(options)) + 1).cast(T.IntegerType())
     hit = options.isNotNull() & (F.size(options) > 0) & (lane(digest, 0) < p)
     return df.withColumn(col, F.when(hit, F.element_at(options, idx)).otherwise(F.col(col)))
@@ -108,16 +123,16 @@ def inject_outliers(
     fixed = {"quality_test_score": QUALITY_OUTLIER} if fixed is None else fixed
     out = {}
     for c in negate:
-        out[c] = F.when(uniform(seed, c, row_key, 1) < p, -F.abs(F.col(c))).otherwise(F.col(c))
+        out[c] = F.when(lane(_digest(df, seed, c, row_key), 1) < p, -F.abs(F.col(c))).otherwise(F.col(c))
     for c, v in fixed.items():
         dtype = df.schema[c].dataType
-        out[c] = F.when(uniform(seed, c, row_key, 1) < p, F.lit(v).cast(dtype)).otherwise(F.col(c))
+        out[c] = F.when(lane(_digest(df, seed, c, row_key), 1) < p, F.lit(v).cast(dtype)).otherwise(F.col(c))
     return df.withColumns(out)
 
 
 def inject_duplicates(df: DataFrame, p: float = DUPLICATE_RATE, seed: int = SEED, row_key: str = "row_key", copies_col: str | None = "copies") -> DataFrame:
     """Emits each row once, or twice (an exact copy) at rate ``p``."""
-    copies = F.when(uniform(seed, "dup", row_key, 0) < p, F.lit(2)).otherwise(F.lit(1)).cast(T.IntegerType())
+    copies = F.when(lane(_digest(df, seed, "dup", row_key), 0) < p, F.lit(2)).otherwise(F.lit(1)).cast(T.IntegerType())
     out = df.withColumn("_copies", copies).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     out = out.drop("_copy")
     return out.withColumnRenamed("_copies", copies_col) if copies_col else out.drop("_copies")
@@ -129,7 +144,7 @@ def make_dirty(clean: DataFrame, region_variants: Mapping[str, Sequence[str]], s
     Numbers: outliers, then rounding to the delivered scale (half to even) and plain text.
     Text: region aliases, blanks (rate 0), padding, then case noise. Dates: yyyy-MM-dd, never
     corrupted. Last, some rows are duplicated. Each stage is one projection."""
-    df = add_row_key(clean)
+    df = with_draws(add_row_key(clean), S.TEXT_COLUMNS + S.MEASURES + ("alias", "dup"), seed=seed)
     df = inject_outliers(df, seed=seed)
     rounded = {c: F.bround(F.col(c), s).cast(T.StringType()) for c, s in DELIVERED_SCALE.items()}
     rounded.update({c: F.col(c).cast(T.StringType()) for c in S.COUNT_COLUMNS})
