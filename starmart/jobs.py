@@ -375,6 +375,7 @@ distinct_batches_approx = _report(R.distinct_batches_approx)
 energy_per_unit_percent_rank = _report(R.energy_per_unit_percent_rank)
 emissions_mad_outliers = _report(R.emissions_mad_outliers)
 stratified_batch_sample = _report(R.stratified_batch_sample)
+plant_quality_control_limits = _report(R.plant_quality_control_limits)
 
 
 def plant_member_components(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -400,3 +400,44 @@ def stratified_batch_sample(star: Star, p: float = 0.01, seed: int = 7) -> DataF
     named = star.with_natural_keys()
     key = F.concat_ws("|", *[F.col(c).cast(T.StringType()) for c in NATURAL_OUT])
     return named.where(uniform(seed, "sample", key, 0) < p).select(*NATURAL_OUT, *S.MEASURES)
+
+
+def plant_quality_control_limits(star: Star, months: int = 12, sigmas: float = 3.0) -> DataFrame:
+    """Statistical process control of the quality score: per plant member and calendar month,
+    the month's mean score beside control limits (mean +/- ``sigmas`` population standard
+    deviations) taken from the plant's batches of the previous ``months`` calendar months, and
+    whether the month falls outside them. Limits are null without at least two baseline
+    batches.
+
+    Months are reduced to exact sums (count, sum and sum of squares of the score) first; the
+    trailing window then runs over at most one row per plant and month."""
+    q = F.col("quality_test_score")
+    monthly = star.dated("year", "month").groupBy("plant_id", "year", "month").agg(
+        F.count(F.lit(1)).cast(T.LongType()).alias("batches"),
+        F.sum(q).alias("s1"),
+        F.sum(q * q).alias("s2"),
+    )
+    monthly = monthly.withColumn("_m", F.col("year") * 12 + F.col("month") - 1)
+    w = Window.partitionBy("plant_id").orderBy("_m").rangeBetween(-months, -1)
+    base = monthly.select(
+        "*",
+        F.sum("batches").over(w).alias("nb"),
+        F.sum("s1").over(w).alias("b1"),
+        F.sum("s2").over(w).alias("b2"),
+    )
+    n = F.col("nb").cast(T.DoubleType())
+    mean_b = F.col("b1").cast(T.DoubleType()) / n
+    var_b = (F.col("b2").cast(T.DoubleType()) - F.col("b1").cast(T.DoubleType()) * F.col("b1").cast(T.DoubleType()) / n) / n
+    sd_b = F.sqrt(F.greatest(var_b, F.lit(0.0)))
+    ok = F.col("nb") >= 2
+    out = base.select(
+        "plant_id", "year", "month", "batches",
+        (F.col("s1").cast(T.DoubleType()) / F.col("batches").cast(T.DoubleType())).alias("avg_quality"),
+        F.coalesce(F.col("nb"), F.lit(0)).cast(T.LongType()).alias("baseline_batches"),
+        F.when(ok, mean_b - F.lit(sigmas) * sd_b).alias("lower_limit"),
+        F.when(ok, mean_b + F.lit(sigmas) * sd_b).alias("upper_limit"),
+    )
+    flag = F.when(F.col("lower_limit").isNotNull(), (F.col("avg_quality") < F.col("lower_limit")) | (F.col("avg_quality") > F.col("upper_limit")))
+    return out.withColumn("out_of_control", flag).join(star.plants(), "plant_id").select(
+        *PLANT_MEMBER, "year", "month", "batches", "avg_quality", "baseline_batches", "lower_limit", "upper_limit", "out_of_control"
+    )

@@ -128,7 +128,20 @@ STRATIFIED_BATCH_SAMPLE_SQL = _q(f"""SELECT f.batch_number, {_PLANT}, f.sku_code
   f.carbon_emissions_kg_co2e, f.waste_kg, f.energy_kwh, f.water_liters
 FROM fact f WHERE CAST(('0x' || substr(md5('7|sample|' || {_SAMPLE_KEY}), 1, 8)) AS BIGINT) / 4294967296.0 < 0.01""")
 
+PLANT_QUALITY_CONTROL_LIMITS_SQL = _q(f"""SELECT plant_name, city, country, year, month, batches,
+  CAST(s1 AS DOUBLE) / CAST(batches AS DOUBLE) AS avg_quality, CAST(coalesce(nb, 0) AS BIGINT) AS baseline_batches,
+  CASE WHEN nb >= 2 THEN mb - 3.0 * sd END AS lower_limit, CASE WHEN nb >= 2 THEN mb + 3.0 * sd END AS upper_limit,
+  CASE WHEN nb >= 2 THEN (CAST(s1 AS DOUBLE) / CAST(batches AS DOUBLE) < mb - 3.0 * sd OR CAST(s1 AS DOUBLE) / CAST(batches AS DOUBLE) > mb + 3.0 * sd) END AS out_of_control
+FROM (SELECT *, CAST(b1 AS DOUBLE) / CAST(nb AS DOUBLE) AS mb,
+    sqrt(greatest((CAST(b2 AS DOUBLE) - CAST(b1 AS DOUBLE) * CAST(b1 AS DOUBLE) / CAST(nb AS DOUBLE)) / CAST(nb AS DOUBLE), 0.0)) AS sd
+  FROM (SELECT *, sum(batches) OVER w AS nb, sum(s1) OVER w AS b1, sum(s2) OVER w AS b2
+    FROM (SELECT {_PLANT}, d.year, d.month, CAST(count(*) AS BIGINT) AS batches, sum(f.quality_test_score) AS s1,
+            sum(f.quality_test_score * f.quality_test_score) AS s2, d.year * 12 + d.month - 1 AS mi
+          FROM {_F} GROUP BY ALL)
+    WINDOW w AS (PARTITION BY plant_name, city, country ORDER BY mi RANGE BETWEEN 12 PRECEDING AND 1 PRECEDING)))""")
+
 EXPECTED_SQL = {
+    "plant_quality_control_limits": PLANT_QUALITY_CONTROL_LIMITS_SQL,
     "plant_monthly_quality": PLANT_MONTHLY_QUALITY_SQL,
     "product_sustainability_intensity": PRODUCT_SUSTAINABILITY_INTENSITY_SQL,
     "plant_yearly_emissions_change": PLANT_YEARLY_EMISSIONS_CHANGE_SQL,
