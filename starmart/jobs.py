@@ -310,6 +310,10 @@ def unmatched_alias_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.unmatched_alias_values(batch_records(spark, source_dir), alias_rules(spark, source_dir))
 
 
+def alias_rule_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.alias_rule_suggestions(batch_records(spark, source_dir), alias_rules(spark, source_dir))
+
+
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.late_arrival_report(batch_records(spark, source_dir), alias_rules(spark, source_dir))
 

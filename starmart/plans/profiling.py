@@ -24,7 +24,7 @@ from starmart.functions.parse import (
 )
 from starmart.functions.text import key_or_default, label_or_default
 from starmart.operators.cleanse import KEY_DEFAULTS, QUALITY_BOUNDS, RULE_COLUMNS
-from starmart.rules import AliasRules, BLANK_DEFAULTS, canonicalize, rule_match
+from starmart.rules import AliasRules, BLANK_DEFAULTS, canonicalize, fold_key, match_key, rule_match
 
 UNKNOWN_BATCH = KEY_DEFAULTS["batch_number"]
 
@@ -240,3 +240,35 @@ def grain_collapse_report(clean: DataFrame) -> DataFrame:
         )
         .where(F.col("clean_rows") > 1)
     )
+
+
+def alias_rule_suggestions(raw: DataFrame, rules: AliasRules, cols=("country", "region")) -> DataFrame:
+    """Proposed new exact alias rules: for raw values of exact-rule columns that no rule matches,
+    the canonical value of existing rules whose pattern has the same loose key (accents folded,
+    separators dropped), with how many raw rows each pattern covers. ``candidates`` > 1 means
+    the loose key is ambiguous and ``suggested`` is only the first of several.
+
+    The rule list is bounded configuration, so its folded form is a small table joined by key;
+    the raw side is reduced to distinct patterns before the join."""
+    spark = raw.sparkSession
+    rule_rows = [(c, p, v) for c in cols for p, v in rules.exact_rules(c).items()]
+    schema = T.StructType([T.StructField(n, T.StringType(), False) for n in ("column_name", "rule_pattern", "canonical")])
+    known = spark.createDataFrame(rule_rows, schema).select("column_name", fold_key("rule_pattern").alias("fold"), "canonical")
+    entries = [
+        F.struct(
+            F.lit(c).alias("column_name"),
+            match_key(c).alias("pattern"),
+            rule_match(c, c, rules).alias("matched"),
+            is_blank(c).alias("blank"),
+        )
+        for c in cols
+    ]
+    unmatched = raw.select(F.inline(F.array(*entries))).where(~F.col("blank") & F.col("matched").isNull())
+    patterns = unmatched.groupBy("column_name", "pattern").agg(F.count(F.lit(1)).cast(T.LongType()).alias("raw_rows"))
+    keyed = patterns.withColumn("fold", fold_key("pattern"))
+    return (
+        keyed.join(known, ["column_name", "fold"], "inner")
+        .groupBy("column_name", "pattern", "raw_rows")
+        .agg(F.min("canonical").alias("suggested"), F.count_distinct("canonical").cast(T.LongType()).alias("candidates"))
+        .select("column_name", "pattern", "suggested", "candidates", "raw_rows")
+    )

@@ -135,10 +135,26 @@ EXPORT_RAW_BATCH_CSV_SQL = f"SELECT {_RAW} FROM batch_records"
 STREAM_LATE_ROW_QUARANTINE_SQL = f"""SELECT * FROM (SELECT *, {date_sql('production_date')} AS parsed_date FROM batch_records)
 WHERE received_at > CAST(parsed_date + INTERVAL 8 DAY AS TIMESTAMP)"""
 
+def _fold(x: str) -> str:
+    from starmart.rules import FOLD_FROM, FOLD_TO
+
+    return f"regexp_replace(translate(lower({trim_sql(x)}), '{FOLD_FROM}', '{FOLD_TO}'), '[\\p{{M}} .\\-]', '', 'g')"
+
+
+ALIAS_RULE_SUGGESTIONS_SQL = f"""WITH unmatched AS (
+  SELECT column_name, pattern, CAST(count(*) AS BIGINT) AS raw_rows FROM (
+    {' UNION ALL '.join(f"SELECT '{c}' AS column_name, lower({trim_sql(c)}) AS pattern FROM batch_records WHERE NOT {_blank(c)} AND NOT EXISTS (SELECT 1 FROM alias_rules r WHERE r.rule_column = '{c}' AND r.match_kind = 'exact' AND r.pattern = lower({trim_sql(c)}))" for c in ('country', 'region'))}
+  ) GROUP BY column_name, pattern),
+known AS (SELECT rule_column AS column_name, {_fold('pattern')} AS fold, canonical FROM alias_rules WHERE match_kind = 'exact' AND rule_column IN ('country', 'region'))
+SELECT u.column_name, u.pattern, min(k.canonical) AS suggested, CAST(count(DISTINCT k.canonical) AS BIGINT) AS candidates, u.raw_rows
+FROM unmatched u JOIN known k ON k.column_name = u.column_name AND k.fold = {_fold('u.pattern')}
+GROUP BY u.column_name, u.pattern, u.raw_rows"""
+
 PREVIEW_ROWS_SQL = "SELECT * FROM batch_records ORDER BY received_at ASC NULLS FIRST, batch_number ASC NULLS FIRST LIMIT 3"
 
 EXPECTED_SQL = {
     "preview_rows": PREVIEW_ROWS_SQL,
+    "alias_rule_suggestions": ALIAS_RULE_SUGGESTIONS_SQL,
     "export_raw_batch_csv": EXPORT_RAW_BATCH_CSV_SQL,
     "raw_parse_failure_report": RAW_PARSE_FAILURE_REPORT_SQL,
     "duplicate_grain_report": DUPLICATE_GRAIN_REPORT_SQL,

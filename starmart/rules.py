@@ -178,3 +178,37 @@ def canonicalize(c: str | Column, column: str, rules: AliasRules, default: str |
     """Rule match, else the title case of the trimmed value, else ``default`` for blanks."""
     default = default if default is not None else BLANK_DEFAULTS[column]
     return F.coalesce(rule_match(c, column, rules), label_or_default(c, default))
+
+
+# Accented lower-case Latin letters folded to their base letter when suggesting new aliases,
+# as (base letter, accented forms).
+ACCENT_FOLDS = (
+    ("a", "àáâãäåāăą"),
+    ("c", "çćĉċč"),
+    ("d", "ďđ"),
+    ("e", "èéêëēĕėęě"),
+    ("g", "ĝğġģ"),
+    ("h", "ĥħ"),
+    ("i", "ìíîïĩīĭįı"),
+    ("j", "ĵ"),
+    ("k", "ķ"),
+    ("l", "ĺļľŀł"),
+    ("n", "ñńņňŉ"),
+    ("o", "òóôõöøōŏő"),
+    ("r", "ŕŗř"),
+    ("s", "śŝşš"),
+    ("t", "ţťŧ"),
+    ("u", "ùúûüũūŭůűų"),
+    ("w", "ŵ"),
+    ("y", "ýÿŷ"),
+    ("z", "źżž"),
+)
+FOLD_FROM = "".join(forms for _, forms in ACCENT_FOLDS)
+FOLD_TO = "".join(base * len(forms) for base, forms in ACCENT_FOLDS)
+# Separators ignored when folding: space, dot and hyphen; combining marks are dropped too.
+FOLD_DROP = r"[\p{M} .\-]"
+
+
+def fold_key(c: str | Column) -> Column:
+    """Loose matching key: lower-cased, accents folded, combining marks and separators dropped."""
+    return F.regexp_replace(F.translate(F.lower(trim_spaces(col_of(c))), FOLD_FROM, FOLD_TO), FOLD_DROP, "")
