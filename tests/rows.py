@@ -6,6 +6,7 @@ import datetime as dt
 
 from starmart import schemas as S
 
+# A made-up delivery line; tests change single fields of it.
 BASE = {
     "production_date": "2024-03-05",
     "batch_number": "B-20240305-0000001",
