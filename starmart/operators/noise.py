@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schemas as S
-from starmart.functions.draws import draw_digest, lane, uniform
+from starmart.functions.draws import draw_digest, lane
 from starmart.functions.text import alternating_case, letter_title_case
 from starmart.operators.keys import assign_surrogate_keys
 
