@@ -5,8 +5,8 @@ over-frequent keys are dropped everywhere but in one document, and texts are rea
 the remaining lines in their old order. Built-in functions only.
 
 Only line hashes and positions are shuffled by key, never the lines themselves. A key that
-occurs in a third of all documents is reduced by partial aggregation, and its join back to the
-positions is an ordinary join that adaptive execution may split.
+occurs in a third of all documents is reduced by partial aggregation, and its positions are spread
+over several tasks when they are joined with it.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.joins import NO_ID, spread_join
+
 ASCII_SPACE = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-NO_ID = -(2**63)
 
 
 def ascii_lower(text: Column) -> Column:
@@ -63,7 +64,7 @@ def drop_frequent_lines(
         .select("key1", "key2", "keeper")
     )
     drops = (
-        lines.join(frequent, ["key1", "key2"])
+        spread_join(lines, frequent, ["key1", "key2"], by=F.col("row1"))
         .where(F.col("id") != F.col("keeper"))
         .groupBy("row1", "row2")
         .agg(F.sort_array(F.collect_set("pos")).alias("drops"))

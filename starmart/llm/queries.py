@@ -12,9 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.decontaminate import find_leaks
 from starmart.llm.licenses import find_licenses
 from starmart.llm.line_dedup import drop_frequent_lines
+from starmart.llm.lm_score import score_documents
 from starmart.llm.packing import pack_documents
+from starmart.llm.quality import score_quality
+from starmart.llm.substring_dedup import drop_repeated_passages
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -40,3 +44,25 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
     vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(read(spark, source_dir, "documents"), vocabulary, capacity=4096, with_ids=False)
+
+
+def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that contain at least half of a benchmark item's words in shared passages."""
+    return find_leaks(read(spark, source_dir, "documents"), read(spark, source_dir, "benchmark"), min_match=5, min_coverage=0.5)
+
+
+def documents_of_good_quality(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Documents that the trained filter takes for neither junk nor abuse, with their score."""
+    scored = score_quality(read(spark, source_dir, "documents"), read(spark, source_dir, "labels"), train_docs=20_000)
+    return scored.where(F.col("reject_score") < 0.5).select("doc_id", "reject_score")
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well each document's words fit their surroundings, by a network trained on all documents."""
+    return score_documents(read(spark, source_dir, "documents"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without runs of 50 words that an earlier one has."""
+    kept = drop_repeated_passages(read(spark, source_dir, "documents"), window=50)
+    return kept.select("doc_id", "n_words", "n_removed", digest("text"))
