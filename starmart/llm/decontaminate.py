@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -103,7 +104,7 @@ def find_leaks(
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     min_match: int = 5,
-    min_coverage: float = 0.8,
+    min_coverage: float = 0.5,
 ) -> DataFrame:
     """One row per document and benchmark item of which it covers at least ``min_coverage``:
     ``id_col``, ``item_id_col``, ``coverage`` (share of the item's words), ``n_words`` (of the item)
@@ -138,6 +139,36 @@ def find_leaks(
     return reduce(DataFrame.unionAll, parts) if parts else docs.sparkSession.createDataFrame([], schema)
 
 
+def drop_leaks(
+    docs: DataFrame,
+    benchmark: DataFrame,
+    text_col: str = "text",
+    item_id_col: str = "item_id",
+    item_text_col: str = "text",
+    min_match: int = 5,
+    min_coverage: float = 0.5,
+) -> DataFrame:
+    """The rows of ``docs``, with their own columns, that cover no benchmark item to ``min_coverage``,
+    judged as in ``find_leaks``."""
+    items = benchmark.select(F.col(item_id_col).cast("long"), F.col(item_text_col).cast("binary"))
+    for block in blocks(items, BLOCK_WORDS):
+        docs = docs.where(~_leaks(docs, block, min_match, min_coverage)(F.col(text_col).cast("binary")))
+    return docs
+
+
+def _leaks(docs: DataFrame, block: list[tuple[int, bytes]], min_match: int, min_coverage: float):
+    shared = docs.sparkSession.sparkContext.broadcast(block)
+
+    @F.pandas_udf("boolean")
+    def leaks(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        items = Items(shared.value, min_match)
+        for part in texts:
+            found = (items.covered(word_hashes(normal_words(text))) for text in part)
+            yield pd.Series([any(covered >= min_coverage * n for _, n, covered, _ in each) for each in found], dtype=bool)
+
+    return leaks
+
+
 def blocks(items: DataFrame, words: int) -> Iterator[list[tuple[int, bytes]]]:
     """The items in lists of about ``words`` words each; the driver holds one partition at a time."""
     block, held = [], 0

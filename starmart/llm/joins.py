@@ -1,4 +1,4 @@
-"""Joins on keys of which one may hold a large share of all rows."""
+"""Joins on keys of which one may hold a large share of all rows, and results read more than once."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.sources.storage import new_scratch_path
+
 #: Stands for a null id, below all others.
 NO_ID = -(2**63)
 
@@ -19,3 +21,11 @@ def spread_join(rows: DataFrame, keys: DataFrame, on: Sequence[str], by: Column,
         .join(keys.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))), [*on, "part"])
         .drop("part")
     )
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Writes a table to the shared folder and reads it back, so that it is computed once and
+    survives lost executors."""
+    path = new_scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -16,9 +16,12 @@ from starmart.llm.decontaminate import find_leaks
 from starmart.llm.licenses import find_licenses
 from starmart.llm.line_dedup import drop_frequent_lines
 from starmart.llm.lm_score import score_documents
+from starmart.llm.minhash import near_duplicates
 from starmart.llm.packing import pack_documents
 from starmart.llm.quality import score_quality
 from starmart.llm.substring_dedup import drop_repeated_passages
+from starmart.llm.suffix_dedup import drop_repeated_strings
+from starmart.llm.vector_dedup import linked_vectors
 
 
 def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
@@ -66,3 +69,19 @@ def documents_without_repeated_passages(spark: SparkSession, source_dir: str) ->
     """What is left of each document without runs of 50 words that an earlier one has."""
     kept = drop_repeated_passages(read(spark, source_dir, "documents"), window=50)
     return kept.select("doc_id", "n_words", "n_removed", digest("text"))
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents of which 80 % of all four-word runs are common."""
+    return near_duplicates(read(spark, source_dir, "documents"), shingle=4, percent=80)
+
+
+def documents_without_repeated_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What is left of each document without strings of 100 bytes that occur earlier."""
+    kept = drop_repeated_strings(read(spark, source_dir, "documents"), length=100)
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", digest("text"))
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of at least 0.9 between neighbours."""
+    return linked_vectors(read(spark, source_dir, "embeddings"), cosine=0.9)
