@@ -34,7 +34,7 @@ def shingle_set(text: bytes, size: int) -> np.ndarray:
     """Hashes of the distinct runs of ``size`` words, without regard to the case of A-Z; of all words
     together if there are fewer."""
     words = word_hashes(text.lower().split())
-    return np.unique(run_hashes(words, min(size, len(words)))) if len(words) else words
+    return np.unique(mixed(run_hashes(words, min(size, len(words))))) if len(words) else words
 
 
 def bands(shingles: np.ndarray) -> np.ndarray:

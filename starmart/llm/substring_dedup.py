@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.joins import NO_ID, spread_join
+from starmart.llm.joins import NO_ID, spread_join, stored
 from starmart.llm.words import FACTOR, run_hashes, word_hashes
 
 #: Difference covers by period: every number is a difference of two members, modulo the period.
@@ -96,6 +96,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     anchors = texts.mapInArrow(batched(find_anchors, ("h", "id", "at")), "h long, id long, at int")
     shared = anchors.groupBy("h").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("h")
     near = spread_join(anchors, shared, ["h"], by=F.col("id"), parts=4).groupBy("id").agg(F.collect_list("at").alias("anchors"))
+    near = stored(near, "shared-anchors")
     candidates = texts.join(near, "id").select("id", "text", "anchors").mapInArrow(batched(find_windows, ("w", "v", "id")), "w long, v int, id long")
     own = candidates.groupBy("w", "v").agg(F.min("id").alias("id")).groupBy("id").agg(F.collect_list("w").alias("own"))
     told = texts.join(near.join(own, "id", "left"), "id", "left").select("id", "text", "anchors", "own")
@@ -113,7 +114,7 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
 
 
 def batched(find, names: tuple[str, ...]):
-    """Joins the arrays that ``find`` yields for single documents into batches of some size."""
+    """Joins what ``find`` yields for single documents, arrays or lists of bytes, into larger batches."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n = [], 0
@@ -127,6 +128,11 @@ def batched(find, names: tuple[str, ...]):
             yield joined(held)
 
     def joined(held: list[tuple]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*held)], names)
+        return pa.RecordBatch.from_arrays([column(c) for c in zip(*held)], names)
+
+    def column(parts: tuple) -> pa.Array:
+        if isinstance(parts[0], list):
+            return pa.array([x for part in parts for x in part], pa.binary())
+        return pa.array(np.concatenate(parts))
 
     return work

@@ -7,8 +7,8 @@ starts earlier. A position whose match has at least ``length`` bytes is a repeat
 One suffix array over a whole corpus would not fit anywhere, and is not needed: suffixes only matter to
 each other if they share ``length`` bytes. Every window of ``length`` bytes is filed under the smallest
 hash among its short grams, which depends on the window's content alone, so equal windows are filed
-together. Windows filed alone in the corpus are unique and never leave their document. The others are
-sent as pieces of text, equal pieces are merged, and each task orders the suffixes of its pieces. Windows
+together. Windows filed alone in the corpus are unique and never leave their document. Texts that are
+whole copies of earlier ones need no comparison. The others' windows are sent as pieces of text, equal pieces are merged, and each task orders the suffixes of its pieces. Windows
 of a gram with very many occurrences are compared one by one instead, by an aggregate that no
 frequent passage can overload.
 """
@@ -22,26 +22,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.joins import NO_ID, spread_join
+from starmart.llm.joins import NO_ID, spread_join, stored
 from starmart.llm.substring_dedup import batched, covered, rows_of
 from starmart.llm.words import FACTOR, mixed, run_hashes
 
-GRAM = 30
+GRAM = 32
 SLICE = 2**22
-FREQUENT = 1000
+FREQUENT = 20_000
 CHUNK_BYTES = 4_000_000
+PLACES = np.arange(SLICE + 2**20, dtype=np.uint64)
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(FACTOR))
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    """The minimum of each ``width`` neighbouring values, from running minima of blocks that long."""
-    n = len(values) - width + 1
-    padded = np.full(-(-len(values) // width) * width, np.iinfo(values.dtype).max, values.dtype)
-    padded[: len(values)] = values
-    blocks = padded.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    return np.minimum(behind[:n], ahead[width - 1 : width - 1 + n])
+    """The minimum of each ``width`` neighbouring values, from those of 2, 4, 8, ... values."""
+    done = 1
+    while done < width:
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:])
+        done += step
+    return values
 
 
 def filed(text: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -49,7 +49,7 @@ def filed(text: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, np.ndarra
     for begin in range(0, max(len(text) - length + 1, 0), SLICE):
         part = text[begin : begin + SLICE + length - 1]
         grams = run_hashes(BYTE_VALUES[part], GRAM)
-        place = np.arange(len(grams), dtype=np.uint64)
+        place = PLACES[: len(grams)]
         # The upper bits order the grams, the lower ones say where the first smallest gram is.
         best = sliding_minimum((grams & np.uint64(2**64 - 2**23)) | place, length - GRAM + 1)
         first = np.flatnonzero(np.append(True, best[1:] != best[:-1]))
@@ -65,25 +65,18 @@ def runs_of(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
 def repeats(pieces: list[bytes], length: int) -> list[np.ndarray]:
     """For each piece of text, in corpus order, whether the window at each start occurs earlier.
 
-    Suffixes are ordered by their first ``length`` bytes by doubling: ranks of 8 bytes give ranks of
-    16, and so on. Suffixes equal that far stay in text order, so the previous smaller position with
-    a long enough match is the neighbour before, if it has the same rank."""
-    text = np.frombuffer(b"".join(pieces) + bytes(length), np.uint8)
-    ranks = np.ascontiguousarray(np.lib.stride_tricks.sliding_window_view(text, 8)).view(">u8").ravel().astype(np.uint64)
-    width = 8
-    while width < length:
-        ranks = np.unique(ranks, return_inverse=True)[1].astype(np.uint64)
-        step = min(width, length - width)
-        ranks = ranks[:-step] * np.uint64(len(text)) + ranks[step:]
-        width += step
+    Suffixes are ordered by their first ``length`` bytes, and in text order where these are equal. So
+    the previous smaller position with a long enough match, if there is one, is the neighbour before."""
+    text = np.frombuffer(b"".join(pieces), np.uint8)
     sizes = np.array([len(p) for p in pieces])
-    ends = np.cumsum(sizes)
-    starts = np.concatenate([np.arange(e - s, e - length + 1) for s, e in zip(sizes, ends)])
-    order = np.argsort(ranks[starts], kind="stable")
-    ranked = ranks[starts][order]
+    counts = sizes - length + 1
+    starts = np.arange(counts.sum()) + np.repeat(np.cumsum(sizes) - sizes - np.cumsum(counts) + counts, counts)
+    suffixes = np.lib.stride_tricks.sliding_window_view(text, length)[starts].view(f"S{length}").ravel()
+    order = np.argsort(suffixes, kind="stable")
+    ordered = suffixes[order]
     earlier = np.zeros(len(starts), bool)
-    earlier[order[1:]] = ranked[1:] == ranked[:-1]
-    return np.split(earlier, np.cumsum(sizes - length + 1)[:-1])
+    earlier[order[1:]] = ordered[1:] == ordered[:-1]
+    return np.split(earlier, np.cumsum(counts)[:-1])
 
 
 def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
@@ -105,25 +98,19 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
             grams, count = np.unique(runs_of(text, length)[0], return_counts=True)
             yield grams, np.full(len(grams), row), count.astype(np.int32)
 
-    def find_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["h", "v", "piece", "id", "row", "at"]
+    def find_pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for key, row, text, shared, frequent in rows_of(batches):
             grams, first, end = runs_of(text, length)
             some = np.isin(grams, shared)
-            pieces = [text[a : b + length - 1] for a, b in zip(first[some], end[some])]
-            columns = [grams[some], np.zeros(len(pieces), np.int32), pieces, first[some].astype(np.int32)]
-            yield batch_of(columns, key, row, names)
+            pieces = [text[a : b + length - 1] for a, b in zip(first[some].tolist(), end[some].tolist())]
+            ids = np.full(len(pieces), key), np.full(len(pieces), row)
+            yield grams[some], np.zeros(len(pieces), np.int32), pieces, *ids, first[some].astype(np.int32)
             if len(frequent):
                 lone = np.flatnonzero(flags(first, end, np.isin(grams, frequent), len(text)))
                 values = BYTE_VALUES[np.frombuffer(text, np.uint8)]
+                h = run_hashes(values, length)[lone].view(np.int64)
                 v = (run_hashes(values, length, FACTOR + 2)[lone] >> np.uint64(33)).astype(np.int32)
-                columns = [run_hashes(values, length)[lone].view(np.int64), v, [None] * len(lone), lone.astype(np.int32)]
-                yield batch_of(columns, key, row, names)
-
-    def batch_of(columns: list, key: int, row: int, names: list[str]) -> pa.RecordBatch:
-        h, v, piece, at = columns
-        ids = [np.full(len(h), key), np.full(len(h), row)]
-        return pa.RecordBatch.from_arrays([pa.array(h), pa.array(v), pa.array(piece, pa.binary()), *map(pa.array, ids), pa.array(at)], names)
+                yield h, v, [None] * len(h), np.full(len(h), key), np.full(len(h), row), lone.astype(np.int32)
 
     def flags(first: np.ndarray, end: np.ndarray, chosen: np.ndarray, n: int) -> np.ndarray:
         edge = np.zeros(n + 1, np.int32)
@@ -132,20 +119,21 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return np.cumsum(edge[:n]) > 0
 
     def find_first(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size, last = [], 0, None
+        held, lone, size, last = [], [], 0, None
         for h, piece, key, row, at in rows_of(batches):
             if size > CHUNK_BYTES and h != last:
-                yield first_of(held)
-                held, size = [], 0
-            held.append((key, row, at, piece))
-            size, last = size + len(piece), h
-        if held:
-            yield first_of(held)
-
-    def first_of(held: list[tuple]) -> pa.RecordBatch:
+                yield first_of(held, lone)
+                held, lone, size = [], [], 0
+            if piece is None:
+                lone.append((row, at, at + 1))
+            else:
+                held.append((key, row, at, piece))
+            size, last = size + (length if piece is None else len(piece)), h
+        yield first_of(held, lone)
+
+    def first_of(held: list[tuple], out: list[tuple]) -> pa.RecordBatch:
         held.sort(key=lambda r: r[:3])
-        out = []
-        for (_, row, at, _), earlier in zip(held, repeats([r[3] for r in held], length)):
+        for (_, row, at, _), earlier in zip(held, repeats([r[3] for r in held], length) if held else []):
             edges = np.flatnonzero(np.diff(np.concatenate(([True], earlier, [True]))))
             out += [(row, at + a, at + b) for a, b in zip(edges[::2].tolist(), edges[1::2].tolist())]
         columns = zip(*out) if out else [[]] * 3
@@ -154,9 +142,9 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
     def remove(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for key, text, shared, frequent, a, b in rows_of([batch]):
-                gone = np.zeros(len(text), bool)
-                if shared is not None:
+            for key, text, shared, frequent, copy, a, b in rows_of([batch]):
+                gone = np.full(len(text), bool(copy) and len(text) >= length)
+                if shared is not None and not copy:
                     grams, first, end = runs_of(text, length)
                     lost = flags(first, end, np.isin(grams, np.concatenate([shared, frequent])), len(text))
                     if a is not None:
@@ -175,12 +163,16 @@ def drop_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str
         .groupBy("row")
         .agg(F.collect_set(F.expr("if(frequent, null, h)")).alias("shared"), F.collect_set(F.expr("if(frequent, h, null)")).alias("frequent"))
     )
-    pieces = texts.join(near, "row").select("id", "row", "text", "shared", "frequent")
-    pieces = pieces.mapInArrow(find_pieces, "h long, v int, piece binary, id long, row long, at int")
-    pieces = pieces.groupBy("h", "v", "piece").agg(F.min(F.struct("id", "row", "at")).alias("o")).select("h", "piece", "o.*")
-    lone = pieces.where("piece is null").select("row", F.col("at").alias("a"), (F.col("at") + 1).alias("b"))
-    ordered = pieces.where("piece is not null").select("h", "piece", "id", "row", "at").repartition("h").sortWithinPartitions("h")
-    own = ordered.mapInArrow(find_first, "row long, a int, b int").union(lone).groupBy("row").agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
-    told = texts.join(near.join(own, "row", "left"), "row", "left").select("id", "text", "shared", "frequent", "a", "b")
+    same = [F.xxhash64(F.lit(seed), "text").alias(f"same{seed}") for seed in (1, 2)]
+    alike = texts.groupBy(*same).agg(F.min(F.struct("id", "row")).alias("o"), F.count("id").alias("n")).where("n > 1")
+    alike = alike.select("same1", "same2", F.col("o.row").alias("first"))
+    copies = spread_join(texts.select("row", *same), alike, ["same1", "same2"], by=F.col("row"), parts=4).where("row <> first")
+    near = stored(near.join(copies.select("row", F.lit(True).alias("copy")).distinct(), "row", "left"), "shared-grams")
+    pieces = texts.join(near.where("copy is null"), "row").select("id", "row", "text", "shared", "frequent")
+    pieces = pieces.mapInArrow(batched(find_pieces, ("h", "v", "piece", "id", "row", "at")), "h long, v int, piece binary, id long, row long, at int")
+    first = pieces.groupBy("h", "v", "piece").agg(F.min(F.struct("id", "row", "at")).alias("o")).select("h", "piece", "o.*")
+    own = first.repartition("h").sortWithinPartitions("h").mapInArrow(find_first, "row long, a int, b int")
+    own = own.groupBy("row").agg(F.collect_list("a").alias("a"), F.collect_list("b").alias("b"))
+    told = texts.join(near.join(own, "row", "left"), "row", "left").select("id", "text", "shared", "frequent", "copy", "a", "b")
     kept = told.mapInArrow(remove, "id long, text binary, n_bytes long, n_removed long, n_spans long")
     return kept.select(F.when(F.col("id") != NO_ID, F.col("id")).alias(id_col), F.col("text").alias(text_col), "n_bytes", "n_removed", "n_spans")

@@ -34,7 +34,7 @@ def run_hashes(values: np.ndarray, size: int, factor: int = FACTOR) -> np.ndarra
                 done = done[:stop] * np.uint64(pow(factor, width, 2**64)) + part[length : length + stop]
                 length += width
         if 2 * width > size:
-            return mixed(done[:n])
+            return done[:n]
         part = part[:-width] * np.uint64(pow(factor, width, 2**64)) + part[width:]
         width *= 2
 
