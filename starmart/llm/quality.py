@@ -70,8 +70,8 @@ def estimate_kinds(patterns: dict[tuple[int, int | None], int], rounds: int = 30
     gave the document or None. ``patterns`` counts documents.
 
     A labeller that speaks up is right with a probability of its own, whatever the kind, and wrong
-    kinds are equally likely. All kinds are equally likely beforehand. Each labeller starts with
-    nine right votes in ten."""
+    kinds are equally likely. All kinds are equally likely beforehand. Each heuristic starts with nine
+    right votes in ten, people with 99 in 100."""
     keys = sorted(patterns, key=str)
     votes_for = [KINDS.index(kind) for kind, _ in LABELLERS] + [KINDS.index("clean")]
     cast = np.full((len(keys), PLAIN + 2), -1)
@@ -80,14 +80,15 @@ def estimate_kinds(patterns: dict[tuple[int, int | None], int], rounds: int = 30
         cast[row, -1] = -1 if person is None else person
     agrees = cast[:, :, None] == np.arange(len(KINDS))
     count = np.array([patterns[k] for k in keys], float)[:, None] * (cast >= 0)
-    right = np.full(PLAIN + 2, 0.9)
+    start = np.append(np.full(PLAIN + 1, 10.0), 100.0)
+    right = 1 - 1 / start
     each = np.empty((len(keys), len(KINDS)))
     for _ in range(rounds):
         log = np.where(agrees, np.log(right)[:, None], np.log((1 - right) / (len(KINDS) - 1))[:, None])
         each = np.exp((log * (cast >= 0)[:, :, None]).sum(axis=1))
         each /= each.sum(axis=1, keepdims=True)
-        right = ((agrees * each[:, None, :]).sum(axis=2) * count).sum(axis=0) + 9
-        right = np.minimum(right / (count.sum(axis=0) + 10), 0.999)
+        right = ((agrees * each[:, None, :]).sum(axis=2) * count).sum(axis=0) + start - 1
+        right = np.minimum(right / (count.sum(axis=0) + start), 0.999)
     return dict(zip(keys, each))
 
 
