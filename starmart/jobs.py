@@ -68,8 +68,11 @@ def plant_registry(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
-    """The warehouse folder of this application for one source folder."""
-    tag = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    """The warehouse folder of this application for one source folder and the files now in it, so
+    that a new delivery gives a new warehouse."""
+    tables = ("batch_records", "alias_rules")
+    files = sorted(f for t in tables for f in spark.read.parquet(table_path(source_dir, t)).inputFiles())
+    tag = hashlib.sha1("\n".join([source_dir.rstrip("/"), *files]).encode()).hexdigest()[:12]
     app = spark.sparkContext.applicationId.replace("/", "_")
     return f"{shared_dir(spark).rstrip('/')}/starmart-warehouse-{app}-{tag}"
 
@@ -283,6 +286,14 @@ def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.preview(raw, [F.col("received_at").asc_nulls_first(), F.col("batch_number").asc_nulls_first()], 3)
 
 
+def load_csv_into_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the delivery as headed CSV files, loads a warehouse from the files alone and returns
+    its fact with natural keys."""
+    folder = new_scratch_path(spark, "csv-delivery")
+    write_raw_csv(batch_records(spark, source_dir), f"{folder}/files")
+    return W.load_csv_delivery(spark, f"{folder}/files", alias_rules(spark, source_dir), f"{folder}/warehouse")
+
+
 def export_raw_batch_csv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exports the business columns as headed CSV and returns the files read back as text."""
     path = new_scratch_path(spark, "csv-export")
@@ -462,7 +473,11 @@ def mint_batch_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _delivery_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_delivery_stream(spark, source_dir.rstrip("/"), glob="batch_records.parquet")
+    """``batch_records`` as a stream of files, whether it is one file or a folder of part files."""
+    path = table_path(source_dir, "batch_records")
+    if any(f.endswith("/batch_records.parquet") for f in spark.read.parquet(path).inputFiles()):
+        return read_delivery_stream(spark, source_dir.rstrip("/"), glob="batch_records.parquet")
+    return read_delivery_stream(spark, path, glob="*.parquet")
 
 
 def stream_raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:

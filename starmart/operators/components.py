@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 from starmart.sources.storage import ensure_checkpoint_dir
 
-MAX_ROUNDS = 200
-
 
 def connected_components(
     nodes: DataFrame,
@@ -37,7 +35,7 @@ def connected_components(
     key = list(node_key)
     cols = sorted({c for lk in link_keys for c in lk} | set(key))
     state = nodes.select(*cols, F.col(label_col).alias("_label")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
+    while True:
         best = state.select(*key, "_label")
         for lk in link_keys:
             lk = list(lk)
@@ -53,7 +51,5 @@ def connected_components(
         state = nxt.select(*cols, F.col("_new").alias("_label"))
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not converge in {MAX_ROUNDS} rounds")
     sizes = state.groupBy("_label").agg(F.count(F.lit(1)).alias("component_size"))
     return nodes.join(state.select(*key, "_label"), key, "inner").join(sizes, "_label").withColumnRenamed("_label", out)

@@ -47,21 +47,11 @@ def pick_one_per_key(df: DataFrame, keys: Sequence[str], value_cols: Sequence[st
     return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-# Members whose estimated size is at most this many bytes are numbered in one ordered window.
-SMALL_NUMBERING_BYTES = 32 * 1024 * 1024
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of a DataFrame (an upper-bound style estimate from file sizes)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 def assign_surrogate_keys(
     df: DataFrame,
     natural_key: Sequence[str],
     id_col: str,
     start: int | Column = 1,
-    small_bytes: int = SMALL_NUMBERING_BYTES,
 ) -> DataFrame:
     """Adds ``id_col`` numbering the rows of ``df`` densely from ``start`` in ascending order of
     ``natural_key`` (strings compare by code point). ``natural_key`` must be unique in ``df``.
@@ -70,14 +60,10 @@ def assign_surrogate_keys(
     partitioned and sorted inside each partition, the result is checkpointed (range bounds are
     sampled, so a recomputation could move rows between partitions), and each row's id is its
     partition's offset plus its position in the partition. Only one count per partition
-    reaches the driver. Members whose size estimate is at most ``small_bytes`` (checked, like a
-    broadcast) are numbered in one ordered window instead, which needs no extra jobs.
+    reaches the driver.
     """
     start_col = start if isinstance(start, Column) else F.lit(start)
     key_cols = [F.col(c).asc_nulls_first() for c in natural_key]
-    if estimated_bytes(df) <= small_bytes:
-        rank = F.row_number().over(Window.orderBy(*key_cols)).cast(T.LongType())
-        return df.withColumn(id_col, (start_col.cast(T.LongType()) + rank - 1).cast(T.LongType()))
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     staged = (

@@ -186,29 +186,22 @@ def calendar_grid(
 ) -> DataFrame:
     """Every day of [start, end] for every plant, product and shift.
 
-    The grid is generated, not joined: product rows are spread over partitions sized for the
-    output, and each expands into its days, shifts and plants with ``explode``. The plant ids
-    are a bounded member list read once (refused beyond ``MAX_GRID_PLANTS``)."""
-    plant_ids = [r[0] for r in plants.select("plant_id").limit(MAX_GRID_PLANTS + 1).collect()]
-    if len(plant_ids) > MAX_GRID_PLANTS:
-        raise ValueError(f"more than {MAX_GRID_PLANTS} plants; generate the grid per plant group")
+    The output is every combination by purpose. Product rows are spread over partitions sized for
+    the output, and each meets all plants and expands into its days and shifts."""
     n_products = products.count()
     days = (end - start).days + 1
-    total = n_products * len(plant_ids) * max(days, 0) * len(shifts)
+    total = n_products * plants.count() * max(days, 0) * len(shifts)
     parts = max(1, min(n_products, -(-total // rows_per_partition)))
     grid = (
         products.select("product_id")
         .repartition(parts, "product_id")
-        .withColumn("plant_id", F.explode(F.array(*[F.lit(int(p)).cast(T.LongType()) for p in plant_ids])))
+        .crossJoin(plants.select(F.col("plant_id").cast(T.LongType())))
         .withColumn("production_date", F.explode(F.sequence(F.lit(start), F.lit(end))))
         .withColumn("shift", F.explode(F.array(*[F.lit(s) for s in shifts])))
     )
     return grid.select("production_date", "plant_id", "product_id", "shift")
 
 
-MAX_GRID_PLANTS = 100_000
-
-
 def mint_batch_numbers(grid: DataFrame, out: str = "batch_number") -> DataFrame:
     """Numbers grid slots B-yyyymmdd-nnnnnnn from one counter over the whole grid, ordered by
     date, plant, product and shift; the counter is zero-padded to at least seven digits and

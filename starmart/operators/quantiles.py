@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.keys import SMALL_NUMBERING_BYTES, assign_surrogate_keys
+from starmart.operators.keys import assign_surrogate_keys
 
 
 def exact_group_median(
-    df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "median", small_bytes: int = SMALL_NUMBERING_BYTES
+    df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "median"
 ) -> DataFrame:
     """Median of ``value_col`` per group (mean of the two middle values for an even count);
     null values are ignored. Returns ``group_cols`` and ``out_col`` (double)."""
@@ -26,7 +26,7 @@ def exact_group_median(
     keyed = df.where(F.col(value_col).isNotNull()).select(
         *groups, F.col(value_col).cast(T.DoubleType()).alias("_v"), F.xxhash64(*df.columns).alias("_t")
     )
-    ranked = assign_surrogate_keys(keyed, (*groups, "_v", "_t"), "_pos", start=0, small_bytes=small_bytes)
+    ranked = assign_surrogate_keys(keyed, (*groups, "_v", "_t"), "_pos", start=0)
     bounds = ranked.groupBy(*groups).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     lo = (F.col("_first") + F.floor((F.col("_n") - 1) / 2)).cast(T.LongType())
     hi = (F.col("_first") + F.floor(F.col("_n") / 2)).cast(T.LongType())
@@ -36,7 +36,7 @@ def exact_group_median(
 
 
 def exact_percent_rank(
-    df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "pct_rank", small_bytes: int = SMALL_NUMBERING_BYTES
+    df: DataFrame, group_cols: Sequence[str], value_col: str, out_col: str = "pct_rank"
 ) -> DataFrame:
     """Adds ``out_col`` = (r - 1) / (n - 1) per group, where r is 1 + the number of rows in the
     group with a smaller value (ties share r) and n the group size; 0 for a group of one row.
@@ -46,7 +46,7 @@ def exact_percent_rank(
     are aggregates (partial before the shuffle), so no group or tie is sorted in one task."""
     groups = list(group_cols)
     keyed = df.withColumn("_t", F.xxhash64(*df.columns))
-    ranked = assign_surrogate_keys(keyed, (*groups, value_col, "_t"), "_pos", start=0, small_bytes=small_bytes)
+    ranked = assign_surrogate_keys(keyed, (*groups, value_col, "_t"), "_pos", start=0)
     per_group = ranked.groupBy(*groups).agg(F.min("_pos").alias("_gfirst"), F.count(F.lit(1)).alias("_n"))
     per_value = ranked.groupBy(*groups, value_col).agg(F.min("_pos").alias("_vfirst"))
     out = ranked.join(per_group, groups).join(per_value, [*groups, value_col])

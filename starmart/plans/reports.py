@@ -335,32 +335,16 @@ def quality_score_quantiles_approx(star: Star, accuracy: int = 10_000) -> DataFr
     )
 
 
-EXACT_DISTINCT_UP_TO = 20_000
-
-
-def distinct_batches_approx(star: Star, rsd: float = 0.01, exact_up_to: int = EXACT_DISTINCT_UP_TO) -> DataFrame:
+def distinct_batches_approx(star: Star, log_size: int = 16) -> DataFrame:
     """Per plant member and month: estimated distinct batch numbers and the exact fact row
     count. Batch ids stand one-to-one for batch numbers, so the fact-sized batch dimension is
-    not joined.
-
-    Large groups use a HyperLogLog++ sketch (relative standard error ``rsd``; a fixed-size
-    buffer per group). A sketch can be off by one collision on a few dozen values, which is a
-    large relative error, so groups with at most ``exact_up_to`` rows are counted exactly by a
-    two-step distinct (each small group's pairs are bounded by that limit)."""
+    not joined. A sketch of 2 ** ``log_size`` registers counts small groups all but exactly and
+    large ones with a standard error of about 0.4 %."""
     keys = ["plant_id", "year", "month"]
-    rows = star.dated("year", "month").select(*keys, "batch_id")
-    sketched = rows.groupBy(*keys).agg(
-        F.approx_count_distinct("batch_id", rsd).cast(T.LongType()).alias("sketch"),
+    agg = star.dated("year", "month").groupBy(*keys).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("batch_id", log_size)).cast(T.LongType()).alias("approx_batches"),
         F.count(F.lit(1)).cast(T.LongType()).alias("exact_rows"),
     )
-    small = sketched.where(F.col("exact_rows") <= exact_up_to).select(*keys)
-    exact = (
-        rows.join(small, keys, "left_semi")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(F.lit(1)).cast(T.LongType()).alias("exact"))
-    )
-    agg = sketched.join(exact, keys, "left").withColumn("approx_batches", F.coalesce(F.col("exact"), F.col("sketch")))
     return agg.join(star.plants(), "plant_id").select(*PLANT_MEMBER, "year", "month", "approx_batches", "exact_rows")
 
 
@@ -404,8 +388,8 @@ def stratified_batch_sample(star: Star, p: float = 0.01, seed: int = 7) -> DataF
 
 def plant_quality_control_limits(star: Star, months: int = 12, sigmas: float = 3.0) -> DataFrame:
     """Statistical process control of the quality score: per plant member and calendar month,
-    the month's mean score beside control limits (mean +/- ``sigmas`` population standard
-    deviations) taken from the plant's batches of the previous ``months`` calendar months, and
+    the month's mean score beside control limits (mean +/- ``sigmas`` standard errors of a mean of
+    that many batches) taken from the plant's batches of the previous ``months`` calendar months, and
     whether the month falls outside them. Limits are null without at least two baseline
     batches.
 
@@ -428,7 +412,7 @@ def plant_quality_control_limits(star: Star, months: int = 12, sigmas: float = 3
     n = F.col("nb").cast(T.DoubleType())
     mean_b = F.col("b1").cast(T.DoubleType()) / n
     var_b = (F.col("b2").cast(T.DoubleType()) - F.col("b1").cast(T.DoubleType()) * F.col("b1").cast(T.DoubleType()) / n) / n
-    sd_b = F.sqrt(F.greatest(var_b, F.lit(0.0)))
+    sd_b = F.sqrt(F.greatest(var_b, F.lit(0.0)) / F.col("batches"))
     ok = F.col("nb") >= 2
     out = base.select(
         "plant_id", "year", "month", "batches",

@@ -130,8 +130,8 @@ FROM fact f WHERE CAST(('0x' || substr(md5('7|sample|' || {_SAMPLE_KEY}), 1, 8))
 
 PLANT_QUALITY_CONTROL_LIMITS_SQL = _q(f"""SELECT plant_name, city, country, year, month, batches,
   CAST(s1 AS DOUBLE) / CAST(batches AS DOUBLE) AS avg_quality, CAST(coalesce(nb, 0) AS BIGINT) AS baseline_batches,
-  CASE WHEN nb >= 2 THEN mb - 3.0 * sd END AS lower_limit, CASE WHEN nb >= 2 THEN mb + 3.0 * sd END AS upper_limit,
-  CASE WHEN nb >= 2 THEN (CAST(s1 AS DOUBLE) / CAST(batches AS DOUBLE) < mb - 3.0 * sd OR CAST(s1 AS DOUBLE) / CAST(batches AS DOUBLE) > mb + 3.0 * sd) END AS out_of_control
+  CASE WHEN nb >= 2 THEN mb - 3.0 * sd / sqrt(batches) END AS lower_limit, CASE WHEN nb >= 2 THEN mb + 3.0 * sd / sqrt(batches) END AS upper_limit,
+  CASE WHEN nb >= 2 THEN (CAST(s1 AS DOUBLE) / CAST(batches AS DOUBLE) < mb - 3.0 * sd / sqrt(batches) OR CAST(s1 AS DOUBLE) / CAST(batches AS DOUBLE) > mb + 3.0 * sd / sqrt(batches)) END AS out_of_control
 FROM (SELECT *, CAST(b1 AS DOUBLE) / CAST(nb AS DOUBLE) AS mb,
     sqrt(greatest((CAST(b2 AS DOUBLE) - CAST(b1 AS DOUBLE) * CAST(b1 AS DOUBLE) / CAST(nb AS DOUBLE)) / CAST(nb AS DOUBLE), 0.0)) AS sd
   FROM (SELECT *, sum(batches) OVER w AS nb, sum(s1) OVER w AS b1, sum(s2) OVER w AS b2

@@ -10,6 +10,7 @@ batch number such as the shared placeholder of blank numbers).
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from starmart.operators.cleanse import clean_rows
 from starmart.operators.cleanse import KEY_DEFAULTS
 from starmart.operators.keys import assign_surrogate_keys, distinct_members, lookup_keys, max_id, pick_one_per_key
 from starmart.rules import AliasRules
-from starmart.sources.raw import land_raw
+from starmart.sources.raw import land_raw, read_raw_csv
 from starmart.sources.storage import TableStore
 
 # Batch numbers known to hold many rows: the placeholder shared by all blank numbers.
@@ -261,13 +262,29 @@ def assert_integrity(store: TableStore) -> None:
 def rebuild_warehouse(spark: SparkSession, batch_records: DataFrame, rules: AliasRules, root: str) -> DataFrame:
     """Rerunnable full refresh of the warehouse under ``root``: land the raw lines, clean them,
     load the dimensions and the fact, check integrity (failing on any violation) and report
-    the row count of every table. Only the warehouse's own tables are replaced."""
+    the row count of every table. All tables are built and checked beside the present ones, which
+    they replace only then."""
+    store, fresh = TableStore(spark, root), TableStore(spark, f"{root.rstrip('/')}/_next/{uuid.uuid4().hex[:12]}")
+    raw = land_raw(batch_records, fresh)
+    fresh.write("clean_staging", clean_batches(raw, rules))
+    load_star_from_clean(fresh)
+    assert_integrity(fresh)
+    names = ("raw_staging", "clean_staging") + STAR_TABLES
+    for name in names:
+        store.adopt(name, fresh.path(name))
+    return table_counts(store, names)
+
+
+def load_csv_delivery(spark: SparkSession, path: str, rules: AliasRules, root: str) -> DataFrame:
+    """Rebuilds the warehouse under ``root`` from headed CSV files and returns its fact with natural
+    keys. File names and times stand for the source file and the arrival time. A line with a
+    wrong number of fields fails the load and leaves the warehouse as it was."""
+    arrived = F.col("_metadata.file_modification_time").cast(T.TimestampNTZType())
+    lines = read_raw_csv(spark, path).withColumns({"source_file": F.col("_metadata.file_path"), "received_at": arrived})
+    rebuild_warehouse(spark, lines, rules, root)
     store = TableStore(spark, root)
-    raw = land_raw(batch_records, store)
-    store.write("clean_staging", clean_batches(raw, rules))
-    load_star_from_clean(store)
-    assert_integrity(store)
-    return table_counts(store, ("raw_staging", "clean_staging") + STAR_TABLES)
+    fact = fact_with_natural_keys(store.read(S.FACT_TABLE), read_dimensions(store))
+    return fact.select(*S.FACT_NATURAL_KEY, "batch_id", "plant_id", "product_id", *S.MEASURES)
 
 
 def incremental_load(

@@ -80,6 +80,6 @@ def read_raw_csv(spark: SparkSession, path: str, columns: tuple[str, ...] = S.RA
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     return (
         spark.read.schema(schema)
-        .options(**CSV_OPTIONS, mode="FAILFAST", multiLine=str(multi_line).lower(), emptyValue="", nullValue=None)
+        .options(**CSV_OPTIONS, mode="FAILFAST", columnPruning="false", multiLine=str(multi_line).lower(), emptyValue="", nullValue=None)
         .csv(path)
     )

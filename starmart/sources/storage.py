@@ -64,10 +64,34 @@ class TableStore:
         mode: str = "overwrite",
     ) -> None:
         out = df.sortWithinPartitions(*sort_by) if sort_by else df
-        writer = out.write.mode(mode)
+        replace = mode == "overwrite"
+        target = f"{self.root}/_next/{name}-{uuid.uuid4().hex[:12]}" if replace else self.path(name)
+        writer = out.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        writer.parquet(target)
+        if replace:
+            self.adopt(name, target)
+
+    def adopt(self, name: str, written: str) -> None:
+        """Makes the finished table at ``written`` the table ``name``. The version before it moves to
+        ``_old`` under the root, so a failed write never costs a table."""
+        jvm = self.spark.sparkContext._jvm
+        new, now = jvm.org.apache.hadoop.fs.Path(written), jvm.org.apache.hadoop.fs.Path(self.path(name))
+        old = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_old/{name}-{uuid.uuid4().hex[:12]}")
+        fs = now.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        fs.mkdirs(old.getParent())
+        if fs.exists(now) and not fs.rename(now, old):
+            raise OSError(f"cannot set aside {now}")
+        if not fs.rename(new, now):
+            raise OSError(f"cannot move {new} to {now}")
+        self.spark.catalog.refreshByPath(self.path(name))
+
+    def register(self, database: str, names: tuple[str, ...]) -> None:
+        """Makes tables readable by name, as ``database.name``; names that exist are left as they are."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for name in names:
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{self.path(name)}'")
 
     def append(self, name: str, df: DataFrame) -> None:
         self.write(name, df, mode="append")
@@ -79,9 +103,3 @@ class TableStore:
             df = reader.parquet(self.path(name))
             return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
         return reader.parquet(self.path(name))
-
-    def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(jpath))

@@ -72,14 +72,14 @@ def read_epochs(spark: SparkSession, table: str, schema: T.StructType | None = N
 def late_flag(grace_days: int = 8):
     d = parse_iso_date("production_date")
     deadline = F.date_add(d, grace_days).cast(T.TimestampNTZType())
-    return d, F.col("received_at") > deadline
+    return d, F.coalesce(F.col("received_at") > deadline, F.lit(False))
 
 
 def quarantine_stream(
     stream: DataFrame, quarantine: str, accepted: str, checkpoint: str, grace_days: int = 8, available_now: bool = True
 ) -> StreamingQuery:
     """Splits arriving lines: those received after production day + ``grace_days`` at 00:00
-    (lines whose date falls back count as late) go to ``quarantine`` with their parsed date;
+    (lines whose date falls back count as late, lines without an arrival time as on time) go to ``quarantine`` with their parsed date;
     the others go to ``accepted``. Values are kept unchanged."""
     d, late = late_flag(grace_days)
 

@@ -13,17 +13,15 @@ def test_surrogate_keys_equal_global_numbering_for_any_partitioning(spark):
     keys = spark.range(0, 5000).select(F.format_string("k-%05d", (F.col("id") * 7919) % 5000).alias("k"))
     expected = {r.k: r.n for r in keys.select("k", F.row_number().over(Window.orderBy("k")).alias("n")).collect()}
     for parts in (1, 3, 17):
-        for small_bytes in (0, 1 << 40):
-            got = assign_surrogate_keys(keys.repartition(parts), ("k",), "id", 1, small_bytes=small_bytes).collect()
-            assert {r.k: r.id for r in got} == expected
+        got = assign_surrogate_keys(keys.repartition(parts), ("k",), "id", 1).collect()
+        assert {r.k: r.id for r in got} == expected
 
 
 def test_surrogate_keys_start_above_existing(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",)], "k string")
-    for small_bytes in (0, 1 << 40):
-        got = assign_surrogate_keys(df, ("k",), "id", 101, small_bytes=small_bytes).collect()
-        assert sorted((r.k, r.id) for r in got) == [("a", 101), ("b", 102), ("c", 103)]
-        assert assign_surrogate_keys(df.limit(0), ("k",), "id", 1, small_bytes=small_bytes).count() == 0
+    got = assign_surrogate_keys(df, ("k",), "id", 101).collect()
+    assert sorted((r.k, r.id) for r in got) == [("a", 101), ("b", 102), ("c", 103)]
+    assert assign_surrogate_keys(df.limit(0), ("k",), "id", 1).count() == 0
 
 
 def test_dedupe_keeps_smallest_row(spark):
@@ -45,8 +43,7 @@ def test_exact_group_median_matches_brute_force(spark):
     rows += [("hot", 5.0)] * 500 + [("hot", 6.0)] * 499
     df = spark.createDataFrame(rows, "g string, v double").repartition(5)
     want = {g: statistics.median([v for gg, v in rows if gg == g]) for g in {r[0] for r in rows}}
-    for small_bytes in (0, 1 << 40):
-        got = {r.g: r.m for r in exact_group_median(df, ["g"], "v", "m", small_bytes=small_bytes).collect()}
-        assert got.keys() == want.keys()
-        for g in want:
-            assert abs(got[g] - want[g]) < 1e-12, g
+    got = {r.g: r.m for r in exact_group_median(df, ["g"], "v", "m").collect()}
+    assert got.keys() == want.keys()
+    for g in want:
+        assert abs(got[g] - want[g]) < 1e-12, g
