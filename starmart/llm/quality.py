@@ -17,6 +17,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from operator import eq
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ INSULTS = frozenset(
     "clown disgusting dumb filthy fool garbage idiot imbecile loser moron pathetic pig scum stupid trash vermin worthless".split()
 )
 SYMBOLS = re.compile(r"[#$%&*@^~<>{}\\]{2,}")
+INSULT = re.compile(rf"\b(?:{'|'.join(sorted(INSULTS))})\b")
+LETTER = re.compile(r"\w")
 N_FEATURES = 2**18
 
 
@@ -37,32 +40,27 @@ def _share(hits: int, words: list[str]) -> float:
     return hits / max(len(words), 1)
 
 
-def _insults(words: list[str]) -> list[str]:
-    return [w for w in (w.strip(".,;:!?\"'()").lower() for w in words) if w in INSULTS]
-
-
-#: Each takes a text and its words and says whether it looks like the kind it is listed with.
+#: Each takes a text, its words and the insults in it, and says whether it recognises its kind.
 LABELLERS = (
-    ("junk", lambda text, words: _share(sum(w.isupper() and len(w) > 1 for w in words), words) > 0.15),
-    ("junk", lambda text, words: _share(text.count("!!"), words) > 0.1),
-    ("junk", lambda text, words: _share(len(SYMBOLS.findall(text)), words) > 0.1),
-    ("junk", lambda text, words: len(words) > 8 and _share(sum(a == b for a, b in zip(words, words[1:])), words) > 0.1),
-    ("junk", lambda text, words: len(words) > 20 and len(zlib.compress(text.encode(), 1)) < 0.15 * len(text.encode())),
-    ("junk", lambda text, words: _share(words.count("|"), words) > 0.1),
-    ("junk", lambda text, words: _share(sum(not any(map(str.isalnum, w)) for w in words), words) > 0.1),
-    ("abuse", lambda text, words: len(_insults(words)) > 0),
-    ("abuse", lambda text, words: len(set(_insults(words))) > 1),
-    ("abuse", lambda text, words: _share(len(_insults(words)), words) > 0.005),
+    ("junk", lambda text, words, insults: _share(sum(map(str.isupper, words)), words) > 0.15),
+    ("junk", lambda text, words, insults: _share(text.count("!!"), words) > 0.1),
+    ("junk", lambda text, words, insults: _share(len(SYMBOLS.findall(text)), words) > 0.1),
+    ("junk", lambda text, words, insults: len(words) > 8 and _share(sum(map(eq, words, words[1:])), words) > 0.1),
+    ("junk", lambda text, words, insults: len(words) > 20 and len(zlib.compress(text.encode(), 1)) < 0.15 * len(text.encode())),
+    ("junk", lambda text, words, insults: _share(words.count("|"), words) > 0.1),
+    ("junk", lambda text, words, insults: _share(len(words) - sum(map(bool, map(LETTER.search, words))), words) > 0.1),
+    ("abuse", lambda text, words, insults: len(insults) > 0),
+    ("abuse", lambda text, words, insults: len(set(insults)) > 1),
+    ("abuse", lambda text, words, insults: _share(len(insults), words) > 0.005),
 )
-
-
 PLAIN = len(LABELLERS)
 
 
 def votes(text: str) -> int:
     """The labellers that speak up, as bits. The last one calls a text clean if no other does."""
     words = text.split()
-    return sum(bool(fires(text, words)) << i for i, (_, fires) in enumerate(LABELLERS)) or 1 << PLAIN
+    insults = INSULT.findall(text.lower())
+    return sum(bool(fires(text, words, insults)) << i for i, (_, fires) in enumerate(LABELLERS)) or 1 << PLAIN
 
 
 def estimate_kinds(patterns: dict[tuple[int, int | None], int], rounds: int = 30) -> dict[tuple[int, int | None], np.ndarray]:
