@@ -92,9 +92,10 @@ def estimate_kinds(patterns: dict[tuple[int, int | None], int], rounds: int = 30
 
 def features(text: str, bits: int) -> np.ndarray:
     """Hashes of the distinct words of a text, of their first letters, and of the votes on it."""
-    words = {w.strip(".,;:!?\"'()") for w in text.lower().split()}
+    words = {w.strip(".,;:!?\"'()") for w in set(text.lower().split())}
     found = {f"vote {i}" for i in range(PLAIN) if bits >> i & 1} | words | {w[:4] + "-" for w in words if len(w) > 5}
-    return np.unique(np.fromiter((zlib.crc32(k.encode()) % N_FEATURES for k in found), np.int32, len(found)))
+    hashes = np.fromiter(map(zlib.crc32, map(str.encode, found)), np.uint32, len(found))
+    return np.unique(hashes % np.uint32(N_FEATURES)).astype(np.int32)
 
 
 def train(rows: list[np.ndarray], reject: np.ndarray, steps: int = 300, rate: float = 1.0, shrink: float = 1e-4) -> np.ndarray:
