@@ -431,7 +431,7 @@ BLANK_CHECK_RATE = 0.05
 
 
 def inject_blanks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Blanks at 5% (the source system's own rate of 0 leaves every value unchanged)."""
+    """Blanks at 5% (the injector's default rate of 0 leaves every value unchanged)."""
     base = N.as_text(_noise_input(spark, source_dir), S.RAW_COLUMNS)
     return _long_effect(base, S.RAW_COLUMNS, lambda d: N.inject_blanks(d, S.RAW_COLUMNS, p=BLANK_CHECK_RATE))
 
@@ -469,7 +469,8 @@ def mint_batch_numbers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Streaming
+# Streaming. Each job reads what has been delivered and stops. Called again with the same ``root``, it
+# goes on where it left off and takes the files that are new; without a root it starts afresh.
 
 
 def _delivery_stream(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -480,20 +481,20 @@ def _delivery_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_delivery_stream(spark, path, glob="*.parquet")
 
 
-def stream_raw_landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = new_scratch_path(spark, "stream-landing")
+def stream_raw_landing(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    root = root or new_scratch_path(spark, "stream-landing")
     run(land_stream(_delivery_stream(spark, source_dir), f"{root}/raw_staging", f"{root}/_checkpoint"))
     return spark.read.schema(S.RAW_SCHEMA).parquet(f"{root}/raw_staging")
 
 
-def stream_late_row_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    root = new_scratch_path(spark, "stream-quarantine")
+def stream_late_row_quarantine(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    root = root or new_scratch_path(spark, "stream-quarantine")
     run(quarantine_stream(_delivery_stream(spark, source_dir), f"{root}/quarantine", f"{root}/accepted", f"{root}/_checkpoint"))
     return read_epochs(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)
 
 
-def _streamed_star(spark: SparkSession, source_dir: str, seeded: bool) -> StreamingStar:
-    root = new_scratch_path(spark, "stream-star")
+def _streamed_star(spark: SparkSession, source_dir: str, seeded: bool, root: str | None) -> StreamingStar:
+    root = root or new_scratch_path(spark, "stream-star")
     star = StreamingStar(spark, root)
     if seeded:
         star.seed(product_catalog(spark, source_dir), plant_registry(spark, source_dir))
@@ -503,9 +504,9 @@ def _streamed_star(spark: SparkSession, source_dir: str, seeded: bool) -> Stream
     return star
 
 
-def stream_fact_insert_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _streamed_star(spark, source_dir, seeded=True).fact_with_natural_keys()
+def stream_fact_insert_if_absent(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _streamed_star(spark, source_dir, True, root).fact_with_natural_keys()
 
 
-def stream_daily_plant_totals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _streamed_star(spark, source_dir, seeded=False).daily_totals()
+def stream_daily_plant_totals(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    return _streamed_star(spark, source_dir, False, root).daily_totals()

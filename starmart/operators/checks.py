@@ -55,14 +55,14 @@ def check_unique_keys(tables: Mapping[str, DataFrame], keys: Sequence[tuple[str,
 
 def check_foreign_keys(tables: Mapping[str, DataFrame], refs=S.FOREIGN_KEYS, fact: str = S.FACT_TABLE) -> DataFrame:
     """For every fact reference: fact rows whose value has no member in the dimension
-    (a null counts as missing)."""
+    (a null counts as missing). Rows are counted per value first, so a value that many rows share
+    is one row of the join."""
     frames = []
     for col, dim, dim_col in refs:
-        members = tables[dim].select(F.col(dim_col).alias(col)).distinct()
-        missing = tables[fact].select(col).join(members, col, "left_anti")
-        frames.append(
-            missing.agg(F.count(F.lit(1)).alias("missing_rows")).select(F.lit(col).alias("column_name"), "missing_rows")
-        )
+        members = tables[dim].select(F.col(dim_col).alias(col))
+        missing = tables[fact].groupBy(col).agg(F.count(F.lit(1)).alias("n")).join(members, col, "left_anti")
+        total = F.coalesce(F.sum("n"), F.lit(0)).alias("missing_rows")
+        frames.append(missing.agg(total).select(F.lit(col).alias("column_name"), "missing_rows"))
     return _union(frames)
 
 

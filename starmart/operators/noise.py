@@ -22,7 +22,7 @@ from starmart.functions.text import alternating_case, letter_title_case
 from starmart.operators.keys import assign_surrogate_keys
 
 SEED = 42
-# Default rates of the source system's dirt.
+# Default rates of each kind of dirt.
 BLANK_RATE = 0.0
 PADDING_RATE = 0.12
 CASE_RATE = 0.18
@@ -139,7 +139,7 @@ def inject_duplicates(df: DataFrame, p: float = DUPLICATE_RATE, seed: int = SEED
 
 
 def make_dirty(clean: DataFrame, region_variants: Mapping[str, Sequence[str]], seed: int = SEED) -> DataFrame:
-    """Typed clean batch rows -> raw all-text delivery lines with the source system's dirt.
+    """Typed clean batch rows -> raw all-text delivery lines with every kind of dirt.
 
     Numbers: outliers, then rounding to the delivered scale (half to even) and plain text.
     Text: region aliases, blanks (rate 0), padding, then case noise. Dates: yyyy-MM-dd, never

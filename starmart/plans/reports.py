@@ -130,11 +130,14 @@ def seasonal_resource_use(star: Star) -> DataFrame:
 
 
 def shift_line_reject_comparison(star: Star) -> DataFrame:
-    """Reject rates per plant member, shift and line (shift and line from the batch member)."""
-    fact = star.fact.select("batch_id", "plant_id", "units_produced", "units_rejected")
-    agg = fact.join(star.batch_dim.select("batch_id", "shift", "line_number"), "batch_id").groupBy(
+    """Reject rates per plant member, shift and line (shift and line from the batch member). The
+    fact is summed per plant and batch before it meets the batch dimension, so the placeholder
+    batch of blank numbers is one row per plant in that join."""
+    per_batch = star.fact.groupBy("plant_id", "batch_id").agg(*_sums())
+    totals = [F.sum(c).cast(T.LongType()).alias(c) for c in ("batches", "units_produced", "units_rejected")]
+    agg = per_batch.join(star.batch_dim.select("batch_id", "shift", "line_number"), "batch_id").groupBy(
         "plant_id", "shift", "line_number"
-    ).agg(*_sums())
+    ).agg(*totals)
     return agg.join(star.plants(), "plant_id").select(
         *PLANT_MEMBER, "shift", "line_number", "batches", "units_produced", "units_rejected",
         _ratio(F.col("units_rejected"), F.col("units_produced")).alias("reject_rate"),

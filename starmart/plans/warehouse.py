@@ -18,18 +18,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schemas as S
+from starmart.functions.parse import FALLBACK_DATE
 from starmart.operators import checks
 from starmart.operators.cleanse import clean_rows
 from starmart.operators.cleanse import KEY_DEFAULTS
 from starmart.operators.keys import assign_surrogate_keys, distinct_members, lookup_keys, max_id, pick_one_per_key
 from starmart.rules import AliasRules
 from starmart.sources.raw import land_raw, read_raw_csv
-from starmart.sources.storage import TableStore
+from starmart.sources.storage import TableStore, written_once
 
 # Batch numbers known to hold many rows: the placeholder shared by all blank numbers.
 HOT_BATCH_NUMBERS = (KEY_DEFAULTS["batch_number"],)
 NON_GRAIN = tuple(c for c in S.CLEAN_COLUMNS if c not in S.GRAIN)
 FACT_VALUES = ("shift", "line_number") + S.MEASURES
+FACT_LAYOUT = ("date_id", "plant_id", "product_id")
 
 
 def clean_batches(raw: DataFrame, rules: AliasRules) -> DataFrame:
@@ -92,7 +94,7 @@ def new_members(clean: DataFrame, existing: DataFrame | None, name: str) -> Data
     key, attrs, id_col = DIMENSION_SPECS[name]
     members = pick_one_per_key(clean, list(key), list(attrs))
     if existing is not None:
-        members = members.join(existing.select(*key).distinct(), list(key), "left_anti")
+        members = members.join(existing.select(*key), list(key), "left_anti")
     start = max_id(existing, id_col) + 1
     return assign_surrogate_keys(members, key, id_col, start).select(*columns)
 
@@ -129,23 +131,38 @@ class Dimensions:
     batch_dim: DataFrame
 
 
-def fact_rows(clean: DataFrame, dims: Dimensions, existing_fact: DataFrame | None = None) -> DataFrame:
+FALLBACK_DATE_ID = FALLBACK_DATE.year * 10000 + FALLBACK_DATE.month * 100 + FALLBACK_DATE.day
+
+
+def on_days_of(fact: DataFrame, clean: DataFrame) -> DataFrame:
+    """Fact rows of the span of days that ``clean`` covers, and of the fallback date of unreadable
+    dates. The bounds are plain comparisons, so a scan of a fact laid out by day skips other files."""
+    day = F.col("date_id")
+    dated = F.when(day != FALLBACK_DATE_ID, day)
+    first, last = clean.agg(F.min(dated), F.max(dated)).first()
+    span = F.lit(False) if first is None else day.between(first, last)
+    return fact.where((day == FALLBACK_DATE_ID) | span)
+
+
+def fact_rows(clean: DataFrame, dims: Dimensions, existing_fact: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Fact rows with natural keys beside the surrogate ids.
 
     One row per (batch_number, plant_name, city, country, sku_code, date_id); rows differing
     only in shift, line or measures collapse and the measures come from one of them. With
     ``existing_fact``, keys already present are skipped (insert-if-absent). When ``clean``
-    carries ``received_at``, the earliest-arriving row of a key wins."""
+    carries ``received_at``, the earliest-arriving row of a key wins. ``keep`` names further
+    columns of the picked rows to return."""
     values = (["received_at"] if "received_at" in clean.columns else []) + list(FACT_VALUES)
-    picked = pick_one_per_key(clean, list(S.FACT_NATURAL_KEY), values)
+    picked = written_once(pick_one_per_key(clean, list(S.FACT_NATURAL_KEY), values), "picked-rows")
     with_ids = picked.join(dims.product_dim.select("sku_code", "product_id"), "sku_code", "inner").join(
         dims.plant_dim.select(*S.PLANT_KEY, "plant_id"), list(S.PLANT_KEY), "inner"
     )
     with_ids = lookup_keys(with_ids, dims.batch_dim, ["batch_number"], "batch_id", hot=HOT_BATCH_NUMBERS)
-    columns = [*S.FACT_NATURAL_KEY, "batch_id", "plant_id", "product_id", *S.MEASURES]
+    columns = [*S.FACT_NATURAL_KEY, "batch_id", "plant_id", "product_id", *S.MEASURES, *keep]
     out = with_ids.select(*columns)
     if existing_fact is not None:
-        out = out.join(existing_fact.select(*S.FACT_ID_KEY), list(S.FACT_ID_KEY), "left_anti").select(*columns)
+        present = on_days_of(existing_fact, picked).select(*S.FACT_ID_KEY)
+        out = out.join(present, list(S.FACT_ID_KEY), "left_anti").select(*columns)
     return out
 
 
@@ -190,8 +207,8 @@ def load_delivery(store: TableStore, clean: DataFrame, fresh: bool = False, retu
     (read back from a staged copy) unless ``return_rows`` is false.
 
     Every step is insert-if-absent against what is stored, so rerunning the same delivery, or
-    resuming one that stopped half-way, adds nothing twice."""
-    spark = store.spark
+    resuming one that stopped half-way, adds nothing twice. New fact rows are laid out by day,
+    plant and product, so that later loads and reports of some days skip the other files."""
     for name in DIMENSION_TABLES:
         existing = None if fresh else store.read(name)
         new = new_members(clean, existing, name)
@@ -201,13 +218,9 @@ def load_delivery(store: TableStore, clean: DataFrame, fresh: bool = False, retu
             store.append(name, new)
     dims = read_dimensions(store)
     old_fact = None if fresh else store.read(S.FACT_TABLE)
-    inserted = fact_rows(clean, dims, old_fact)
-    if return_rows:
-        staged = store.path(f"_inserted_{S.FACT_TABLE}")
-        inserted.write.mode("overwrite").parquet(staged)
-        inserted = spark.read.parquet(staged)
-    mode = "overwrite" if fresh else "append"
-    store.write(S.FACT_TABLE, fact_table_columns(inserted), mode=mode)
+    inserted = written_once(fact_rows(clean, dims, old_fact), "inserted-facts")
+    by_day = fact_table_columns(inserted).repartitionByRange(*FACT_LAYOUT)
+    store.write(S.FACT_TABLE, by_day, sort_by=FACT_LAYOUT, mode="overwrite" if fresh else "append")
     return inserted if return_rows else None
 
 

@@ -40,6 +40,18 @@ def new_scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/starmart-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """Writes a result that several later steps read to the shared folder and reads it back."""
+    path = new_scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 class TableStore:
     """Parquet tables under one root folder, one sub-folder per table.
 

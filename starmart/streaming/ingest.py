@@ -27,7 +27,9 @@ from starmart import schemas as S
 from starmart.functions.parse import parse_iso_date
 from starmart.operators.cleanse import clean_rows
 from starmart.plans import warehouse as W
+from starmart.operators.keys import pick_one_per_key
 from starmart.rules import AliasRules
+from starmart.sources.storage import path_exists
 
 EPOCH = "epoch"
 SUM_TYPE = T.DecimalType(28, 6)
@@ -113,34 +115,54 @@ class StreamingStar:
 
     def read(self, name: str, before: int | None = None) -> DataFrame:
         schema = S.WAREHOUSE_SCHEMAS.get(name)
+        if name == S.FACT_TABLE:
+            return self.fact(before).select(*schema.fieldNames())
         return read_epochs(self.spark, self.path(name), schema, before)
 
     def dims(self, before: int | None = None) -> W.Dimensions:
         return W.Dimensions(*(self.read(n, before) for n in W.DIMENSION_TABLES))
 
     def seed(self, product_catalog: DataFrame | None = None, plant_registry: DataFrame | None = None) -> None:
-        """Epoch 0: existing product and plant members; other tables start empty."""
+        """Epoch 0: existing product and plant members; other tables start empty. A star that has
+        been seeded is left as it is, so that a stopped job can go on with it."""
         spark = self.spark
+        if path_exists(spark, f"{self.path(DAILY_TOTALS)}/{EPOCH}=0/_SUCCESS"):
+            return
         for name, schema in S.DIMENSION_SCHEMAS.items():
             _write_epoch(spark.createDataFrame([], schema), self.path(name), 0)
-        _write_epoch(spark.createDataFrame([], S.FACT_SCHEMA), self.path(S.FACT_TABLE), 0)
-        _write_epoch(spark.createDataFrame([], DAILY_TOTALS_SCHEMA), self.path(DAILY_TOTALS), 0)
+        _write_epoch(spark.createDataFrame([], CANDIDATE_SCHEMA), self.path(S.FACT_TABLE), 0)
         if product_catalog is not None:
             _write_epoch(product_catalog.select(*S.PRODUCT_DIM_SCHEMA.fieldNames()), self.path("product_dim"), 0)
         if plant_registry is not None:
             _write_epoch(plant_registry.select(*S.PLANT_DIM_SCHEMA.fieldNames()), self.path("plant_dim"), 0)
+        _write_epoch(spark.createDataFrame([], DAILY_TOTALS_SCHEMA), self.path(DAILY_TOTALS), 0)
+
+    def fact(self, before: int | None = None, days_of: DataFrame | None = None) -> DataFrame:
+        """One row per fact key with its arrival: the first in arrival order over all epochs (or those
+        before ``before``, on the days of ``days_of``)."""
+        rows = read_epochs(self.spark, self.path(S.FACT_TABLE), CANDIDATE_SCHEMA, before)
+        if days_of is not None:
+            rows = W.on_days_of(rows, days_of)
+        return pick_one_per_key(rows, S.FACT_ID_KEY, ARRIVAL_ORDER)
 
     def load_epoch(self, clean: DataFrame, epoch: int) -> None:
-        """Adds what ``clean`` brings that epochs before ``epoch`` lack: dimension members,
-        then fact keys (earliest arrival winning), then the daily totals of the new fact rows."""
+        """Adds what ``clean`` brings that epochs before ``epoch`` lack: dimension members, then fact
+        rows whose key is new or that arrived before the row held for it, then the change in the
+        daily totals."""
         for name in W.DIMENSION_TABLES:
             new = W.new_members(clean, self.read(name, before=epoch), name)
             _write_epoch(new, self.path(name), epoch)
         dims = self.dims()
-        inserted = W.fact_rows(clean, dims, self.read(S.FACT_TABLE, before=epoch))
-        _write_epoch(W.fact_table_columns(inserted), self.path(S.FACT_TABLE), epoch)
+        key, order = list(S.FACT_ID_KEY), F.struct(*ARRIVAL_ORDER)
+        held = self.fact(before=epoch, days_of=clean)
+        rows = W.fact_rows(clean, dims, keep=ARRIVAL_COLUMNS).select(*CANDIDATE_SCHEMA.fieldNames())
+        rows = rows.join(held.select(*key, order.alias("held")), key, "left").where(F.col("held").isNull() | (order < F.col("held")))
+        by_day = rows.select(*CANDIDATE_SCHEMA.fieldNames()).sortWithinPartitions(*W.FACT_LAYOUT)
+        _write_epoch(by_day, self.path(S.FACT_TABLE), epoch)
         added = self.spark.read.parquet(f"{self.path(S.FACT_TABLE)}/{EPOCH}={epoch}")
-        _write_epoch(daily_delta(added, dims), self.path(DAILY_TOTALS), epoch)
+        replaced = held.join(added.select(*key), key, "left_semi")
+        change = added.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+        _write_epoch(daily_delta(change, dims), self.path(DAILY_TOTALS), epoch)
 
     def fact_with_natural_keys(self) -> DataFrame:
         return W.fact_with_natural_keys(self.read(S.FACT_TABLE), self.dims())
@@ -156,6 +178,14 @@ class StreamingStar:
         )
 
 
+#: What decides between rows of one fact key: arrival first, then the remaining values.
+ARRIVAL_COLUMNS = ("received_at", "shift", "line_number")
+ARRIVAL_ORDER = ARRIVAL_COLUMNS + S.MEASURES
+CANDIDATE_SCHEMA = T.StructType(
+    list(S.FACT_SCHEMA.fields)
+    + [T.StructField("received_at", T.TimestampNTZType()), T.StructField("shift", T.StringType()), T.StructField("line_number", T.StringType())]
+)
+
 DAILY_TOTALS = "daily_plant_totals"
 DAILY_TOTALS_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType(), False) for c in S.PLANT_KEY]
@@ -170,12 +200,13 @@ DAILY_TOTALS_SCHEMA = T.StructType(
 
 
 def daily_delta(fact: DataFrame, dims: W.Dimensions) -> DataFrame:
-    """Per plant member and production day: the fact rows of one epoch summed."""
+    """Per plant member and production day: fact rows summed, where ``sign`` 1 adds and -1 takes away."""
+    sign = F.col("sign")
     per = fact.groupBy("plant_id", "date_id").agg(
-        F.count(F.lit(1)).cast(T.LongType()).alias("batches"),
-        F.sum("units_produced").cast(T.LongType()).alias("units_produced"),
-        F.sum("units_rejected").cast(T.LongType()).alias("units_rejected"),
-        F.sum("carbon_emissions_kg_co2e").cast(SUM_TYPE).alias("emissions"),
+        F.sum(sign).cast(T.LongType()).alias("batches"),
+        F.sum(sign * F.col("units_produced").cast(T.LongType())).alias("units_produced"),
+        F.sum(sign * F.col("units_rejected").cast(T.LongType())).alias("units_rejected"),
+        F.sum(sign * F.col("carbon_emissions_kg_co2e")).cast(SUM_TYPE).alias("emissions"),
     )
     return (
         per.join(dims.plant_dim.select("plant_id", *S.PLANT_KEY), "plant_id")
@@ -188,8 +219,7 @@ def fact_stream(
     stream: DataFrame, star: StreamingStar, rules: AliasRules, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Cleans arriving lines and loads them into ``star`` insert-if-absent, one epoch per
-    micro-batch. Within a micro-batch the earliest-arriving line of a fact key wins; across
-    micro-batches the first one to arrive does, as files are consumed in arrival order."""
+    micro-batch. The earliest-arriving line of a fact key wins, in whatever order files are read."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         rows = clean_rows(batch, rules, keep=("received_at",)).persist()

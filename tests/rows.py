@@ -5,6 +5,23 @@ from __future__ import annotations
 import datetime as dt
 
 from starmart import schemas as S
+from starmart.rules import AliasRules
+
+# Made-up alias rules: (column, kind, pattern, canonical, priority).
+RULES = AliasRules.from_rows(
+    [
+        ("plant_name", "contains", "nordhafen", "Plant Nordhafen", 1),
+        ("plant_name", "contains", "seeberg", "Plant Seeberg", 2),
+        ("country", "exact", "östmark", "Ostmark", 0),
+        ("country", "exact", "n.l.r", "Neuland", 0),
+        ("region", "exact", "southvale", "South Vale", 0),
+        ("region", "exact", "südtal", "South Vale", 0),
+        ("region", "exact", "mid-vale", "Midvale", 0),
+        ("region", "exact", "east", "East", 0),
+        ("continent", "contains", "north", "North Isles", 1),
+        ("continent", "contains", "europe", "Europe", 2),
+    ]
+)
 
 # A made-up delivery line; tests change single fields of it.
 BASE = {

@@ -8,11 +8,8 @@ from pyspark.sql import functions as F
 from starmart import schemas as S
 from starmart.operators import checks
 from starmart.plans import warehouse as W
-from starmart.rules import AliasRules, FOUR_SITE_RULES
 from starmart.sources.storage import TableStore
-from tests.rows import raw_df
-
-RULES = AliasRules.from_rows(FOUR_SITE_RULES)
+from tests.rows import RULES, raw_df
 
 
 @pytest.fixture()

@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from starmart.functions.parse import parse_decimal, parse_integer, parse_iso_date
 from starmart.functions.text import alternating_case, label_or_default, letter_title_case, title_case
 from starmart.operators.cleanse import clean_rows, repair_measures
-from starmart.rules import AliasRules, FOUR_SITE_RULES, canonicalize
+from starmart.rules import canonicalize
 from starmart import schemas as S
-from tests.rows import raw_df
-
-RULES = AliasRules.from_rows(FOUR_SITE_RULES)
+from tests.rows import RULES, raw_df
 
 
 def one_column(spark, values, expr):
@@ -62,12 +60,12 @@ def test_case_forms(spark):
     assert one_column(spark, ["abcde", "ÄbC"], alternating_case) == ["AbCdE", "ÄbC"]
 
 
-def test_four_site_rules(spark):
+def test_alias_rules(spark):
     cases = {
-        "plant_name": [("MUNICH site", "Plant Munich"), ("vienna-bolzano", "Plant Bolzano"), ("plant graz", "Plant Graz"), (None, "Unknown Plant")],
-        "country": [("ÖSTERREICH", "Austria"), ("u.s.a", "USA"), ("u.s.a.", "U.S.A."), ("france", "France")],
-        "region": [("SouthTyrol", "South Tyrol"), ("Südtirol", "South Tyrol"), ("mid-west", "Midwest"), ("MIDDLE EAST", "Middle East"), ("Bavaria ", "Bavaria")],
-        "continent": [("Northern Europe", "North America"), ("western europe", "Europe"), ("ASIA", "Asia"), ("", "Unknown Continent")],
+        "plant_name": [("SEEBERG site", "Plant Seeberg"), ("seeberg-nordhafen", "Plant Nordhafen"), ("plant graz", "Plant Graz"), (None, "Unknown Plant")],
+        "country": [("ÖSTMARK", "Ostmark"), ("n.l.r", "Neuland"), ("n.l.r.", "N.L.R."), ("france", "France")],
+        "region": [("SouthVale", "South Vale"), ("Südtal", "South Vale"), ("mid-vale", "Midvale"), ("MIDDLE EAST", "Middle East"), ("Bavaria ", "Bavaria")],
+        "continent": [("Northern Europe", "North Isles"), ("western europe", "Europe"), ("ASIA", "Asia"), ("", "Unknown Continent")],
     }
     for column, pairs in cases.items():
         got = one_column(spark, [p[0] for p in pairs], lambda c, column=column: canonicalize(c, column, RULES))

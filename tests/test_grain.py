@@ -6,11 +6,8 @@ from __future__ import annotations
 import pytest
 
 from starmart.plans import warehouse as W
-from starmart.rules import AliasRules, FOUR_SITE_RULES
 from starmart.sources.storage import TableStore
-from tests.rows import raw_df
-
-RULES = AliasRules.from_rows(FOUR_SITE_RULES)
+from tests.rows import RULES, raw_df
 
 CASES = [
     ("nothing", {}, {}, (1, 1, 1, 1, 1, 1)),

@@ -5,7 +5,11 @@ from __future__ import annotations
 
 import re
 
+from pyspark.sql import functions as F
+
 from starmart import jobs
+from starmart.plans.reports import Star, plant_quality_control_limits
+from starmart.plans.warehouse import on_days_of
 
 
 def plan_of(df) -> str:
@@ -40,3 +44,25 @@ def test_no_unpartitioned_window_on_fact(spark, small_dir):
     for job in (jobs.energy_per_unit_percent_rank, jobs.top_batches_emissions_per_unit, jobs.cumulative_yearly_emissions):
         plan = plan_of(job(spark, small_dir))
         assert "SinglePartition" not in plan
+
+
+def test_present_facts_are_read_for_the_delivered_days_only(spark, scratch):
+    fact = spark.range(20240101, 20240131).select(F.col("id").cast("int").alias("date_id"))
+    fact.write.parquet(f"{scratch}/fact")
+    clean = spark.createDataFrame([(20240105,), (20240107,), (20000101,)], "date_id int")
+    near = on_days_of(spark.read.parquet(f"{scratch}/fact"), clean)
+    assert sorted(r.date_id for r in near.collect()) == [20240105, 20240106, 20240107]
+    assert "GreaterThanOrEqual(date_id,20240105)" in near._jdf.queryExecution().toString()
+
+
+def test_control_limits_flag_a_shifted_month(spark):
+    """Hand-computed: scores 90 and 94 in turn have mean 92 and deviation 2, so the mean of four
+    batches may be 3 * 2 / sqrt(4) = 3 away from 92. Made-up batches of one plant."""
+    scores = {1: [90, 94] * 10, 2: [94, 94, 94, 94], 3: [96, 96, 96, 96]}
+    rows = [(1, m, float(q)) for m, qs in scores.items() for q in qs]
+    fact = spark.createDataFrame(rows, "plant_id long, date_id int, q double").withColumn("quality_test_score", F.col("q").cast("decimal(10,4)"))
+    dates = spark.createDataFrame([(m, 2024, m) for m in scores], "date_id int, year int, month int")
+    plants = spark.createDataFrame([(1, "P", "C", "L")], "plant_id long, plant_name string, city string, country string")
+    got = {r.month: r for r in plant_quality_control_limits(Star(fact, dates, None, plants, None)).collect()}
+    assert got[1].out_of_control is None and got[2].out_of_control is False and got[3].out_of_control is True
+    assert abs(got[2].lower_limit - 89) < 1e-9 and abs(got[2].upper_limit - 95) < 1e-9

@@ -7,8 +7,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from starmart import jobs
 from starmart import schemas as S
-from starmart.rules import AliasRules, FOUR_SITE_RULES
 from starmart.streaming.ingest import (
     QUARANTINE_SCHEMA,
     StreamingStar,
@@ -19,9 +19,7 @@ from starmart.streaming.ingest import (
     read_epochs,
     run,
 )
-from tests.rows import raw_df
-
-RULES = AliasRules.from_rows(FOUR_SITE_RULES)
+from tests.rows import RULES, raw_df
 
 
 def deliveries(spark):
@@ -107,3 +105,29 @@ def test_quarantine_diverts_late_lines(spark, scratch):
     ok = read_epochs(spark, f"{scratch}/ok", S.RAW_SCHEMA).count()
     assert [r.batch_number for r in late] == ["B-4"] and late[0].parsed_date == dt.date(2024, 1, 1)
     assert ok == 5
+
+
+def test_earlier_arrival_in_a_later_file_wins(spark, scratch):
+    """Made-up lines of one batch: the file read last holds the line that arrived first."""
+    day = dt.datetime(2024, 3, 6, 8, 0)
+    files = [raw_df(spark, [{"units_produced": str(n), "received_at": day - dt.timedelta(hours=n)}]) for n in (10, 5, 20)]
+    star = StreamingStar(spark, f"{scratch}/star")
+    star.seed()
+    for i, f in enumerate(files):
+        write_file(f, f"{scratch}/in", i)
+        run(fact_stream(_incoming(spark, scratch), star, RULES, f"{scratch}/cp"))
+    assert [r.units_produced for r in star.fact_with_natural_keys().collect()] == [20]
+    assert [(r.batches, r.units_produced) for r in star.daily_totals().collect()] == [(1, 20)]
+
+
+def test_a_job_called_again_with_its_root_takes_new_files_only(spark, small_dir, scratch):
+    folder, root = f"{scratch}/delivery", f"{scratch}/root"
+    lines = spark.read.parquet(f"{small_dir}/batch_records.parquet").limit(30).coalesce(1)
+    lines.write.parquet(f"{folder}/batch_records.parquet")
+    for table in ("alias_rules", "plant_registry", "product_catalog"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").write.parquet(f"{folder}/{table}.parquet")
+    first = jobs.stream_fact_insert_if_absent(spark, folder, root=root).count()
+    landed = [jobs.stream_raw_landing(spark, folder, root=f"{root}/landing").count() for _ in range(2)]
+    raw_df(spark, [{}]).coalesce(1).write.mode("append").parquet(f"{folder}/batch_records.parquet")
+    assert landed == [30, 30] and jobs.stream_raw_landing(spark, folder, root=f"{root}/landing").count() == 31
+    assert jobs.stream_fact_insert_if_absent(spark, folder, root=root).count() == first + 1
