@@ -26,12 +26,14 @@ from starmart.operators.cleanse import CODE_DEFAULTS, KEY_DEFAULTS, LABEL_DEFAUL
 from starmart.operators import noise as N
 from starmart.operators.components import connected_components
 from starmart.operators.keys import assign_surrogate_keys
+from starmart.plans import corrections as K
 from starmart.plans import profiling as P
 from starmart.plans import reports as R
 from starmart.plans import warehouse as W
+from starmart.plans.history import product_history
 from starmart.rules import AliasRules, canonicalize
 from starmart.sources.raw import land_raw, read_batch_records, read_raw_csv, write_raw_csv
-from starmart.sources.storage import TableStore, new_scratch_path, shared_dir
+from starmart.sources.storage import TableStore, new_scratch_path, path_exists, shared_dir
 from starmart.streaming.ingest import (
     QUARANTINE_SCHEMA,
     StreamingStar,
@@ -98,6 +100,14 @@ def clean_staging(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.clean_batches(batch_records(spark, source_dir), alias_rules(spark, source_dir))
 
 
+def stored_staging(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean staging as written earlier in this application for the same files, written now if it was not."""
+    store = TableStore(spark, warehouse_root(spark, source_dir))
+    if not path_exists(spark, store.path("clean_staging")):
+        return clean_batch_records(spark, source_dir)
+    return store.read("clean_staging")
+
+
 # ---------------------------------------------------------------------------------------------
 # Column cleansing, one row per raw row
 
@@ -184,9 +194,13 @@ def land_raw_batch_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return land_raw(batch_records(spark, source_dir), store)
 
 
+#: Jobs that show how a warehouse takes a second delivery split the lines at this time of arrival.
+SECOND_DELIVERY = "2024-07-01 00:00:00"
+
+
 def _dimension_job(spark: SparkSession, source_dir: str, name: str, builder, existing: DataFrame | None) -> DataFrame:
     store = TableStore(spark, new_scratch_path(spark, name))
-    store.write(name, builder(clean_staging(spark, source_dir), existing))
+    store.write(name, builder(stored_staging(spark, source_dir), existing))
     return store.read(name)
 
 
@@ -227,21 +241,61 @@ def rebuild_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     _BUILT.discard(root)
     counts = W.rebuild_warehouse(spark, batch_records(spark, source_dir), alias_rules(spark, source_dir), root)
     _BUILT.add(root)
+    W.publish(TableStore(spark, root), spark.catalog.currentDatabase())
     return counts
 
 
+def warehouse_flat_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact row with the attributes of its date, product, plant and batch, read by name. The view
+    ``batch_quality_flat`` and the warehouse tables are in the session's current database."""
+    database = spark.catalog.currentDatabase()
+    W.publish(warehouse(spark, source_dir), database)
+    return spark.table(f"{database}.{W.FLAT_VIEW}")
+
+
 def incremental_delivery_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return W.incremental_load(
         spark,
         batch_records(spark, source_dir),
         alias_rules(spark, source_dir),
         new_scratch_path(spark, "incremental"),
-        cutoff="2024-07-01 00:00:00",
+        cutoff=SECOND_DELIVERY,
         product_catalog=product_catalog(spark, source_dir),
         plant_registry=plant_registry(spark, source_dir),
     )
 
 
+_CORRECTED: dict[str, str] = {}
+
+
+def apply_batch_corrections(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """The fact with the measures of each batch's latest report. Lines that arrived before July 2024 are
+    taken over first; later ones correct them. With a ``root`` from an earlier call the tables
+    there are brought up to date instead of new ones."""
+    store = TableStore(spark, root or new_scratch_path(spark, "corrections"))
+    lines = clean(spark, source_dir, keep=("received_at",))
+    later = F.coalesce(F.col("received_at") >= F.lit(SECOND_DELIVERY).cast("timestamp_ntz"), F.lit(False))
+    for delivery in (lines.where(~later), lines.where(later)):
+        K.apply_corrections(store, delivery)
+    _CORRECTED[warehouse_root(spark, source_dir)] = store.root
+    return K.current_fact(store)
+
+
+def _on_corrected_fact(analysis):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        root = _CORRECTED.get(warehouse_root(spark, source_dir))
+        return analysis(K.current_fact(TableStore(spark, root)) if root else apply_batch_corrections(spark, source_dir))
+
+    job.__name__ = analysis.__name__
+    job.__doc__ = analysis.__doc__
+    return job
+
+
+emissions_change_drivers = _on_corrected_fact(K.emissions_change_drivers)
+emissions_gap_estimate = _on_corrected_fact(K.emissions_gap_estimate)
+energy_baseline_savings = _on_corrected_fact(K.energy_baseline_savings)
+
+
 def assign_batch_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     numbers = trim_batch_numbers(spark, source_dir).select("batch_number").distinct()
     return assign_surrogate_keys(numbers, ("batch_number",), "batch_id", 1).select("batch_number", "batch_id")
@@ -330,11 +384,15 @@ def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_attribute_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.product_attribute_drift(clean_staging(spark, source_dir), product_catalog(spark, source_dir))
+    return P.product_attribute_drift(stored_staging(spark, source_dir), product_catalog(spark, source_dir))
+
+
+def product_dimension_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return product_history(batch_records(spark, source_dir), product_catalog(spark, source_dir))
 
 
 def plant_registry_drift(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.plant_registry_drift(clean_staging(spark, source_dir), plant_registry(spark, source_dir))
+    return P.plant_registry_drift(stored_staging(spark, source_dir), plant_registry(spark, source_dir))
 
 
 def delivery_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,7 +400,7 @@ def delivery_file_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def resent_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.resent_line_report(batch_records(spark, source_dir))
+    return P.resent_line_report(clean(spark, source_dir, keep=("source_file", "received_at")))
 
 
 def conflicting_batch_reports(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -350,7 +408,7 @@ def conflicting_batch_reports(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def grain_collapse_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    return P.grain_collapse_report(clean_staging(spark, source_dir))
+    return P.grain_collapse_report(stored_staging(spark, source_dir))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -405,7 +463,7 @@ def plant_member_components(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _noise_input(spark: SparkSession, source_dir: str) -> DataFrame:
-    return N.add_row_key(clean_staging(spark, source_dir))
+    return N.add_row_key(stored_staging(spark, source_dir))
 
 
 def _long_effect(base: DataFrame, cols: tuple[str, ...], inject, as_type=None) -> DataFrame:
@@ -451,7 +509,7 @@ def inject_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def make_dirty_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     variants = alias_rules(spark, source_dir).variants("region")
-    return N.make_dirty(clean_staging(spark, source_dir), variants)
+    return N.make_dirty(stored_staging(spark, source_dir), variants)
 
 
 GRID_START = _dt.date(2024, 1, 1)

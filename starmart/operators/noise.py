@@ -61,6 +61,8 @@ def add_row_key(df: DataFrame, cols: Sequence[str] = S.GRAIN, out: str = "row_ke
 
 def inject_blanks(df: DataFrame, cols: Iterable[str], p: float = BLANK_RATE, seed: int = SEED, row_key: str = "row_key") -> DataFrame:
     """Replaces values (text columns) with '' at rate ``p``. The default rate changes nothing."""
+    if p <= 0:
+        return df
     return df.withColumns(
         {c: F.when(lane(_digest(df, seed, c, row_key), 0) < p, F.lit("")).otherwise(F.col(c)) for c in cols}
     )

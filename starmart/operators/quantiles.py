@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.keys import assign_surrogate_keys
+from starmart.operators.keys import assign_surrogate_keys, spread_join
 
 
 def exact_group_median(
@@ -43,12 +43,15 @@ def exact_percent_rank(
 
     Rows get global positions in (group, value) order as in ``exact_group_median``; r - 1 is the
     first position of the row's value minus the first position of its group. Those two minima
-    are aggregates (partial before the shuffle), so no group or tie is sorted in one task."""
+    are aggregates (partial before the shuffle), so no group or tie is sorted in one task. Only values
+    that occur several times need the second one, and hot groups are spread when joined."""
     groups = list(group_cols)
     keyed = df.withColumn("_t", F.xxhash64(*df.columns))
     ranked = assign_surrogate_keys(keyed, (*groups, value_col, "_t"), "_pos", start=0)
     per_group = ranked.groupBy(*groups).agg(F.min("_pos").alias("_gfirst"), F.count(F.lit(1)).alias("_n"))
-    per_value = ranked.groupBy(*groups, value_col).agg(F.min("_pos").alias("_vfirst"))
-    out = ranked.join(per_group, groups).join(per_value, [*groups, value_col])
-    pct = F.when(F.col("_n") > 1, (F.col("_vfirst") - F.col("_gfirst")).cast(T.DoubleType()) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
+    per_value = ranked.groupBy(*groups, value_col).agg(F.min("_pos").alias("_vfirst"), F.count(F.lit(1)).alias("_ties"))
+    ties = per_value.where(F.col("_ties") > 1).drop("_ties")
+    out = spread_join(ranked, per_group, groups, by=F.col("_pos")).join(ties, [*groups, value_col], "left")
+    first = F.coalesce("_vfirst", "_pos")
+    pct = F.when(F.col("_n") > 1, (first - F.col("_gfirst")).cast(T.DoubleType()) / (F.col("_n") - 1)).otherwise(F.lit(0.0))
     return out.withColumn(out_col, pct).drop("_t", "_pos", "_gfirst", "_n", "_vfirst")

@@ -190,22 +190,20 @@ def delivery_file_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def resent_line_report(raw: DataFrame) -> DataFrame:
-    """Raw lines (all business columns equal as text, null equal to null) delivered in more
-    than one export file, with the file where each first arrived."""
-    per_file = raw.groupBy(*S.RAW_COLUMNS, "source_file").agg(
-        F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first_at")
-    )
-    first = F.min(F.struct(F.col("first_at"), F.col("source_file")))
+def resent_line_report(clean_rows: DataFrame) -> DataFrame:
+    """Lines delivered in more than one export file, with the file where each first arrived.
+
+    A line that is sent again comes with fresh padding, case and spellings, so ``clean_rows`` (with
+    ``source_file`` and ``received_at``) are compared, by production grain and repaired measures.
+    Files are counted after one aggregation per line and file."""
+    line = [*S.GRAIN, *S.MEASURES]
+    per_file = clean_rows.groupBy(*line, "source_file").agg(F.count(F.lit(1)).alias("n"), F.min("received_at").alias("first_at"))
+    first = F.min(F.struct("first_at", "source_file"))
     return (
-        per_file.groupBy(*S.RAW_COLUMNS)
-        .agg(
-            F.count(F.lit(1)).cast(T.LongType()).alias("files"),
-            F.sum("n").cast(T.LongType()).alias("rows"),
-            first.alias("_first"),
-        )
+        per_file.groupBy(*line)
+        .agg(F.count("source_file").alias("files"), F.sum("n").alias("rows"), first.alias("_first"))
         .where(F.col("files") > 1)
-        .select(*S.RAW_COLUMNS, "files", "rows", F.col("_first.source_file").alias("first_file"))
+        .select(*line, "files", "rows", F.col("_first.source_file").alias("first_file"))
     )
 
 

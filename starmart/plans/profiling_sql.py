@@ -8,6 +8,7 @@ from starmart.operators.cleanse_sql import (
     MEASURES,
     clean_rows_sql,
     clean_staging_sql,
+    code_sql,
     date_sql,
     dec_sql,
     int_sql,
@@ -110,9 +111,23 @@ FROM (SELECT source_file, received_at, {key_sql('batch_number')} AS b, {date_sql
 GROUP BY source_file"""
 
 _RAW = ", ".join(RAW_COLUMNS)
-RESENT_LINE_REPORT_SQL = f"""SELECT {_RAW}, CAST(count(DISTINCT source_file) AS BIGINT) AS files, CAST(count(*) AS BIGINT) AS rows,
+_LINE = ", ".join((*GRAIN, *MEASURES))
+RESENT_LINE_REPORT_SQL = f"""SELECT {_LINE}, CAST(count(DISTINCT source_file) AS BIGINT) AS files, CAST(count(*) AS BIGINT) AS rows,
   arg_min(source_file, (received_at, source_file)) AS first_file
-FROM batch_records GROUP BY ALL HAVING count(DISTINCT source_file) > 1"""
+FROM ({clean_rows_sql(keep=('source_file', 'received_at'))}) c GROUP BY {_LINE} HAVING count(DISTINCT source_file) > 1"""
+
+PRODUCT_DIMENSION_HISTORY_SQL = f"""WITH counted AS (
+  SELECT {code_sql('sku_code')} AS sku_code, CAST(date_trunc('month', received_at) AS DATE) AS month, {label_sql('product_name')} AS a,
+    {label_sql('product_line')} AS b, {label_sql('category')} AS c, {label_sql('packaging_type')} AS d, count(*) AS n
+  FROM batch_records WHERE NOT ({' OR '.join(_blank(c) for c in ('sku_code', 'product_name', 'product_line', 'category', 'packaging_type'))}) GROUP BY ALL),
+known AS (
+  SELECT sku_code, month, a, b, c, d FROM counted QUALIFY row_number() OVER (PARTITION BY sku_code, month ORDER BY n DESC, a, b, c, d) = 1
+  UNION ALL SELECT sku_code, NULL, product_name, product_line, category, packaging_type FROM product_catalog),
+changes AS (
+  SELECT * FROM known QUALIFY (a, b, c, d) IS DISTINCT FROM lag((a, b, c, d)) OVER (PARTITION BY sku_code ORDER BY month NULLS FIRST))
+SELECT sku_code, CAST(row_number() OVER w AS INTEGER) AS version, a AS product_name, b AS product_line, c AS category, d AS packaging_type,
+  month AS valid_from, lead(month) OVER w - 1 AS valid_to
+FROM changes WINDOW w AS (PARTITION BY sku_code ORDER BY month NULLS FIRST)"""
 
 CONFLICTING_BATCH_REPORTS_SQL = f"""SELECT batch_number, CAST(count(DISTINCT ({', '.join(MEASURES)})) AS BIGINT) AS versions,
   CAST(count(*) AS BIGINT) AS raw_rows, min(received_at) AS first_received, max(received_at) AS last_received
@@ -165,6 +180,7 @@ EXPECTED_SQL = {
     "plant_registry_drift": PLANT_REGISTRY_DRIFT_SQL,
     "delivery_file_summary": DELIVERY_FILE_SUMMARY_SQL,
     "resent_line_report": RESENT_LINE_REPORT_SQL,
+    "product_dimension_history": PRODUCT_DIMENSION_HISTORY_SQL,
     "conflicting_batch_reports": CONFLICTING_BATCH_REPORTS_SQL,
     "grain_collapse_report": GRAIN_COLLAPSE_REPORT_SQL,
     "row_counts_report": ROW_COUNTS_REPORT_SQL,

@@ -154,6 +154,11 @@ def fact_rows(clean: DataFrame, dims: Dimensions, existing_fact: DataFrame | Non
     columns of the picked rows to return."""
     values = (["received_at"] if "received_at" in clean.columns else []) + list(FACT_VALUES)
     picked = written_once(pick_one_per_key(clean, list(S.FACT_NATURAL_KEY), values), "picked-rows")
+    return with_surrogate_ids(picked, dims, existing_fact, keep)
+
+
+def with_surrogate_ids(picked: DataFrame, dims: Dimensions, existing_fact: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``fact_rows`` for rows that are already one per fact key."""
     with_ids = picked.join(dims.product_dim.select("sku_code", "product_id"), "sku_code", "inner").join(
         dims.plant_dim.select(*S.PLANT_KEY, "plant_id"), list(S.PLANT_KEY), "inner"
     )
@@ -200,6 +205,17 @@ def read_dimensions(store: TableStore) -> Dimensions:
     return Dimensions(*(store.read(t) for t in DIMENSION_TABLES))
 
 
+def one_row_per_fact_key(clean: DataFrame) -> DataFrame:
+    """All that a load needs from clean staging, gathered in one pass: per fact key the row whose values
+    the fact takes, and the smallest attribute tuples of its product and plant. The smallest tuple
+    over these rows is the smallest over all clean rows, so dimensions can be built from them."""
+    product, plant = DIMENSION_SPECS["product_dim"][1], DIMENSION_SPECS["plant_dim"][1]
+    grouped = clean.groupBy(*S.FACT_NATURAL_KEY).agg(
+        F.min("production_date").alias("production_date"), *[F.min(F.struct(*c)).alias(n) for n, c in (("v", FACT_VALUES), ("p", product), ("l", plant))]
+    )
+    return grouped.select(*S.FACT_NATURAL_KEY, "production_date", "v.*", "p.*", "l.*")
+
+
 def load_delivery(store: TableStore, clean: DataFrame, fresh: bool = False, return_rows: bool = True) -> DataFrame | None:
     """Loads clean staging rows into the star held by ``store``: new dimension members first
     (appended with fresh ids), then new fact keys; nothing already present is updated. With
@@ -209,16 +225,17 @@ def load_delivery(store: TableStore, clean: DataFrame, fresh: bool = False, retu
     Every step is insert-if-absent against what is stored, so rerunning the same delivery, or
     resuming one that stopped half-way, adds nothing twice. New fact rows are laid out by day,
     plant and product, so that later loads and reports of some days skip the other files."""
+    lines = written_once(one_row_per_fact_key(clean), "delivered-facts")
     for name in DIMENSION_TABLES:
         existing = None if fresh else store.read(name)
-        new = new_members(clean, existing, name)
+        new = new_members(lines, existing, name)
         if fresh:
             store.write(name, new)
         else:
             store.append(name, new)
     dims = read_dimensions(store)
     old_fact = None if fresh else store.read(S.FACT_TABLE)
-    inserted = written_once(fact_rows(clean, dims, old_fact), "inserted-facts")
+    inserted = written_once(with_surrogate_ids(lines, dims, old_fact), "inserted-facts")
     by_day = fact_table_columns(inserted).repartitionByRange(*FACT_LAYOUT)
     store.write(S.FACT_TABLE, by_day, sort_by=FACT_LAYOUT, mode="overwrite" if fresh else "append")
     return inserted if return_rows else None
@@ -288,6 +305,20 @@ def rebuild_warehouse(spark: SparkSession, batch_records: DataFrame, rules: Alia
     return table_counts(store, names)
 
 
+FLAT_VIEW = "batch_quality_flat"
+
+
+def publish(store: TableStore, database: str) -> None:
+    """Makes the warehouse tables readable by their names in ``database``, and with them the view
+    ``batch_quality_flat``: every fact row with the attributes of its date, batch, plant and product.
+    The view joins when it is read, so it always shows the present tables."""
+    store.register(database, STAR_TABLES)
+    columns = [f"{t}.{c}" for t in ("date_dim", "batch_dim", "plant_dim", "product_dim") for c in S.DIMENSION_SCHEMAS[t].fieldNames() if not c.endswith("_id")]
+    columns += [f"fact.{m}" for m in S.MEASURES]
+    joins = " ".join(f"JOIN `{database}`.{dim} ON {dim}.{key} = fact.{fk}" for fk, dim, key in S.FOREIGN_KEYS)
+    store.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{FLAT_VIEW} AS SELECT {', '.join(columns)} FROM `{database}`.{S.FACT_TABLE} fact {joins}")
+
+
 def load_csv_delivery(spark: SparkSession, path: str, rules: AliasRules, root: str) -> DataFrame:
     """Rebuilds the warehouse under ``root`` from headed CSV files and returns its fact with natural
     keys. File names and times stand for the source file and the arrival time. A line with a

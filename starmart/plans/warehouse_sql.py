@@ -105,6 +105,13 @@ REBUILD_WAREHOUSE_SQL = with_ctes(
 ASSIGN_BATCH_IDS_SQL = f"""SELECT batch_number, CAST(row_number() OVER (ORDER BY batch_number) AS BIGINT) AS batch_id
 FROM (SELECT DISTINCT {key_sql('batch_number')} AS batch_number FROM batch_records)"""
 
+WAREHOUSE_FLAT_TABLE_SQL = with_ctes(
+    REBUILT_STAR,
+    f"""SELECT d.* EXCLUDE (date_id), b.batch_number, b.shift, b.line_number, l.plant_name, l.city, l.country, l.region, l.continent,
+  p.sku_code, p.product_name, p.product_line, p.category, p.packaging_type, {', '.join('f.' + m for m in MEASURES)}
+FROM fact f JOIN date_dim d USING (date_id) JOIN batch_dim b USING (batch_id) JOIN plant_dim l USING (plant_id) JOIN product_dim p USING (product_id)""",
+)
+
 _CUTOFF = "TIMESTAMP '2024-07-01 00:00:00'"
 _INCREMENTAL = (
     [
@@ -189,6 +196,7 @@ EXPECTED_SQL = {
     "load_quality_fact": LOAD_QUALITY_FACT_SQL,
     "load_star_from_clean_staging": LOAD_STAR_FROM_CLEAN_STAGING_SQL,
     "rebuild_warehouse": REBUILD_WAREHOUSE_SQL,
+    "warehouse_flat_table": WAREHOUSE_FLAT_TABLE_SQL,
     "assign_batch_ids": ASSIGN_BATCH_IDS_SQL,
     "incremental_delivery_load": INCREMENTAL_DELIVERY_LOAD_SQL,
     "check_not_null": CHECK_NOT_NULL_SQL,

@@ -52,6 +52,10 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+#: Property of the named tables that stand for a store's tables.
+REGISTERED = "starmart.registered"
+
+
 class TableStore:
     """Parquet tables under one root folder, one sub-folder per table.
 
@@ -100,10 +104,18 @@ class TableStore:
         self.spark.catalog.refreshByPath(self.path(name))
 
     def register(self, database: str, names: tuple[str, ...]) -> None:
-        """Makes tables readable by name, as ``database.name``; names that exist are left as they are."""
+        """Makes tables readable by name, as ``database.name``. A name that another store registered now
+        means this store's table; one that was created otherwise is left alone and raises an error."""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
         for name in names:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION '{self.path(name)}'")
+            table, path = f"`{database}`.`{name}`", self.path(name).replace("'", "\\'")
+            if not self.spark.catalog.tableExists(f"{database}.{name}"):
+                self.spark.sql(f"CREATE TABLE {table} USING parquet TBLPROPERTIES ('{REGISTERED}' = 'true') LOCATION '{path}'")
+            elif REGISTERED not in {r[0] for r in self.spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}:
+                raise ValueError(f"{table} exists and was not registered by a warehouse")
+            else:
+                self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(f"{database}.{name}")
 
     def append(self, name: str, df: DataFrame) -> None:
         self.write(name, df, mode="append")
