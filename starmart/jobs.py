@@ -54,7 +54,7 @@ def table_path(source_dir: str, name: str) -> str:
 
 
 def batch_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    return read_batch_records(spark, table_path(source_dir, "batch_records"))
+    return read_batch_records(spark, table_path(source_dir, "batch_records"), min_partitions=spark.sparkContext.defaultParallelism)
 
 
 def alias_rules(spark: SparkSession, source_dir: str) -> AliasRules:
@@ -145,7 +145,7 @@ def _canonicalize_job(column: str):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
         raw = batch_records(spark, source_dir)
         rules = alias_rules(spark, source_dir)
-        return raw.select(F.col(column).alias("raw"), canonicalize(column, column, rules).alias(column))
+        return canonicalize(raw.select(F.col(column).alias("raw"), column), (column,), rules)
 
     job.__name__ = f"canonicalize_{column}"
     job.__doc__ = f"Raw {column} beside its canonical value (alias rules, else title case)."
@@ -495,7 +495,7 @@ def inject_blanks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def inject_region_aliases(spark: SparkSession, source_dir: str) -> DataFrame:
-    variants = alias_rules(spark, source_dir).variants("region")
+    variants = alias_rules(spark, source_dir).variants(spark, "region")
     return _long_effect(_noise_input(spark, source_dir), ("region",), lambda d: N.inject_aliases(d, "region", variants))
 
 
@@ -508,7 +508,7 @@ def inject_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def make_dirty_batches(spark: SparkSession, source_dir: str) -> DataFrame:
-    variants = alias_rules(spark, source_dir).variants("region")
+    variants = alias_rules(spark, source_dir).variants(spark, "region")
     return N.make_dirty(stored_staging(spark, source_dir), variants)
 
 

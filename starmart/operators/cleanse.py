@@ -1,4 +1,5 @@
-"""Cleansing operators: one projection each, repairing values instead of rejecting rows.
+"""Cleansing operators: one projection each, repairing values instead of rejecting rows. Exact alias
+rules add a join with their (usually broadcast) table.
 
 Every operator keeps all input columns and replaces (or adds) the columns it cleans, so they
 compose into one narrow stage that whole-stage codegen and Catalyst's projection collapsing
@@ -62,7 +63,7 @@ def normalize_labels(df: DataFrame, defaults: Mapping[str, str] = LABEL_DEFAULTS
 
 def canonicalize_columns(df: DataFrame, rules: AliasRules, cols: Iterable[str] = RULE_COLUMNS) -> DataFrame:
     """Maps each column through its alias rules, falling back to title case and defaults."""
-    return _replace(df, {c: canonicalize(c, c, rules) for c in cols})
+    return canonicalize(df, cols, rules)
 
 
 def parse_integers(df: DataFrame, cols: Iterable[str] = S.COUNT_COLUMNS, default: int = 0) -> DataFrame:

@@ -98,18 +98,17 @@ def inject_case_noise(df: DataFrame, cols: Iterable[str], p: float = CASE_RATE,
 
 
 def inject_aliases(
-    df: DataFrame, col: str, variants: Mapping[str, Sequence[str]], p: float = ALIAS_RATE, seed: int = SEED, row_key: str = "row_key"
+    df: DataFrame, col: str, variants: DataFrame, p: float = ALIAS_RATE, seed: int = SEED, row_key: str = "row_key"
 ) -> DataFrame:
     """Swaps a value that has known variants for one of them (chosen evenly) at rate ``p``.
-    ``variants`` maps a canonical value to its alternative spellings (a bounded rule list)."""
-    if not variants:
-        return df
-    mapping = F.create_map(*[x for k, vs in sorted(variants.items()) for x in (F.lit(k), F.array(*[F.lit(v) for v in sorted(vs)]))])
-    options = F.try_element_at(mapping, F.col(col))
+    ``variants`` holds ``canonical`` values and the array of their alternative spellings, ``variants``."""
+    columns = df.columns
+    df = df.join(variants.select(F.col("canonical").alias(col), F.col("variants").alias("_variants")), col, "left")
+    options = F.col("_variants")
     digest = _digest(df, seed, "alias", row_key)
     idx = (F.floor(lane(digest, 1) * F.size(options)) + 1).cast(T.IntegerType())
     hit = options.isNotNull() & (F.size(options) > 0) & (lane(digest, 0) < p)
-    return df.withColumn(col, F.when(hit, F.element_at(options, idx)).otherwise(F.col(col)))
+    return df.withColumn(col, F.when(hit, F.element_at(options, idx)).otherwise(F.col(col))).select(*columns)
 
 
 def inject_outliers(
@@ -140,7 +139,7 @@ def inject_duplicates(df: DataFrame, p: float = DUPLICATE_RATE, seed: int = SEED
     return out.withColumnRenamed("_copies", copies_col) if copies_col else out.drop("_copies")
 
 
-def make_dirty(clean: DataFrame, region_variants: Mapping[str, Sequence[str]], seed: int = SEED) -> DataFrame:
+def make_dirty(clean: DataFrame, region_variants: DataFrame, seed: int = SEED) -> DataFrame:
     """Typed clean batch rows -> raw all-text delivery lines with every kind of dirt.
 
     Numbers: outliers, then rounding to the delivered scale (half to even) and plain text.

@@ -26,8 +26,12 @@ MEMBER = list(S.PLANT_KEY)
 REPORTS, REPLACED = "batch_reports", "replaced_measures"
 REPORT = ["month", *KEY, "received_at", *S.MEASURES]
 SUM_TYPE = T.DecimalType(28, 6)
-#: Rows with the placeholder number are different batches and do not correct each other.
-NUMBERED = F.col("batch_number") != KEY_DEFAULTS["batch_number"]
+
+
+def numbered() -> Column:
+    """Whether a batch has a number. Rows with the placeholder are different batches and do not correct
+    each other."""
+    return F.col("batch_number") != KEY_DEFAULTS["batch_number"]
 
 
 def apply_corrections(store: TableStore, rows: DataFrame) -> None:
@@ -54,8 +58,8 @@ def apply_corrections(store: TableStore, rows: DataFrame) -> None:
     )
     merged = written_once(merged, "merged-reports")
 
-    last = lambda df: df.where(NUMBERED).select("month", *KEY, "last.*").select(*REPORT)
-    replaced = delivered.where(NUMBERED).select(*REPORT).union(last(held)).subtract(last(merged))
+    last = lambda df: df.where(numbered()).select("month", *KEY, "last.*").select(*REPORT)
+    replaced = delivered.where(numbered()).select(*REPORT).union(last(held)).subtract(last(merged))
     new = replaced.subtract(_months_of(store, REPLACED, replaced, months))
     _by_month(new).mode("append").parquet(store.path(REPLACED))
     _by_month(merged).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(store.path(REPORTS))
@@ -78,11 +82,11 @@ def current_fact(store: TableStore) -> DataFrame:
     when that arrived, how many ``reports`` there were, and whether they ``corrected`` a measure."""
     state = store.spark.read.parquet(store.path(REPORTS))
     first = {m: -F.col(f"first.{m}") for m in S.MEASURES}
-    used = {m: F.when(NUMBERED, F.col(f"last.{m}")).otherwise(first[m]) for m in S.MEASURES}
+    used = {m: F.when(numbered(), F.col(f"last.{m}")).otherwise(first[m]) for m in S.MEASURES}
     return state.select(
         *KEY,
         *[used[m].cast(S.FACT_SCHEMA[m].dataType).alias(m) for m in S.MEASURES],
-        F.when(NUMBERED, F.col("last.received_at")).otherwise(F.col("first.received_at")).alias("received_at"),
+        F.when(numbered(), F.col("last.received_at")).otherwise(F.col("first.received_at")).alias("received_at"),
         "reports",
         reduce(or_, [used[m] != first[m] for m in S.MEASURES]).alias("corrected"),
     )
@@ -92,7 +96,8 @@ def _double(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
 
 
-YEAR = F.floor(F.col("date_id") / 10000).cast("int").alias("year")
+def _year() -> Column:
+    return F.floor(F.col("date_id") / 10000).cast("int").alias("year")
 
 
 def emissions_change_drivers(fact: DataFrame) -> DataFrame:
@@ -101,7 +106,7 @@ def emissions_change_drivers(fact: DataFrame) -> DataFrame:
 
     Every product's yearly sums stand once for their own year and once as the year before of the
     next, so one aggregation sets them side by side without a join."""
-    yearly = fact.groupBy(*MEMBER, "sku_code", YEAR).agg(
+    yearly = fact.groupBy(*MEMBER, "sku_code", _year()).agg(
         F.sum("units_produced").alias("u"), F.sum("carbon_emissions_kg_co2e").cast(SUM_TYPE).alias("e")
     )
     role = F.explode(F.array(F.lit(0), F.lit(1)))
@@ -133,7 +138,7 @@ def emissions_gap_estimate(fact: DataFrame) -> DataFrame:
 
     All factors come from sums per plant, product and year, so the fact is read once."""
     u, e = F.col("units_produced"), F.col("carbon_emissions_kg_co2e")
-    sums = fact.groupBy(*MEMBER, "sku_code", YEAR).agg(
+    sums = fact.groupBy(*MEMBER, "sku_code", _year()).agg(
         F.count(F.lit(1)).alias("batches"),
         F.count_if((e == 0) & (u > 0)).alias("gaps"),
         F.sum(e).cast(SUM_TYPE).alias("reported"),

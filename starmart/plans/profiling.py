@@ -24,7 +24,7 @@ from starmart.functions.parse import (
 )
 from starmart.functions.text import key_or_default, label_or_default
 from starmart.operators.cleanse import KEY_DEFAULTS, QUALITY_BOUNDS, RULE_COLUMNS
-from starmart.rules import AliasRules, BLANK_DEFAULTS, canonicalize, fold_key, match_key, rule_match
+from starmart.rules import AliasRules, BLANK_DEFAULTS, canonicalize, fold_key, match_key, match_rules
 
 UNKNOWN_BATCH = KEY_DEFAULTS["batch_number"]
 
@@ -103,13 +103,13 @@ def unmatched_alias_values(raw: DataFrame, rules: AliasRules, cols=RULE_COLUMNS)
         F.struct(
             F.lit(c).alias("column_name"),
             F.col(c).alias("raw"),
-            rule_match(c, c, rules).alias("matched"),
+            F.col(f"{c}_match").alias("matched"),
             label_or_default(c, BLANK_DEFAULTS[c]).alias("value"),
             is_blank(c).alias("blank"),
         )
         for c in cols
     ]
-    long = raw.select(F.inline(F.array(*entries))).where(~F.col("blank") & F.col("matched").isNull())
+    long = match_rules(raw, cols, rules).select(F.inline(F.array(*entries))).where(~F.col("blank") & F.col("matched").isNull())
     per_raw = long.groupBy("column_name", "value", "raw").agg(F.count(F.lit(1)).alias("n"))
     return per_raw.groupBy("column_name", "value").agg(
         F.sum("n").cast(T.LongType()).alias("raw_rows"), F.count(F.lit(1)).cast(T.LongType()).alias("variants")
@@ -121,8 +121,8 @@ def late_arrival_report(raw: DataFrame, rules: AliasRules, grace_days: int = 8)
     (received after production day + ``grace_days`` at 00:00), undated rows (date fell back)
     and the largest delay in whole days."""
     d = parse_iso_date("production_date")
-    df = raw.select(
-        canonicalize("plant_name", "plant_name", rules).alias("plant_name"),
+    df = canonicalize(raw, ("plant_name",), rules).select(
+        "plant_name",
         d.alias("d"),
         F.col("received_at"),
     )
@@ -246,22 +246,18 @@ def alias_rule_suggestions(raw: DataFrame, rules: AliasRules, cols=("country", "
     separators dropped), with how many raw rows each pattern covers. ``candidates`` > 1 means
     the loose key is ambiguous and ``suggested`` is only the first of several.
 
-    The rule list is bounded configuration, so its folded form is a small table joined by key;
-    the raw side is reduced to distinct patterns before the join."""
-    spark = raw.sparkSession
-    rule_rows = [(c, p, v) for c in cols for p, v in rules.exact_rules(c).items()]
-    schema = T.StructType([T.StructField(n, T.StringType(), False) for n in ("column_name", "rule_pattern", "canonical")])
-    known = spark.createDataFrame(rule_rows, schema).select("column_name", fold_key("rule_pattern").alias("fold"), "canonical")
+    The raw side is reduced to distinct patterns before the join."""
+    known = rules.exact_rules(raw.sparkSession, *cols).select(F.col("rule_column").alias("column_name"), fold_key("pattern").alias("fold"), "canonical")
     entries = [
         F.struct(
             F.lit(c).alias("column_name"),
             match_key(c).alias("pattern"),
-            rule_match(c, c, rules).alias("matched"),
+            F.col(f"{c}_match").alias("matched"),
             is_blank(c).alias("blank"),
         )
         for c in cols
     ]
-    unmatched = raw.select(F.inline(F.array(*entries))).where(~F.col("blank") & F.col("matched").isNull())
+    unmatched = match_rules(raw, cols, rules).select(F.inline(F.array(*entries))).where(~F.col("blank") & F.col("matched").isNull())
     patterns = unmatched.groupBy("column_name", "pattern").agg(F.count(F.lit(1)).cast(T.LongType()).alias("raw_rows"))
     keyed = patterns.withColumn("fold", fold_key("pattern"))
     return (

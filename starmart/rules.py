@@ -9,9 +9,11 @@ Rules are configuration, kept in a table with the columns
 * ``exact`` rules: the trimmed, lower-cased value equals the pattern.
 
 Unmatched values fall back to the title case of the trimmed value, and blanks to a per-column
-default. The rule table is small and bounded: it is read once on the driver (after a size
-check) and compiled into native ``CASE`` and map expressions, so applying the rules is a
-narrow projection with no join and no shuffle on the data side.
+default.
+
+``contains`` rules are tried in order, so they are compiled into a native ``CASE`` expression; there
+are few of them, and more than ``MAX_CONTAINS`` are refused. ``exact`` rules stay a table of any size
+that is joined on the value: Spark broadcasts it while it is small and shuffles it otherwise.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,8 +37,8 @@ RULE_SCHEMA = T.StructType(
     ]
 )
 
-# Largest rule table compiled into expressions; a larger one is refused rather than truncated.
-MAX_RULES = 20_000
+# Most ``contains`` rules compiled into one expression; more are refused rather than truncated.
+MAX_CONTAINS = 20_000
 
 # Defaults for blank values of the rule-mapped columns.
 BLANK_DEFAULTS = {
@@ -54,53 +56,56 @@ RULE_KINDS = {
     "region": "exact",
 }
 
+
 @dataclass(frozen=True)
 class AliasRules:
-    """Compiled rule set: ordered ``contains`` rules and ``exact`` alias maps per column."""
+    """Ordered ``contains`` rules per column, and ``exact`` rules as a table or as rows
+    ``(rule_column, pattern, canonical)``."""
 
     contains: dict[str, tuple[tuple[str, str], ...]] = field(default_factory=dict)
-    exact: dict[str, dict[str, str]] = field(default_factory=dict)
+    exact: DataFrame | tuple[tuple[str, str, str], ...] = ()
 
     @staticmethod
     def from_rows(rows: Iterable[tuple[str, str, str, str, int]]) -> AliasRules:
         contains: dict[str, list[tuple[int, str, str]]] = {}
-        exact: dict[str, dict[str, str]] = {}
+        exact: list[tuple[str, str, str]] = []
         for column, kind, pattern, canonical, priority in rows:
             if kind == "contains":
                 contains.setdefault(column, []).append((int(priority), pattern, canonical))
             elif kind == "exact":
-                exact.setdefault(column, {})[pattern] = canonical
+                exact.append((column, pattern, canonical))
             else:
                 raise ValueError(f"unknown match_kind {kind!r} for column {column!r}")
         ordered = {
             c: tuple((p, v) for _, p, v in sorted(rs, key=lambda r: (r[0], r[1])))
             for c, rs in contains.items()
         }
-        return AliasRules(contains=ordered, exact=exact)
+        return AliasRules(contains=ordered, exact=tuple(exact))
 
     @staticmethod
     def from_df(rules: DataFrame) -> AliasRules:
-        """Reads a rule table once, refusing one larger than ``MAX_RULES`` rows."""
+        """Reads the ``contains`` rules of a rule table; the ``exact`` ones stay where they are."""
         picked = rules.select("rule_column", "match_kind", "pattern", "canonical", "priority")
-        head = picked.limit(MAX_RULES + 1).collect()
-        if len(head) > MAX_RULES:
-            raise ValueError(
-                f"rule table has more than {MAX_RULES} rows; split it or raise MAX_RULES"
-            )
-        return AliasRules.from_rows(tuple(r) for r in head)
+        is_exact = F.col("match_kind").eqNullSafe("exact")
+        head = picked.where(~is_exact).limit(MAX_CONTAINS + 1).collect()
+        if len(head) > MAX_CONTAINS:
+            raise ValueError(f"more than {MAX_CONTAINS} contains rules")
+        ordered = AliasRules.from_rows(tuple(r) for r in head)
+        return AliasRules(ordered.contains, picked.where(is_exact).select("rule_column", "pattern", "canonical"))
 
     def contains_rules(self, column: str) -> tuple[tuple[str, str], ...]:
         return self.contains.get(column, ())
 
-    def exact_rules(self, column: str) -> dict[str, str]:
-        return self.exact.get(column, {})
+    def exact_rules(self, spark: SparkSession, *columns: str) -> DataFrame:
+        """``rule_column``, ``pattern`` and ``canonical`` of the exact rules for ``columns``, one row a pattern."""
+        table = self.exact
+        if not isinstance(table, DataFrame):
+            table = spark.createDataFrame(list(table), "rule_column string, pattern string, canonical string")
+        return table.where(F.col("rule_column").isin(*columns)).groupBy("rule_column", "pattern").agg(F.min("canonical").alias("canonical"))
 
-    def variants(self, column: str) -> dict[str, list[str]]:
-        """Exact-rule patterns grouped by canonical value, sorted."""
-        out: dict[str, list[str]] = {}
-        for pattern, canonical in self.exact_rules(column).items():
-            out.setdefault(canonical, []).append(pattern)
-        return {k: sorted(v) for k, v in out.items()}
+    def variants(self, spark: SparkSession, column: str) -> DataFrame:
+        """``canonical`` values of exact rules with the sorted array of their ``variants``."""
+        return self.exact_rules(spark, column).groupBy("canonical").agg(F.sort_array(F.collect_list("pattern")).alias("variants"))
 
 
 def match_key(c: str | Column) -> Column:
@@ -118,25 +123,24 @@ def contains_match(c: str | Column, rules: tuple[tuple[str, str], ...]) -> Colum
     return F.lit(None).cast(T.StringType()) if out is None else out
 
 
-def exact_match(c: str | Column, rules: dict[str, str]) -> Column:
-    """Canonical value whose alias equals the match key, else null."""
-    if not rules:
-        return F.lit(None).cast(T.StringType())
-    mapping = F.create_map(*[F.lit(x) for kv in sorted(rules.items()) for x in kv])
-    return F.try_element_at(mapping, match_key(c))
-
-
-def rule_match(c: str | Column, column: str, rules: AliasRules) -> Column:
-    """Canonical value from either kind of rule for ``column`` (contains rules tried first)."""
-    contained = contains_match(c, rules.contains_rules(column))
-    exact = exact_match(c, rules.exact_rules(column))
-    return F.coalesce(contained, exact)
-
-
-def canonicalize(c: str | Column, column: str, rules: AliasRules, default: str | None = None) -> Column:
-    """Rule match, else the title case of the trimmed value, else ``default`` for blanks."""
-    default = default if default is not None else BLANK_DEFAULTS[column]
-    return F.coalesce(rule_match(c, column, rules), label_or_default(c, default))
+def match_rules(df: DataFrame, cols: Iterable[str], rules: AliasRules) -> DataFrame:
+    """Adds ``<column>_match`` for each of ``cols``: the canonical value of the matching rule, else null."""
+    for c in cols:
+        if RULE_KINDS[c] == "contains":
+            df = df.withColumn(f"{c}_match", contains_match(c, rules.contains_rules(c)))
+        else:
+            table = rules.exact_rules(df.sparkSession, c).select(F.col("pattern").alias("_key"), F.col("canonical").alias(f"{c}_match"))
+            df = df.withColumn("_key", match_key(c)).join(table, "_key", "left").drop("_key")
+    return df
+
+
+def canonicalize(df: DataFrame, cols: Iterable[str], rules: AliasRules) -> DataFrame:
+    """Replaces each of ``cols`` by its rule match, else the title case of the trimmed value, else the
+    column's default for blanks."""
+    cols = tuple(cols)
+    matched = match_rules(df, cols, rules)
+    value = {c: F.coalesce(f"{c}_match", label_or_default(c, BLANK_DEFAULTS[c])) for c in cols}
+    return matched.select(*[value[c].alias(c) if c in value else F.col(c) for c in df.columns])
 
 
 # Accented lower-case Latin letters folded to their base letter when suggesting new aliases,

@@ -26,22 +26,16 @@ def validate_schema(df: DataFrame, expected: T.StructType = S.RAW_SCHEMA) -> Non
         )
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin repartitions a scan that yields fewer partitions than the cluster has
-    cores (a delivery in one large row group is read by one task); a wide scan is unchanged,
-    so large inputs pay no extra shuffle. Cleansing is CPU-bound, so this pays for itself."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_batch_records(spark: SparkSession, path: str) -> DataFrame:
+def read_batch_records(spark: SparkSession, path: str, min_partitions: int = 1) -> DataFrame:
     """Reads delivered batch lines (Parquet), checks the declared schema and returns the
-    columns in declared order. A mismatching delivery fails before anything is written."""
+    columns in declared order. A mismatching delivery fails before anything is written.
+
+    A delivery in one large row group is read by one task. With ``min_partitions`` a scan of at most half
+    as many is dealt out over that number, which pays because cleansing is CPU-bound."""
     df = spark.read.parquet(path)
     validate_schema(df)
-    return spread(df.select(*S.RAW_SCHEMA.fieldNames()))
+    df = df.select(*S.RAW_SCHEMA.fieldNames())
+    return df.repartition(min_partitions) if df.rdd.getNumPartitions() * 2 <= min_partitions else df
 
 
 def land_raw(df: DataFrame, store, table: str = "raw_staging") -> DataFrame:

@@ -111,7 +111,8 @@ def test_noise_rates_and_laws(spark, small_dir):
     rules = jobs.alias_rules(spark, small_dir)
     from starmart.rules import canonicalize
 
-    back = aliases.where(F.col("before") != F.col("after")).select("before", canonicalize("after", "region", rules).alias("back"))
+    back = aliases.where(F.col("before") != F.col("after")).select("before", F.col("after").alias("region"))
+    back = canonicalize(back, ("region",), rules).withColumnRenamed("region", "back")
     assert back.where(F.col("before") != F.col("back")).count() == 0
 
 

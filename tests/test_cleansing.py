@@ -68,7 +68,8 @@ def test_alias_rules(spark):
         "continent": [("Northern Europe", "North Isles"), ("western europe", "Europe"), ("ASIA", "Asia"), ("", "Unknown Continent")],
     }
     for column, pairs in cases.items():
-        got = one_column(spark, [p[0] for p in pairs], lambda c, column=column: canonicalize(c, column, RULES))
+        df = spark.createDataFrame([(k, p[0]) for k, p in enumerate(pairs)], f"k int, {column} string")
+        got = [r[column] for r in canonicalize(df, (column,), RULES).orderBy("k").collect()]
         assert got == [p[1] for p in pairs], column
 
 
