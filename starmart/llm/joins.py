@@ -1,27 +1,14 @@
-"""Joins on keys of which one may hold a large share of all rows, and results read more than once."""
+"""Results read more than once, and the id that stands for null."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from starmart.sources.storage import new_scratch_path
 
 #: Stands for a null id, below all others.
 NO_ID = -(2**63)
 
-def spread_join(rows: DataFrame, keys: DataFrame, on: Sequence[str], by: Column, parts: int = 16) -> DataFrame:
-    """Inner join of ``rows`` with ``keys``, in which ``on`` is unique, without sending all rows of
-    one key to one task: rows are dealt over ``parts`` parts by a hash of ``by``, and every key
-    is repeated for each part."""
-    return (
-        rows.withColumn("part", F.pmod(F.xxhash64(by), F.lit(parts)).cast("int"))
-        .join(keys.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))), [*on, "part"])
-        .drop("part")
-    )
-
 
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Writes a table to the shared folder and reads it back, so that it is computed once and

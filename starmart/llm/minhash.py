@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components, spanning_links
-from starmart.llm.joins import NO_ID, spread_join, stored
+from starmart.llm.joins import NO_ID, stored
 from starmart.llm.substring_dedup import rows_of
 from starmart.llm.words import mixed, run_hashes, word_hashes
+from starmart.operators.keys import spread_join
 
 BANDS, ROWS = 30, 5
 BLOCK = 1500

@@ -20,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.joins import NO_ID, spread_join, stored
+from starmart.llm.joins import NO_ID, stored
 from starmart.llm.words import FACTOR, run_hashes, word_hashes
+from starmart.operators.keys import spread_join
 
 #: Difference covers by period: every number is a difference of two members, modulo the period.
 COVERS = {7: (1, 2, 4), 13: (0, 1, 3, 9), 21: (3, 6, 7, 12, 14), 31: (1, 5, 11, 24, 25, 27)}

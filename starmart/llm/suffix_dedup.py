@@ -22,9 +22,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.joins import NO_ID, spread_join, stored
+from starmart.llm.joins import NO_ID, stored
 from starmart.llm.substring_dedup import batched, covered, rows_of
 from starmart.llm.words import FACTOR, mixed, run_hashes
+from starmart.operators.keys import spread_join
 
 GRAM = 32
 SLICE = 2**22

@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components, spanning_links
-from starmart.llm.joins import NO_ID, spread_join
+from starmart.llm.joins import NO_ID
 from starmart.llm.minhash import groups
 from starmart.llm.substring_dedup import rows_of
+from starmart.operators.keys import spread_join
 
 SAMPLE = 20_000
 CELL_SIZE = 1000
