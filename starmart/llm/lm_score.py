@@ -5,14 +5,19 @@ sum of the log-probabilities it gives to every word of a document is the documen
 holds together scores high, word salad and foreign matter low.
 
 To keep prediction cheap, the network chooses among ``CLASSES`` classes of words of about equal total
-frequency; within its class a word is as likely as its share of the class in the corpus. Word
-counts cover all documents, and so does training: each task trains on the documents it reads, from
-a common start, and the results are averaged, weighted by words read, with a distributed aggregate.
+frequency; within its class a word is as likely as its share of the class in the corpus. Every word has
+its own count there. As context, the ``VOCABULARY`` most frequent words have vectors of their own, and
+the others share ``BUCKETS`` more, dealt by hash.
+
+Texts are split into words once and stored in blocks with a word list each. The corpus counts, which can
+outgrow any one machine, are joined to these lists, so that a task holds only the words of its block.
+Training covers all documents too: each task trains on the blocks it reads, from a common start, and the
+results are averaged, weighted by words read, with a distributed aggregate.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -20,12 +25,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.joins import stored
+
 SIDE = 2
 CLASSES = 64
 WIDTH = 16
 VOCABULARY = 4096
+BUCKETS = 1024
 BATCH = 1024
-FLUSH_WORDS = 500_000
+BLOCK_WORDS = 2_000_000
 OFFSETS = [k for k in range(-SIDE, SIDE + 1) if k]
 
 
@@ -33,43 +41,48 @@ def words_of(text: str | None) -> list[str]:
     return (text or "").lower().split()
 
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """``word`` and its ``n`` occurrences in a table of one text column."""
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-
-        def flush() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["word", "n"])
-
-        for batch in batches:
-            for text in batch.column(0):
-                seen.update(words_of(text.as_py()))
-                if len(seen) > FLUSH_WORDS:
-                    yield flush()
-                    seen.clear()
-        yield flush()
-
-    return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def split_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts: their ids and numbers of words, the distinct words with their counts, and the
+    places of all words in that list, from 1. Zeros stand before, between and after the texts."""
+    gap = np.zeros(SIDE, np.int32)
+
+    def fresh() -> tuple[list, list, list, defaultdict]:
+        places = defaultdict(None, {None: 0})
+        places.default_factory = places.__len__
+        return [], [], [gap], places
+
+    def block() -> pa.RecordBatch:
+        codes = np.concatenate(parts)
+        counts = np.bincount(codes, minlength=len(places))[1:]
+        columns = [pa.array([ids], pa.list_(pa.int64())), pa.array([sizes], pa.list_(pa.int64())), pa.array([list(places)[1:]], pa.list_(pa.string()))]
+        columns += [pa.array([counts], pa.list_(pa.int64())), pa.array([codes.tobytes()], pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["ids", "sizes", "words", "counts", "codes"])
+
+    ids, sizes, parts, places = fresh()
+    held = 0
+    for batch in batches:
+        for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            words = words_of(text.as_py())
+            ids.append(key)
+            sizes.append(len(words))
+            parts += [np.fromiter(map(places.__getitem__, words), np.int32, len(words)), gap]
+            held += len(words) + SIDE
+            if held >= BLOCK_WORDS:
+                yield block()
+                ids, sizes, parts, places = fresh()
+                held = 0
+    if ids:
+        yield block()
 
 
 class Vocabulary:
-    """The most frequent words with their classes; all others are one word, in the last class."""
-
-    def __init__(self, frequent: list[tuple[str, int]], total: int, distinct: int):
-        self.ids = {w: i for i, (w, _) in enumerate(frequent)}
-        self.unknown, self.pad = len(frequent), len(frequent) + 1
-        counts = np.array([n for _, n in frequent], float)
-        known = max(counts.sum(), 1)
-        share = (np.cumsum(counts) - counts / 2) / known
-        self.classes = np.append((share * (CLASSES - 1)).astype(int), [CLASSES - 1, CLASSES - 1])
-        in_class = np.bincount(self.classes[:-2], counts, CLASSES)
-        within = np.log(counts / np.maximum(in_class[self.classes[:-2]], 1)) if len(counts) else counts
-        self.within = np.append(within, [-np.log(max(distinct - len(frequent), 1)), 0.0])
+    """Word classes of about equal total frequency, from the counts of all vector numbers."""
 
-    def encode(self, text: str | None) -> np.ndarray:
-        get, unknown = self.ids.get, self.unknown
-        return np.array([get(w, unknown) for w in words_of(text)], np.int32)
+    def __init__(self, counts: np.ndarray):
+        self.pad = len(counts)
+        share = (np.cumsum(counts) - counts / 2) / max(counts.sum(), 1)
+        self.classes = (share * CLASSES).astype(int)
+        self.log_totals = np.log(np.maximum(np.bincount(self.classes, counts, CLASSES), 1))[self.classes]
 
 
 class Network:
@@ -111,10 +124,10 @@ class Network:
             self.vectors[k][ids[first]] -= step / np.sqrt(many, dtype=np.float32)
 
 
-def windows(ids: np.ndarray, pad: int) -> np.ndarray:
-    """For each word, the ids around it."""
-    padded = np.concatenate([np.full(SIDE, pad, np.int32), ids, np.full(SIDE, pad, np.int32)])
-    return np.stack([padded[SIDE + k : SIDE + k + len(ids)] for k in OFFSETS], axis=1)
+def windows(codes: np.ndarray, pad: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a block are, and for each the vector numbers around it."""
+    at = np.flatnonzero(codes != pad)
+    return at, np.stack([codes[at + k] for k in OFFSETS], axis=1)
 
 
 def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rounds: int = 1) -> DataFrame:
@@ -124,74 +137,95 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Null and empty texts have no words, sum 0 and a null mean. Repeated rows are scored one by one.
     Other columns of ``docs`` are ignored."""
     spark = docs.sparkSession
-    texts = docs.select(F.col(text_col))
-    counts = count_words(texts).persist()
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
-    frequent = [(r["word"], r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()]
-    counts.unpersist()
-    words = Vocabulary(frequent, *total)
-    network = Network(len(frequent) + 2)
-    shared_words = spark.sparkContext.broadcast(words)
+    split = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(
+        split_texts, "ids array<long>, sizes array<long>, words array<string>, counts array<long>, codes binary"
+    )
+    hashes = F.transform("words", lambda w: F.xxhash64(w)).alias("words")
+    blocks = stored(split.select(F.monotonically_increasing_id().alias("block"), "ids", "sizes", hashes, "counts", "codes"), "word-blocks")
+    listed = blocks.select(F.explode(F.arrays_zip("words", "counts")).alias("w")).select(F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
+    counts = stored(listed.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    frequent = [(r["word"], i) for i, r in enumerate(counts.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect())]
+    own = F.broadcast(spark.createDataFrame(frequent, "word long, vector int"))
+    shared_vector = (F.pmod("word", F.lit(BUCKETS)) + len(frequent)).cast("int")
+    known = counts.join(own, "word", "left").select("word", "n", F.coalesce("vector", shared_vector).alias("vector"))
+    totals = np.zeros(len(frequent) + BUCKETS)
+    for r in known.groupBy("vector").agg(F.sum("n").alias("n")).collect():
+        totals[r["vector"]] = r["n"]
+    vocabulary = Vocabulary(totals)
+    n_vectors = len(totals) + 1
+    shared_words = spark.sparkContext.broadcast(vocabulary)
+
+    def look_up(blocks: pa.Table, found: pa.Table) -> pa.Table:
+        """Vector numbers for places in the word list, and each text's log-probability within classes."""
+        words = shared_words.value
+        at, vector = found["at"].to_numpy() + 1, found["vector"].to_numpy()
+        vectors, within = np.full(len(at) + 1, words.pad, np.uint16), np.zeros(len(at) + 1)
+        vectors[at] = vector
+        within[at] = np.log(found["n"].to_numpy()) - words.log_totals[vector]
+        codes = np.frombuffer(blocks["codes"][0].as_py(), np.int32)
+        sums = by_text(within[codes[codes > 0]], blocks["sizes"][0].values.to_numpy())
+        columns = [blocks["ids"], blocks["sizes"], pa.array([sums], pa.list_(pa.float64())), pa.array([vectors[codes].tobytes()], pa.binary())]
+        return pa.table(columns, ["ids", "sizes", "within", "codes"])
+
+    places = blocks.select(F.col("block").alias("of"), F.posexplode("words").alias("at", "word")).join(known, "word").select("of", "at", "vector", "n")
+    texts = blocks.select("block", "ids", "sizes", "codes").groupBy("block").cogroup(places.groupBy("of"))
+    texts = stored(texts.applyInArrow(look_up, "ids array<long>, sizes array<long>, within array<double>, codes binary"), "coded-texts")
 
     def train(start) -> DataFrame:
         def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            words, own = shared_words.value, Network(len(frequent) + 2, start.value.copy())
-            seen, held, around, target = 0, 0, [], []
+            words, own, seen = shared_words.value, Network(n_vectors, start.value.copy()), 0
             for batch in batches:
-                for text in batch.column(0):
-                    ids = words.encode(text.as_py())
-                    around.append(windows(ids, words.pad))
-                    target.append(words.classes[ids])
-                    held += len(ids)
-                    if held >= 16 * BATCH:
-                        seen, held = seen + held, 0
-                        learn(own, around, target)
-                        around, target = [], []
-            if held:
-                seen += held
-                learn(own, around, target)
+                for codes in batch.column(0):
+                    codes = np.frombuffer(codes.as_py(), np.uint16)
+                    at, around = windows(codes, words.pad)
+                    target = words.classes[codes[at]]
+                    seen += len(at)
+                    for i in range(0, len(at), 16 * BATCH):
+                        learn(own, around[i : i + 16 * BATCH], target[i : i + 16 * BATCH])
             if seen:
                 for at in range(0, len(own.parameters), 50_000):
                     value = own.parameters[at : at + 50_000].astype(float) * seen
                     columns = [np.arange(at, at + len(value)), value, np.full(len(value), seen)]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["i", "v", "n"])
 
-        trained = texts.mapInArrow(work, "i long, v double, n long")
+        trained = texts.select("codes").mapInArrow(work, "i long, v double, n long")
         return trained.groupBy("i").agg((F.sum("v") / F.sum("n")).alias("v"))
 
-    def learn(own: Network, around: list[np.ndarray], target: list[np.ndarray]) -> None:
-        around, target = np.concatenate(around), np.concatenate(target)
+    def learn(own: Network, around: np.ndarray, target: np.ndarray) -> None:
         order = np.random.default_rng(len(target)).permutation(len(target))
         for i in range(0, len(order), BATCH):
             own.learn(around[order[i : i + BATCH]], target[order[i : i + BATCH]], 0.05)
 
+    network = Network(n_vectors)
     for _ in range(rounds):
         mean = train(spark.sparkContext.broadcast(network.parameters)).toArrow()
         parameters = network.parameters.copy()
         parameters[mean["i"].to_numpy()] = mean["v"].to_numpy()
-        network = Network(len(frequent) + 2, parameters)
+        network = Network(n_vectors, parameters)
     fitted = spark.sparkContext.broadcast(network.parameters)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, own = shared_words.value, Network(len(frequent) + 2, fitted.value)
+        words, own = shared_words.value, Network(n_vectors, fitted.value)
         for batch in batches:
-            n, sums = [], []
-            for text in batch.column(1):
-                ids = words.encode(text.as_py())
-                n.append(len(ids))
-                sums.append(likelihood(own, words, ids))
-            columns = [batch.column(0), pa.array(n, pa.int64()), pa.array(sums, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, [id_col, "n_words", "log_likelihood"])
-
-    scored = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(score, f"{id_col} long, n_words long, log_likelihood double")
+            for ids, sizes, within, codes in zip(*batch.columns):
+                sizes = sizes.values.to_numpy()
+                sums = within.values.to_numpy() + by_text(class_likelihoods(own, words, np.frombuffer(codes.as_py(), np.uint16)), sizes)
+                yield pa.RecordBatch.from_arrays([ids.values, pa.array(sizes), pa.array(sums)], [id_col, "n_words", "log_likelihood"])
+
+    scored = texts.select("ids", "sizes", "within", "codes").mapInArrow(score, f"{id_col} long, n_words long, log_likelihood double")
     return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
 
 
-def likelihood(network: Network, words: Vocabulary, ids: np.ndarray) -> float:
-    """Sum of the log-probabilities of all words, each given those around it."""
-    total = 0.0
-    around, target = windows(ids, words.pad), words.classes[ids]
-    for i in range(0, len(ids), 16 * BATCH):
+def by_text(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of the values of each text's words."""
+    return np.bincount(np.repeat(np.arange(len(sizes)), sizes), values, len(sizes))
+
+
+def class_likelihoods(network: Network, words: Vocabulary, codes: np.ndarray) -> np.ndarray:
+    """The log-probability of each word's class, given the words around it."""
+    at, around = windows(codes, words.pad)
+    target, out = words.classes[codes[at]], np.empty(len(at))
+    for i in range(0, len(at), 16 * BATCH):
         _, chance = network.predict(around[i : i + 16 * BATCH])
-        total += float(np.log(chance[np.arange(len(chance)), target[i : i + 16 * BATCH]] + 1e-12).sum())
-    return total + float(words.within[ids].sum())
+        out[i : i + 16 * BATCH] = np.log(chance[np.arange(len(chance)), target[i : i + 16 * BATCH]] + 1e-12)
+    return out

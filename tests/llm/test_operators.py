@@ -185,3 +185,13 @@ def test_likelihood_prefers_text_in_order(spark):
     got = {r.doc_id: r for r in score_documents(table(spark, [*ordered, mixed, None])).collect()}
     assert got[0].log_likelihood > got[60].log_likelihood and got[0].n_words == got[60].n_words
     assert (got[61].n_words, got[61].log_likelihood, got[61].mean_log_likelihood) == (0, 0.0, None)
+
+
+def test_likelihood_tells_rare_words_apart(spark, monkeypatch):
+    monkeypatch.setattr("starmart.llm.lm_score.BLOCK_WORDS", 2000)
+    common = " ".join(f"w{k}" for k in range(4200))
+    # Made-up words: both are rarer than 4,200 others, and one is ten times as frequent as the other.
+    texts = [common] * 30 + ["w1 w2 seldom w3 w4", "w1 w2 hardly w3 w4"] + ["seldom"] * 19 + ["hardly"]
+    got = {r.doc_id: r for r in score_documents(table(spark, texts)).collect()}
+    assert len(got) == len(texts) and [got[k].n_words for k in (0, 30, 31)] == [4200, 5, 5]
+    assert got[30].log_likelihood > got[31].log_likelihood + 1
