@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 import zlib
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.components import components
 from starmart.llm.decontaminate import drop_leaks, find_leaks
-from starmart.llm.licenses import find_licenses
+from starmart.llm.licenses import NOTICES, find_licenses, with_full_texts
 from starmart.llm.line_dedup import drop_frequent_lines
 from starmart.llm.lm_score import score_documents
 from starmart.llm.minhash import drop_near_duplicates, near_duplicates
@@ -148,6 +149,19 @@ def test_licenses(spark):
     assert got == {(0, "MIT", 1), (4, "CC-BY-NC-4.0", 0)}
 
 
+def test_licenses_in_wrapped_notices_and_full_texts(spark):
+    full = {name: texts[-1] for name, texts in with_full_texts(NOTICES).items()}
+    permission = full["MIT"].split("\n\n")[0]
+    clause, header = NOTICES["BSD-3-Clause"][0], NOTICES["GPL-3.0-or-later"][1]
+    wrapped = lambda text: "\n".join(f"# {line}" for line in textwrap.wrap(text, 78))
+    around = lambda text: f"first words of a file\n{text}\nimport this and that"
+    texts = [around(" ".join(permission.split())), around(wrapped(permission)), around(wrapped(clause)), around(wrapped(header)), full["Apache-2.0"], " ".join(full["MPL-2.0"].split())]
+    got = {(r.doc_id, r.license): (r.line, r.n_lines) for r in find_licenses(table(spark, texts)).collect()}
+    assert got[0, "MIT"] == (1, 1) and got[1, "MIT"] == (1, len(wrapped(permission).split("\n")))
+    assert got[2, "BSD-3-Clause"] == (1, 2) and got[3, "GPL-3.0-or-later"][0] == 1
+    assert (4, "Apache-2.0") in got and got[5, "MPL-2.0"] == (None, 0)
+
+
 def test_packing_keeps_every_token_once(spark, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     more = [*texts, "Ünï—codé <|endoftext|> don't İ Σ", "a\x1fb", " ".join(map(str, range(5000)))]
