@@ -3,7 +3,8 @@
 Vectors are cut in two halves with a codebook each; a cell is a pair of codewords, so two small
 codebooks make a fine grid. Each vector visits cells in the order of their distance from it, by the
 multi-sequence algorithm, until further cells are unlikely to hold a vector within the wanted
-cosine. What is met there is verified in double precision.
+cosine. What is met there is verified in double precision. Visits need not be mutual, so a link counts for
+the visited vector too, unless that one finds it by its own visit.
 
 How far to go is measured beforehand: vectors of a bounded sample get artificial neighbours right at
 the limit, and the stopping distance is the one that reaches ``recall`` of them. Real neighbours are
@@ -134,12 +135,12 @@ def linked_vectors(
     split = held.join(asked, "cell")
     part, turn = F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"), F.pmod(F.xxhash64("id", F.lit(1)), F.col("turns")).cast("int")
     stored = (
-        spread_join(placed.select("id", "n", "vector", F.col("cells")[0].alias("cell")), split, ["cell"], by=F.col("id"))
-        .select("cell", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"), F.lit(True).alias("stored"), "id", "n", "vector")
+        spread_join(placed.select("id", "n", "vector", "cells", F.col("cells")[0].alias("cell")), split, ["cell"], by=F.col("id"))
+        .select("cell", part.alias("part"), F.explode(F.sequence(F.lit(0), F.col("turns") - 1)).alias("turn"), F.lit(True).alias("stored"), "id", "n", "vector", "cells")
     )
     asking = (
-        spread_join(placed.select("id", "n", "vector", F.explode("cells").alias("cell")), split, ["cell"], by=F.col("id"))
-        .select("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), turn.alias("turn"), F.lit(False).alias("stored"), "id", "n", "vector")
+        spread_join(placed.select("id", "n", "vector", F.slice("cells", 1, 1).alias("cells"), F.explode("cells").alias("cell")), split, ["cell"], by=F.col("id"))
+        .select("cell", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), turn.alias("turn"), F.lit(False).alias("stored"), "id", "n", "vector", "cells")
     )
     keys = ["cell", "part", "turn"]
 
@@ -151,8 +152,12 @@ def linked_vectors(
             near &= ids[~stored][:, None] != ids[stored]
             a, b = spanning_links(near, ids[~stored], ids[stored])
             links = near @ n[stored]
+            homes, home = np.unique([r[4][0] for r, s in zip(found, stored) if not s], return_inverse=True)
+            visited = np.array([np.isin(homes, r[4]) for r, s in zip(found, stored) if s]).reshape(-1, len(homes))
+            missed = n[~stored] @ (near & ~visited[:, home].T)
+            linked, links = np.append(ids[~stored], ids[stored]), np.append(links, missed)
             some = links > 0
-            columns = [np.append(a, ids[~stored][some]), np.append(b, ids[~stored][some]), np.append(np.zeros(len(a), np.int64), links[some])]
+            columns = [np.append(a, linked[some]), np.append(b, linked[some]), np.append(np.zeros(len(a), np.int64), links[some])]
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["a", "b", "n"])
 
     met = stored.union(asking).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(verify, "a long, b long, n long").checkpoint()
