@@ -1,16 +1,16 @@
 """Removes long byte strings that occur earlier in the corpus, keeping the first occurrence.
 
-For each position, a longest-previous-factor array tells how long a match from there with an earlier
-position can be. In suffix order the best earlier match is a neighbour: the previous or next suffix that
-starts earlier. A position whose match has at least ``length`` bytes is a repeat.
+A position is a repeat if the ``length`` bytes from there also start earlier. How much longer a match is
+makes no difference, so suffixes are ordered by their first ``length`` bytes only, and match lengths are
+not computed.
 
 One suffix array over a whole corpus would not fit anywhere, and is not needed: suffixes only matter to
 each other if they share ``length`` bytes. Every window of ``length`` bytes is filed under the smallest
 hash among its short grams, which depends on the window's content alone, so equal windows are filed
 together. Windows filed alone in the corpus are unique and never leave their document. Texts that are
-whole copies of earlier ones need no comparison. The others' windows are sent as pieces of text, equal pieces are merged, and each task orders the suffixes of its pieces. Windows
-of a gram with very many occurrences are compared one by one instead, by an aggregate that no
-frequent passage can overload.
+whole copies of earlier ones are told by two hashes. The others' windows are sent as pieces of text, equal pieces are merged, and each task orders the suffixes of its pieces. Windows
+of a gram with very many occurrences are compared one by one instead, by two hashes of each, in an
+aggregate that no frequent passage can overload.
 """
 
 from __future__ import annotations
@@ -67,7 +67,7 @@ def repeats(pieces: list[bytes], length: int) -> list[np.ndarray]:
     """For each piece of text, in corpus order, whether the window at each start occurs earlier.
 
     Suffixes are ordered by their first ``length`` bytes, and in text order where these are equal. So
-    the previous smaller position with a long enough match, if there is one, is the neighbour before."""
+    an earlier equal window, if there is one, is the neighbour before."""
     text = np.frombuffer(b"".join(pieces), np.uint8)
     sizes = np.array([len(p) for p in pieces])
     counts = sizes - length + 1
