@@ -139,7 +139,7 @@ def test_links_count_for_both_vectors(spark, monkeypatch):
     base = draw.normal(size=(400, 32))
     points = np.stack([base, base + draw.normal(scale=0.4, size=base.shape)], axis=1).reshape(-1, 32)
     rows = [(k, [float(x) for x in p]) for k, p in enumerate(points)]
-    got = {r.vec_id: r for r in linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), recall=0.5).collect()}
+    got = {r.vec_id: r for r in linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), recall=0.85).collect()}
     assert sum(r.n_links for r in got.values()) > 200
     assert all(got[k].n_links == got[k + 1].n_links == (got[k + 1].component_id == k) for k in range(0, 800, 2))
 
