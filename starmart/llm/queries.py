@@ -18,9 +18,12 @@ from starmart.llm.line_dedup import drop_frequent_lines
 from starmart.llm.lm_score import score_documents
 from starmart.llm.minhash import near_duplicates
 from starmart.llm.packing import pack_documents
+from starmart.llm.piece_tokens import encode_documents
 from starmart.llm.quality import score_quality
+from starmart.llm.source_divergence import audit_sources
 from starmart.llm.substring_dedup import drop_repeated_passages
 from starmart.llm.suffix_dedup import drop_repeated_strings
+from starmart.llm.token_alignment import align_tokens
 from starmart.llm.vector_dedup import linked_vectors
 
 
@@ -28,8 +31,12 @@ def read(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/{table}.parquet")
 
 
-def digest(text: str) -> Column:
-    return F.sha2(F.col(text).cast("binary"), 256).alias("kept_sha256")
+def digest(text: str, name: str = "kept_sha256") -> Column:
+    return F.sha2(F.col(text).cast("binary"), 256).alias(name)
+
+
+def vocabulary(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,8 +52,7 @@ def documents_without_shared_lines(spark: SparkSession, source_dir: str) -> Data
 
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4096 tokens."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read(spark, source_dir, "documents"), vocabulary, capacity=4096, with_ids=False)
+    return pack_documents(read(spark, source_dir, "documents"), vocabulary("word_bpe_49k.json"), capacity=4096, with_ids=False)
 
 
 def leaked_benchmark_items(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,3 +91,19 @@ def documents_without_repeated_strings(spark: SparkSession, source_dir: str) ->
 def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of embeddings with a cosine of at least 0.9 between neighbours."""
     return linked_vectors(read(spark, source_dir, "embeddings"), cosine=0.9)
+
+
+def encoded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    encoded = encode_documents(read(spark, source_dir, "documents"), vocabulary("piece_bpe_32k.model"))
+    return encoded.select("doc_id", "n_tokens", digest("ids", "ids_sha256"), digest("decoded", "decoded_sha256"), "agrees")
+
+
+def divergent_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each source of each language, the sources that differ most from it and its most typical terms."""
+    return audit_sources(read(spark, source_dir, "documents"), min_docs=3, top=200)
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary match in each document."""
+    return align_tokens(read(spark, source_dir, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
