@@ -28,7 +28,7 @@ from tokenizers import Tokenizer
 from starmart.llm.joins import stored
 from starmart.llm.packing import byte_letters
 
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: White space that the faster library's pattern search cannot hold on its stack.
 LONG_SPACE = re.compile(r"\s{1000}")
@@ -55,14 +55,13 @@ class Vocabularies:
         ends = [f"{i}{end}".encode() for i in range(max(len(self.length_a), len(self.length_b))) for end in ",|;"]
         self.written = np.array(ends, object)
 
-    def encode(self, texts: list[str]) -> Iterator[tuple[list[int], list[int]]]:
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """The ids of both sides; none where the text is empty or either side changes its bytes."""
-        for text, b in zip(texts, self.pieces.encode(texts, num_threads=1)):
-            spaced = f" {text}"
-            if text and b"".join([self.piece_bytes[i] for i in b]) == spaced.encode():
-                yield self.tokenizer.encode(spaced, add_special_tokens=False).ids if LONG_SPACE.search(spaced) else self.fast.encode_ordinary(spaced), b
-            else:
-                yield [], []
+        spaced, b = f" {text}", self.pieces.encode(text)
+        if not text or b"".join([self.piece_bytes[i] for i in b]) != spaced.encode():
+            return np.empty(0, np.int32), np.empty(0, np.int32)
+        a = self.tokenizer.encode(spaced, add_special_tokens=False).ids if LONG_SPACE.search(spaced) else self.fast.encode_ordinary(spaced)
+        return np.array(a, np.int32), np.array(b, np.int32)
 
 
 @cache
@@ -100,9 +99,9 @@ def before(sizes: np.ndarray) -> np.ndarray:
 
 def align_block(known: Vocabularies, keys: list, texts: list[str]) -> dict:
     """Everything about a block of texts that does not depend on other blocks."""
-    both = list(known.encode(texts))
+    both = [known.encode(text) for text in texts]
     n_a, n_b = (np.array([len(t[side]) for t in both]) for side in (0, 1))
-    a, b = (np.fromiter((i for t in both for i in t[side]), np.int64, n.sum()) for side, n in ((0, n_a), (1, n_b)))
+    a, b = (np.concatenate([t[side] for t in both]) for side in (0, 1))
     ends_a, ends_b = np.cumsum(known.length_a[a]), np.cumsum(known.length_b[b])
     last = last_of_group(ends_a, ends_b)
     ends_group = last[len(a) :] == np.arange(len(b))
@@ -117,7 +116,7 @@ def align_block(known: Vocabularies, keys: list, texts: list[str]) -> dict:
     digests = [hashlib.sha256(b"".join(written[i:j])[:-1]).hexdigest() if j > i else "" for i, j in zip(at, at[1:])]
     link_a, link_b = overlaps(ends_a, ends_b)
     doc = np.repeat(np.arange(len(both)), n_a)[link_a]
-    pairs = np.unique(doc << 32 | a[link_a] * len(known.length_b) + b[link_b]) & (2**32 - 1)
+    pairs = np.unique(doc << 32 | a[link_a].astype(np.int64) * len(known.length_b) + b[link_b]) & (2**32 - 1)
     pairs, docs = np.unique(pairs, return_counts=True)
     return {
         "keys": keys,
