@@ -3,7 +3,8 @@
 A text starts as single characters. An agenda holds every pair of neighbours that together make a
 piece, ordered by the piece's score and then from left to right; the best pair is merged, and the
 pairs that the merged symbol forms with its neighbours join the agenda. Characters without a piece
-become their UTF-8 bytes.
+become their UTF-8 bytes. The agenda of a long text is a heap. That of a word is so short that its
+best pair is found faster by looking at all.
 
 Where no piece of the vocabulary joins letters, digits and signs, the ids of a text are those of its
 parts in turn, and parts met before are looked up. Every text is also encoded by the sentencepiece
@@ -28,6 +29,7 @@ SPACE = "▁"
 PARTS = re.compile(f"{SPACE}*(?:[^\\W\\d_²]+|\\d|(?:[^\\w{SPACE}\\t\\n]|[_²])+)|{SPACE}+|[\\t\\n]")
 KNOWN_PARTS = 1_000_000
 LONGEST_KNOWN = 40
+NEVER = float("inf")
 BATCH_BYTES = 8 << 20
 
 
@@ -39,9 +41,9 @@ class PieceTokens:
         self.library = SentencePieceProcessor(model_file=path)
         numbers = range(self.library.get_piece_size())
         plain = [i for i in numbers if not (self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i))]
-        self.ids = {self.library.id_to_piece(i): i for i in plain}
-        self.cost = {piece: -self.library.get_score(i) for piece, i in self.ids.items()}
-        self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+        self.ids = {self.library.id_to_piece(i): array("I", [i]).tobytes() for i in plain}
+        self.cost = {self.library.id_to_piece(i): -self.library.get_score(i) for i in plain}
+        self.bytes = [array("I", [self.library.piece_to_id(f"<0x{b:02X}>")]).tobytes() for b in range(256)]
         self.parts = PARTS if all(map(PARTS.fullmatch, self.ids)) else re.compile("(?s:.+)")
         self.known: dict[str, bytes] = {}
 
@@ -61,6 +63,23 @@ class PieceTokens:
 
     def merged(self, text: str) -> bytes:
         """Ids of a text after all merges."""
+        symbols = self.merge_word(text) if len(text) <= LONGEST_KNOWN else self.merge_long(text)
+        return b"".join([self.ids.get(s) or b"".join([self.bytes[b] for b in s.encode()]) for s in symbols])
+
+    def merge_word(self, text: str) -> list[str]:
+        cost, symbols = self.cost, list(text)
+        agenda = [cost.get(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) != NEVER:
+            i = agenda.index(best)
+            symbols[i] += symbols.pop(i + 1)
+            del agenda[i]
+            if i:
+                agenda[i - 1] = cost.get(symbols[i - 1] + symbols[i], NEVER)
+            if i < len(agenda):
+                agenda[i] = cost.get(symbols[i] + symbols[i + 1], NEVER)
+        return symbols
+
+    def merge_long(self, text: str) -> Iterator[str]:
         cost, symbols = self.cost, list(text)
         left, right = list(range(-1, len(text) - 1)), list(range(1, len(text) + 1))
         pairs = ((cost.get(a + b), i, i + 1, a + b) for i, (a, b) in enumerate(zip(symbols, symbols[1:])))
@@ -79,10 +98,7 @@ class PieceTokens:
                     heappush(agenda, (cost[both], i, after, both))
             if left[i] >= 0 and (both := symbols[left[i]] + piece) in cost:
                 heappush(agenda, (cost[both], left[i], i, both))
-        out = array("I")
-        for symbol in filter(None, symbols):
-            out.extend([self.ids[symbol]] if symbol in self.ids else [self.bytes[b] for b in symbol.encode()])
-        return out.tobytes()
+        return filter(None, symbols)
 
 
 @cache
