@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.joins import stored
 from starmart.operators.keys import spread_join
 from starmart.sources.storage import shared_dir
 
@@ -15,10 +16,10 @@ def components(links: DataFrame) -> DataFrame:
     reached, for every id that is linked to a smaller one.
 
     Alternates two steps until nothing changes: every id hands its smallest neighbour to its larger
-    neighbours, then to its smaller ones. Chains halve at each turn. Links are written to the
-    shared checkpoint folder after each turn, and only a count and a checksum reach the driver."""
+    neighbours, then to its smaller ones. Chains halve at each turn. Links are written to the shared
+    folder first and after each turn, and only a count and a checksum reach the driver."""
     shared_dir(links.sparkSession)
-    links = _downward(links)
+    links = stored(_downward(links), "links")
     before = None
     while True:
         both = links.union(links.select("b", "a"))

@@ -1,4 +1,4 @@
-"""Results read more than once, and the id that stands for null."""
+"""Results read more than once, the id that stands for null, and free column names."""
 
 from __future__ import annotations
 
@@ -16,3 +16,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def unused(name: str, df: DataFrame) -> str:
+    """``name``, with as many underscores as it takes to differ from the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name

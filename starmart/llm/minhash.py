@@ -7,8 +7,8 @@ into bands, and documents that agree in a whole band are candidates.
 
 Copies with equal sets are one candidate. Candidates are gathered into loose groups, inside which
 all pairs are confirmed on the full sets by counting common shingles with matrix products. A group
-larger than a block is compared block by block, in separate tasks; only links that connect
-something leave a task, never all pairs.
+larger than a block is compared block by block, in separate tasks. Blocks are limited by documents and
+by shingles. Only links that connect something leave a task, never all pairs.
 """
 
 from __future__ import annotations
@@ -21,13 +21,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import components, spanning_links
-from starmart.llm.joins import NO_ID, stored
+from starmart.llm.joins import NO_ID, stored, unused
 from starmart.llm.substring_dedup import rows_of
 from starmart.llm.words import mixed, run_hashes, word_hashes
 from starmart.operators.keys import spread_join
 
 BANDS, ROWS = 30, 5
-BLOCK = 1500
+#: Documents and shingles in a block, as a rule.
+BLOCK, BLOCK_SHINGLES = 1500, 1_000_000
 ORDERS = np.random.default_rng(11).integers(1, 2**63, BANDS * ROWS // 2, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -97,12 +98,13 @@ def near_duplicates(
     signed = stored(texts.mapInArrow(sign, "id long, n long, mark1 long, mark2 long, bands array<long>"), "signatures")
     links = components(_stars(signed.where("n > 0")))  # its loose groups hold every linked pair
     members = links.union(links.select("component", "component")).distinct()
-    sizes = members.groupBy("component").agg(F.count("id").alias("size"))
-    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    members = members.join(signed.groupBy("id").agg(F.max("n").alias("n")), "id")
+    blocks = F.ceil(F.greatest(F.count("id") / BLOCK, F.sum("n") / BLOCK_SHINGLES)).cast("int")
+    sizes = members.groupBy("component").agg(blocks.alias("blocks"))
     placed = (
         spread_join(members, sizes, ["component"], by=F.col("id"), parts=4)
-        .withColumn("own", F.pmod(F.xxhash64("id"), blocks).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+        .withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select("id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own")
     )
 
@@ -133,9 +135,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """The rows of ``docs``, with their own columns, without near duplicates: of each group of linked
     documents the smallest id stays. Rows that repeat both id and text stay once. Options are those
     of ``near_duplicates``."""
-    gone = near_duplicates(docs, id_col, text_col, **options).where("not kept").select(F.col(id_col).alias("__id")).distinct()
-    left = docs.join(gone, docs[id_col] == gone["__id"], "left_anti").withColumn("__row", F.xxhash64(id_col, text_col))
-    return left.dropDuplicates([id_col, "__row"]).drop("__row")
+    gone = near_duplicates(docs, id_col, text_col, **options).where("not kept").select(F.col(id_col).alias("gone")).distinct()
+    left, row = docs.join(gone, docs[id_col] == gone["gone"], "left_anti"), unused("row", docs)
+    return left.withColumn(row, F.xxhash64(id_col, text_col)).dropDuplicates([id_col, row]).drop(row)
 
 
 def _stars(signed: DataFrame) -> DataFrame:
