@@ -17,6 +17,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import filterfalse
 from operator import eq
 
 import numpy as np
@@ -25,6 +26,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.joins import stored, unused
+
 KINDS = ("clean", "junk", "abuse")
 #: Words that insult people, in the languages' plain forms.
 INSULTS = frozenset(
@@ -48,7 +51,7 @@ LABELLERS = (
     ("junk", lambda text, words, insults: len(words) > 8 and _share(sum(map(eq, words, words[1:])), words) > 0.1),
     ("junk", lambda text, words, insults: len(words) > 20 and len(zlib.compress(text.encode(), 1)) < 0.15 * len(text.encode())),
     ("junk", lambda text, words, insults: _share(words.count("|"), words) > 0.1),
-    ("junk", lambda text, words, insults: _share(len(words) - sum(map(bool, map(LETTER.search, words))), words) > 0.1),
+    ("junk", lambda text, words, insults: _share(sum(not LETTER.search(w) for w in filterfalse(str.isalnum, words)), words) > 0.1),
     ("abuse", lambda text, words, insults: len(insults) > 0),
     ("abuse", lambda text, words, insults: len(set(insults)) > 1),
     ("abuse", lambda text, words, insults: _share(len(insults), words) > 0.005),
@@ -144,57 +147,50 @@ def score_quality(
     """``docs`` with ``score_col``: the probability that a document is junk or abuse.
 
     ``labels`` (``id_col``, ``quality`` 0 or 1, ``toxic`` 0 or 1) are people's judgements of some
-    documents. The scorer is fitted on at most about ``train_docs`` documents, drawn by a hash
-    from the labelled ones, or from all if there are none; votes are counted over all documents.
-    Null and empty texts have no features and get the score of the intercept alone. Equal texts get
-    equal scores. An existing column named ``score_col`` is replaced."""
-    text = F.coalesce(F.col(text_col), F.lit(""))
-
-    def vote(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array([votes(t.as_py()) for t in batch.column(0)], pa.int64())], ["bits"])
+    documents. The scorer is fitted on at most about ``train_docs`` documents, drawn by a hash: half
+    of them judged by people, if there are any, the others by the heuristics alone. Votes are counted
+    over all documents. Null and empty texts have no features and get the score of the intercept
+    alone. Equal texts get equal scores. An existing column named ``score_col`` is replaced.
 
-    counted = docs.select(text).mapInArrow(vote, "bits long").groupBy("bits").count().collect()
-    patterns = {(r["bits"], None): r["count"] for r in counted}
+    Every text is judged once: ``docs`` is written to the shared folder together with the votes."""
+    votes_col = unused("votes", docs)
+    text, bits = F.coalesce(F.col(text_col), F.lit("")), F.col(votes_col)
+    docs = stored(docs.withColumn(votes_col, F.pandas_udf(lambda texts: texts.map(votes), "long")(text)), "votes")
+    patterns = {(r[0], None): r[1] for r in docs.groupBy(bits).count().collect()}
 
-    def draw(rows: DataFrame, key: Column, n: int) -> DataFrame:
-        return rows.where(F.pmod(F.xxhash64(key), F.lit(2**30)) < int(min(1.0, train_docs / max(n, 1)) * 2**30))
+    def draw(rows: DataFrame, key: Column, most: float, n: int) -> DataFrame:
+        return rows.where(F.pmod(F.xxhash64(key), F.lit(2**30)) < int(min(1.0, most / max(n, 1)) * 2**30))
 
-    plain = docs.select(F.col(id_col).alias("id"), text.alias("t"))
+    plain = docs.select(F.col(id_col).alias("id"), text.alias("t"), bits.alias("bits"))
     labelled = 0 if labels is None else labels.count()
+    drawn = draw(plain, F.col("t"), train_docs / 2 if labelled else train_docs, sum(patterns.values())).withColumn("person", F.lit(None).cast("int"))
     if labelled:
         judged = labels.select(F.col(id_col).alias("id"), person_kind(F.col("quality"), F.col("toxic")).alias("person")).dropDuplicates(["id"])
-        drawn = plain.join(F.broadcast(draw(judged, F.col("id"), labelled)), "id").select("t", "person")
-    else:
-        drawn = draw(plain, F.col("t"), sum(patterns.values())).select("t", F.lit(None).cast("int"))
+        drawn = drawn.union(plain.join(F.broadcast(draw(judged, F.col("id"), train_docs / 2, labelled)), "id"))
 
     def example(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t.as_py() for t in batch.column(0)]
-            bits = [votes(t) for t in texts]
-            at = pa.array([features(t, b) for t, b in zip(texts, bits)], pa.list_(pa.int32()))
-            yield pa.RecordBatch.from_arrays([at, pa.array(bits, pa.int64()), batch.column(1)], ["at", "bits", "person"])
+            at = [features(t.as_py(), b.as_py()) for t, b in zip(batch.column(0), batch.column(1))]
+            yield pa.RecordBatch.from_arrays([pa.array(at, pa.list_(pa.int32())), *batch.columns[1:]], ["at", "bits", "person"])
 
-    table = drawn.mapInArrow(example, "at array<int>, bits long, person int").toArrow()
+    table = drawn.select("t", "bits", "person").mapInArrow(example, "at array<int>, bits long, person int").toArrow()
     keys = list(zip(table["bits"].to_pylist(), table["person"].to_pylist()))
-    kinds = estimate_kinds(dict(Counter(keys) | Counter(patterns)))
+    kinds = estimate_kinds(dict(Counter(k for k in keys if k[1] is not None) | Counter(patterns)))
     rows = [a.values.to_numpy() for a in table["at"]]
     fitted = train(rows, np.array([1 - kinds[k][0] for k in keys])).astype(np.float32)
     weights = docs.sparkSession.sparkContext.broadcast(fitted)
 
     @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
+    def score(texts: pd.Series, bits: pd.Series) -> pd.Series:
         w = weights.value
-        sums = np.array([w[features(t, votes(t))].sum() + w[-1] for t in texts], float)
+        sums = np.array([w[features(t, b)].sum() + w[-1] for t, b in zip(texts, bits)], float)
         return pd.Series(1 / (1 + np.exp(-np.clip(sums, -30, 30))))
 
-    return docs.withColumn(score_col, score(text))
+    return docs.withColumn(score_col, score(text, bits)).drop(votes_col)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame | None = None, max_score: float = 0.5, **options) -> DataFrame:
     """The rows of ``docs`` that are probably neither junk nor abuse, with their own columns.
     Options are those of ``score_quality``."""
-    name = "reject_score"
-    while name in docs.columns:
-        name += "_"
+    name = unused("reject_score", docs)
     return score_quality(docs, labels, score_col=name, **options).where(F.col(name) < max_score).drop(name)
