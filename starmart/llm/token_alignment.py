@@ -6,8 +6,8 @@ each turn, all tokens of a group soon point to its last one, where tokens of bot
 together. These steps are array operations over a few megabytes of text at a time.
 
 How many documents link two ids takes the whole corpus: each block of texts lists its pairs once,
-shuffles sum them, and the totals return to the blocks that asked. Token ids are stored meanwhile,
-so that no text is encoded twice.
+shuffles sum them, and the totals return to the blocks that asked. Each link is stored meanwhile as a
+place in its block's list, so that no text is encoded twice.
 """
 
 from __future__ import annotations
@@ -97,6 +97,11 @@ def before(sizes: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(sizes)])
 
 
+def link_type(n_pairs: int) -> type:
+    """The type of the places in a block's list of pairs, by which its links are stored."""
+    return np.uint16 if n_pairs <= 2**16 else np.uint32
+
+
 def align_block(known: Vocabularies, keys: list, texts: list[str]) -> dict:
     """Everything about a block of texts that does not depend on other blocks."""
     both = [known.encode(text) for text in texts]
@@ -116,8 +121,8 @@ def align_block(known: Vocabularies, keys: list, texts: list[str]) -> dict:
     digests = [hashlib.sha256(b"".join(written[i:j])[:-1]).hexdigest() if j > i else "" for i, j in zip(at, at[1:])]
     link_a, link_b = overlaps(ends_a, ends_b)
     doc = np.repeat(np.arange(len(both)), n_a)[link_a]
-    pairs = np.unique(doc << 32 | a[link_a].astype(np.int64) * len(known.length_b) + b[link_b]) & (2**32 - 1)
-    pairs, docs = np.unique(pairs, return_counts=True)
+    linked = a[link_a].astype(np.int64) * len(known.length_b) + b[link_b]
+    pairs, docs = np.unique(np.unique(doc << 32 | linked) & (2**32 - 1), return_counts=True)
     return {
         "keys": keys,
         "n_a": n_a,
@@ -125,8 +130,7 @@ def align_block(known: Vocabularies, keys: list, texts: list[str]) -> dict:
         "n_groups": np.diff(before(ends_group)[before(n_b)]),
         "n_links": np.bincount(doc, minlength=len(both)),
         "digests": digests,
-        "a": a.astype(np.uint32 if len(known.length_a) > 2**16 else np.uint16).tobytes(),
-        "b": b.astype(np.uint32 if len(known.length_b) > 2**16 else np.uint16).tobytes(),
+        "links": np.searchsorted(pairs, linked).astype(link_type(len(pairs))).tobytes(),
         "pairs": pairs,
         "docs": docs,
     }
@@ -145,7 +149,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str =
     ignored. A text is encoded whole, so a task needs about 100 times the bytes of its longest one. Both paths
     name files that every executor can open."""
     arrays = {"keys": pa.int64(), "n_a": pa.int64(), "n_b": pa.int64(), "n_groups": pa.int64(), "n_links": pa.int64()}
-    arrays = {name: pa.list_(t) for name, t in arrays.items()} | {"digests": pa.list_(pa.string()), "a": pa.binary(), "b": pa.binary()}
+    arrays = {name: pa.list_(t) for name, t in arrays.items()} | {"digests": pa.list_(pa.string()), "links": pa.binary()}
     arrays |= {"pairs": pa.list_(pa.int64()), "docs": pa.list_(pa.int64())}
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,7 +172,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str =
 
     lists = "keys array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, digests array<string>"
     texts = docs.select(F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit("")))
-    blocks = texts.mapInArrow(encode, f"{lists}, a binary, b binary, pairs array<long>, docs array<long>")
+    blocks = texts.mapInArrow(encode, f"{lists}, links binary, pairs array<long>, docs array<long>")
     blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
     listed = blocks.select("block", F.explode(F.arrays_zip("pairs", "docs")).alias("p")).select("block", F.col("p.pairs").alias("pair"), F.col("p.docs").alias("docs"))
     n_pieces = SentencePieceProcessor(model_file=piece_path).get_piece_size()
@@ -178,13 +182,10 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str =
     asked = listed.select(F.col("block").alias("of"), "pair").join(totals, "pair")
 
     def count(block: pa.Table, asked: pa.Table) -> pa.Table:
-        known, row = vocabularies(byte_path, piece_path), {c: block[c][0] for c in block.column_names}
-        a, b = (np.frombuffer(row[c].as_py(), np.uint32 if n > 2**16 else np.uint16).astype(np.int64) for c, n in (("a", len(known.length_a)), ("b", n_pieces)))
-        link_a, link_b = overlaps(np.cumsum(known.length_a[a]), np.cumsum(known.length_b[b]))
-        asked = asked.sort_by("pair")
-        place = np.searchsorted(asked["pair"].to_numpy(), a[link_a] * n_pieces + b[link_b])
+        row, asked = {c: block[c][0] for c in block.column_names}, asked.sort_by("pair")
+        links = np.frombuffer(row["links"].as_py(), link_type(len(asked)))
         at = before(row["n_links"].values.to_numpy())
-        n_best, count_sum = (np.diff(before(asked[c].to_numpy().astype(np.int64)[place])[at]) for c in ("best", "docs"))
+        n_best, count_sum = (np.diff(before(asked[c].to_numpy().astype(np.int64)[links])[at]) for c in ("best", "docs"))
         columns = [row[c].values for c in ("keys", "n_a", "n_b", "n_groups", "n_links")]
         names = [id_col, "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
         return pa.table([*columns, pa.array(n_best), pa.array(count_sum), row["digests"].values], names)
