@@ -88,3 +88,16 @@ def is_blank(c: str | Column) -> Column:
     """Null, or empty after trimming spaces."""
     c = col_of(c)
     return c.isNull() | (trim_spaces(c) == F.lit(""))
+
+
+def breaks_parsing(c: str | Column, dtype: T.DataType) -> Column:
+    """True where the parser of a date, integer or decimal column would fail the job: the text has the
+    accepted shape but stands for no value of ``dtype``."""
+    if isinstance(dtype, T.DateType):
+        day = F.try_to_date(trim_spaces(c), "yyyy-MM-dd")
+        broken = is_iso_date_text(c) & (day.isNull() | (F.year(day) < 1))
+    elif isinstance(dtype, T.DecimalType):
+        broken = is_decimal_text(c) & decimal_text(c).try_cast(dtype).isNull()
+    else:
+        broken = is_integer_text(c) & trim_spaces(c).try_cast(dtype).isNull()
+    return F.coalesce(broken, F.lit(False))

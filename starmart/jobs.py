@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import datetime as _dt
 import hashlib
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,10 +32,12 @@ from starmart.plans import corrections as K
 from starmart.plans import profiling as P
 from starmart.plans import reports as R
 from starmart.plans import warehouse as W
+from starmart.plans.conforming import conformed_fact, recall_scope
+from starmart.plans.deliveries import load_files, load_side_by_side
 from starmart.plans.history import product_history
 from starmart.rules import AliasRules, canonicalize
 from starmart.sources.raw import land_raw, read_batch_records, read_raw_csv, write_raw_csv
-from starmart.sources.storage import TableStore, new_scratch_path, path_exists, shared_dir
+from starmart.sources.storage import TableStore, listing, new_scratch_path, path_exists, shared_dir, written_once
 from starmart.streaming.ingest import (
     QUARANTINE_SCHEMA,
     StreamingStar,
@@ -70,11 +74,10 @@ def plant_registry(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_root(spark: SparkSession, source_dir: str) -> str:
-    """The warehouse folder of this application for one source folder and the files now in it, so
-    that a new delivery gives a new warehouse."""
-    tables = ("batch_records", "alias_rules")
-    files = sorted(f for t in tables for f in spark.read.parquet(table_path(source_dir, t)).inputFiles())
-    tag = hashlib.sha1("\n".join([source_dir.rstrip("/"), *files]).encode()).hexdigest()[:12]
+    """The warehouse folder of this application for one source folder and the files now in it (their names,
+    sizes and times), so that a new or replaced delivery gives a new warehouse."""
+    tables = [listing(spark, table_path(source_dir, t)) for t in ("batch_records", "alias_rules")]
+    tag = hashlib.sha1("\n".join([source_dir.rstrip("/"), *tables]).encode()).hexdigest()[:12]
     app = spark.sparkContext.applicationId.replace("/", "_")
     return f"{shared_dir(spark).rstrip('/')}/starmart-warehouse-{app}-{tag}"
 
@@ -283,8 +286,7 @@ def apply_batch_corrections(spark: SparkSession, source_dir: str, root: str | No
 
 def _on_corrected_fact(analysis):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        root = _CORRECTED.get(warehouse_root(spark, source_dir))
-        return analysis(K.current_fact(TableStore(spark, root)) if root else apply_batch_corrections(spark, source_dir))
+        return analysis(corrected_fact(spark, source_dir))
 
     job.__name__ = analysis.__name__
     job.__doc__ = analysis.__doc__
@@ -296,6 +298,72 @@ emissions_gap_estimate = _on_corrected_fact(K.emissions_gap_estimate)
 energy_baseline_savings = _on_corrected_fact(K.energy_baseline_savings)
 
 
+def corrected_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact of ``apply_batch_corrections``, as stored earlier in this application for the same files."""
+    root = _CORRECTED.get(warehouse_root(spark, source_dir))
+    return K.current_fact(TableStore(spark, root)) if root else apply_batch_corrections(spark, source_dir)
+
+
+def withdraw_export_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The corrected fact after all files with a line received in March 2024 were taken out again."""
+    store = TableStore(spark, new_scratch_path(spark, "withdrawal"))
+    lines = written_once(clean(spark, source_dir, keep=("received_at", "source_file")), "delivered-lines")
+    K.apply_corrections(store, lines)
+    in_march = F.date_trunc("month", "received_at") == F.lit("2024-03-01").cast("timestamp")
+    wrong = lines.where(in_march).select("source_file").distinct().withColumn("wrong", F.lit(True))
+    K.withdraw(store, lines.join(wrong, "source_file", "left"), F.col("wrong"))
+    return K.current_fact(store)
+
+
+def emissions_restatement_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly plant emissions as first reported, and what late and corrected batches changed since."""
+    return K.emissions_restatement(clean(spark, source_dir, keep=("received_at",)))
+
+
+def conform_plants_and_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The corrected fact with one plant for each exporting site and known SKUs where a product's name tells them."""
+    return conformed_fact(clean(spark, source_dir, keep=("received_at", "source_file")))
+
+
+def product_recall_scope(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Batches to hold back because one of the same plant and product failed its test around the same days."""
+    return recall_scope(conform_plants_and_products(spark, source_dir))
+
+
+def look_up_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four searches as analysts make them, each reading a part of the corrected fact only: for the last
+    product of the catalog, the first registered plant, March 2024, and the first batch of that month."""
+    store = TableStore(spark, new_scratch_path(spark, "lookups"))
+    fact = K.store_for_lookups(store, corrected_fact(spark, source_dir))
+    product = product_catalog(spark, source_dir).agg(F.max("sku_code")).first()[0]
+    plant = plant_registry(spark, source_dir).select(*S.PLANT_KEY).orderBy("plant_id").first() or [None] * 3
+    in_march = F.col("date_id").between(20240301, 20240331)
+    batch = fact.where(in_march).agg(F.min("batch_number")).first()[0]
+    found = {
+        "product": F.col("sku_code") == F.lit(product),
+        "plant": reduce(and_, [F.col(c) == F.lit(v) for c, v in zip(S.PLANT_KEY, plant)]),
+        "date": in_march,
+        "batch": F.col("batch_number") == F.lit(batch),
+    }
+    return reduce(DataFrame.unionAll, [fact.where(rows).select(F.lit(name).alias("lookup"), "*") for name, rows in found.items()])
+
+
+def load_files_under_constraints(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Loads every export file that has no bad value into a warehouse, and reports on each file. With the
+    ``root`` of an earlier call, the warehouse there is loaded again."""
+    store = TableStore(spark, root or new_scratch_path(spark, "files"))
+    return load_files(store, batch_records(spark, source_dir), alias_rules(spark, source_dir))
+
+
+def concurrent_site_loads(spark: SparkSession, source_dir: str, loads: int = 4) -> DataFrame:
+    """Loads all export files by several jobs at the same time into one warehouse, which holds the catalog's
+    products and the registered plants beforehand, and returns its fact."""
+    store = TableStore(spark, new_scratch_path(spark, "side-by-side"))
+    W.seed_dimensions(store, product_catalog(spark, source_dir), plant_registry(spark, source_dir))
+    lines, number = batch_records(spark, source_dir), F.pmod(F.xxhash64("source_file"), F.lit(loads))
+    return load_side_by_side(store, {f"site-{k}": lines.where(number == k) for k in range(loads)}, alias_rules(spark, source_dir))
+
+
 def assign_batch_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     numbers = trim_batch_numbers(spark, source_dir).select("batch_number").distinct()
     return assign_surrogate_keys(numbers, ("batch_number",), "batch_id", 1).select("batch_number", "batch_id")

@@ -74,21 +74,12 @@ def check_varchar_lengths(tables: Mapping[str, DataFrame], limits=S.VARCHAR_LIMI
         by_table.setdefault(name, []).append((col, limit))
     frames = []
     for name, cols in by_table.items():
-        aggs: list[Column] = []
+        found = []
         for col, limit in cols:
             n = F.char_length(F.col(col))
-            aggs += [F.max(n).alias(f"{col}__max"), F.count_if(n > limit).alias(f"{col}__over")]
-        row = tables[name].agg(*aggs)
-        for col, limit in cols:
-            frames.append(
-                row.select(
-                    F.lit(name).alias("table_name"),
-                    F.lit(col).alias("column_name"),
-                    F.lit(limit).cast(T.IntegerType()).alias("limit"),
-                    F.col(f"{col}__max").cast(T.IntegerType()).alias("max_length"),
-                    F.col(f"{col}__over").cast(T.LongType()).alias("too_long"),
-                )
-            )
+            counts = (F.max(n).cast("int").alias("max_length"), F.count_if(n > limit).alias("too_long"))
+            found.append(F.struct(F.lit(col).alias("column_name"), F.lit(limit).cast("int").alias("limit"), *counts))
+        frames.append(tables[name].agg(F.array(*found).alias("found")).select(F.lit(name).alias("table_name"), F.inline("found")))
     return _union(frames)
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from starmart import schemas as S
 from starmart.operators.cleanse import KEY_DEFAULTS
+from starmart.operators.layout import along_curve, bloom_filters
 from starmart.sources.storage import TableStore, path_exists, written_once
 
 KEY = list(S.FACT_NATURAL_KEY)
@@ -34,6 +35,20 @@ def numbered() -> Column:
     return F.col("batch_number") != KEY_DEFAULTS["batch_number"]
 
 
+def first_and_last(suffix: str = "", among: Column | None = None) -> list[Column]:
+    """A key's first and last report (``among`` some of its rows), as aggregates. Negated measures make the
+    greatest ones the smallest among the earliest."""
+    negated = F.struct("received_at", *[(-F.col(m)).alias(m) for m in S.MEASURES])
+    each = ((F.min, "first", negated), (F.max, "last", F.struct("received_at", *S.MEASURES)))
+    return [pick(report if among is None else F.when(among, report)).alias(name + suffix) for pick, name, report in each]
+
+
+def measure_used(name: str, suffix: str = "") -> Column:
+    """A measure of the report that counts: the last one, or the first for batches without a number."""
+    value = F.when(numbered(), F.col(f"last{suffix}.{name}")).otherwise(-F.col(f"first{suffix}.{name}"))
+    return value.cast(S.FACT_SCHEMA[name].dataType)
+
+
 def apply_corrections(store: TableStore, rows: DataFrame) -> None:
     """Takes cleaned ``rows``, which carry ``received_at``, over into ``store``: every fact key with its
     first and last report and their number, and the reports that a later one replaced.
@@ -45,13 +60,7 @@ def apply_corrections(store: TableStore, rows: DataFrame) -> None:
     delivered = written_once(delivered, "delivered-reports")
     months = [r[0] for r in delivered.select("month").distinct().collect()]
 
-    # Negated measures make the greatest ones the smallest among the earliest.
-    negated = [(-F.col(m)).alias(m) for m in S.MEASURES]
-    states = delivered.groupBy("month", *KEY).agg(
-        F.min(F.struct("received_at", *negated)).alias("first"),
-        F.max(F.struct("received_at", *S.MEASURES)).alias("last"),
-        F.sum("n").alias("reports"),
-    )
+    states = delivered.groupBy("month", *KEY).agg(*first_and_last(), F.sum("n").alias("reports"))
     held = _months_of(store, REPORTS, states, months)
     merged = states.unionByName(held).groupBy("month", *KEY).agg(
         F.min("first").alias("first"), F.max("last").alias("last"), F.sum("reports").alias("reports")
@@ -80,18 +89,48 @@ def _by_month(df: DataFrame):
 def current_fact(store: TableStore) -> DataFrame:
     """One row per fact key with the measures of its last report (of its first for unnumbered batches),
     when that arrived, how many ``reports`` there were, and whether they ``corrected`` a measure."""
-    state = store.spark.read.parquet(store.path(REPORTS))
-    first = {m: -F.col(f"first.{m}") for m in S.MEASURES}
-    used = {m: F.when(numbered(), F.col(f"last.{m}")).otherwise(first[m]) for m in S.MEASURES}
+    return fact_of_reports(store.spark.read.parquet(store.path(REPORTS)).where("reports > 0"))
+
+
+def fact_of_reports(state: DataFrame) -> DataFrame:
+    """The fact that ``state`` (first and last report of each key, and their number) stands for."""
     return state.select(
         *KEY,
-        *[used[m].cast(S.FACT_SCHEMA[m].dataType).alias(m) for m in S.MEASURES],
+        *[measure_used(m).alias(m) for m in S.MEASURES],
         F.when(numbered(), F.col("last.received_at")).otherwise(F.col("first.received_at")).alias("received_at"),
         "reports",
-        reduce(or_, [used[m] != first[m] for m in S.MEASURES]).alias("corrected"),
+        reduce(or_, [measure_used(m) != -F.col(f"first.{m}") for m in S.MEASURES]).alias("corrected"),
     )
 
 
+def withdraw(store: TableStore, rows: DataFrame, wrong: Column) -> None:
+    """Takes the reports where ``wrong`` is true out of ``store`` again. ``rows`` are all cleaned lines delivered so
+    far. Only keys that a withdrawn line reported are formed anew, from the lines that remain. A key without
+    any keeps a row with 0 reports, which stands for no fact; delivering its lines again restores it.
+    The history of replaced measures stays as it is."""
+    month = F.floor(F.col("date_id") / 100).cast("int").alias("month")
+    judged = rows.select(month, *REPORT[1:], F.coalesce(wrong, F.lit(False)).alias("wrong"))
+    keys = written_once(judged.where("wrong").select("month", *KEY).distinct(), "withdrawn-keys")
+    months = [r[0] for r in keys.select("month").distinct().collect()]
+    remaining = F.count_if(~F.col("wrong")).alias("reports")
+    anew = judged.join(keys, ["month", *KEY], "left_semi").groupBy("month", *KEY).agg(*first_and_last(among=~F.col("wrong")), remaining)
+    others = _months_of(store, REPORTS, anew, months).join(keys, ["month", *KEY], "left_anti")
+    merged = written_once(others.unionByName(anew), "reports-without-withdrawn")
+    _by_month(merged).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(store.path(REPORTS))
+
+
+LOOKUP_TABLE = "facts_by_curve"
+SEARCHED = ("plant_name", "sku_code")
+
+
+def store_for_lookups(store: TableStore, fact: DataFrame) -> DataFrame:
+    """Stores a fact with natural keys for quick selection by day, product, plant or batch, and returns it
+    as read from there."""
+    laid_out = along_curve(fact.select(*KEY, *S.MEASURES), "date_id", SEARCHED)
+    store.switch({LOOKUP_TABLE: store.stage(LOOKUP_TABLE, laid_out, options=bloom_filters((*SEARCHED, "batch_number")))})
+    return store.read(LOOKUP_TABLE)
+
+
 def _double(c: str | Column) -> Column:
     return (F.col(c) if isinstance(c, str) else c).cast("double")
 
@@ -187,3 +226,25 @@ def energy_baseline_savings(fact: DataFrame, baseline_year: int = 2022) -> DataF
         F.round(saved, 3).alias("saved_kwh"),
         F.round(so_far, 3).alias("cumulative_saved_kwh"),
     )
+
+
+def emissions_restatement(rows: DataFrame) -> DataFrame:
+    """How the emissions of each plant member and month changed since the month closed, seven days after its
+    end: by batches that arrived late and by corrections of batches known then. ``rows`` are cleaned
+    lines with ``received_at``; both states of every fact come from one aggregation."""
+    month = F.trunc("production_date", "month")
+    closed = F.date_add(F.add_months(month, 1), 7).cast(T.TimestampNTZType())
+    known = first_and_last("_then", among=F.col("received_at") < closed)
+    facts = rows.groupBy(*KEY, month.alias("month")).agg(*first_and_last(), *known)
+    emissions = "carbon_emissions_kg_co2e"
+    now, then = F.col("now"), F.col("then")
+    facts = facts.select(*MEMBER, "month", measure_used(emissions).alias("now"), measure_used(emissions, "_then").alias("then"))
+    total = lambda value: F.coalesce(F.sum(value), F.lit(0)).cast(SUM_TYPE)
+    return facts.groupBy(*MEMBER, "month").agg(
+        total(then).alias("reported"),
+        total(F.when(then.isNull(), now)).alias("late"),
+        total(now - then).alias("corrected"),
+        total(now).alias("current"),
+        F.count_if(then.isNull()).alias("late_batches"),
+        F.count_if(then != now).alias("corrected_batches"),
+    )

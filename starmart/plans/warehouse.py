@@ -25,7 +25,7 @@ from starmart.operators.cleanse import KEY_DEFAULTS
 from starmart.operators.keys import assign_surrogate_keys, distinct_members, lookup_keys, max_id, pick_one_per_key
 from starmart.rules import AliasRules
 from starmart.sources.raw import land_raw, read_raw_csv
-from starmart.sources.storage import TableStore, written_once
+from starmart.sources.storage import TableStore, constrained, written_once
 
 # Batch numbers known to hold many rows: the placeholder shared by all blank numbers.
 HOT_BATCH_NUMBERS = (KEY_DEFAULTS["batch_number"],)
@@ -222,35 +222,36 @@ def load_delivery(store: TableStore, clean: DataFrame, fresh: bool = False, retu
     ``fresh`` every table starts empty. Returns the inserted fact rows with natural keys
     (read back from a staged copy) unless ``return_rows`` is false.
 
-    Every step is insert-if-absent against what is stored, so rerunning the same delivery, or
-    resuming one that stopped half-way, adds nothing twice. New fact rows are laid out by day,
-    plant and product, so that later loads and reports of some days skip the other files."""
+    All new rows are written aside first and must meet the declared types and lengths; only then does any
+    table change. Loads of one store wait for each other there, so no id is given out twice. Every step
+    is insert-if-absent against what is stored, so rerunning the same delivery, or resuming one that
+    stopped half-way, adds nothing twice. New fact rows are laid out by day, plant and product, so
+    that later loads and reports of some days skip the other files."""
     lines = written_once(one_row_per_fact_key(clean), "delivered-facts")
-    for name in DIMENSION_TABLES:
-        existing = None if fresh else store.read(name)
-        new = new_members(lines, existing, name)
+    fits = (lambda df, name: df) if fresh else constrained  # a fresh star is checked as a whole
+    with store.exclusive("load"):
+        held = {name: None if fresh else store.read(name) for name in STAR_TABLES}
+        staged = {name: store.stage(name, fits(new_members(lines, held[name], name), name)) for name in DIMENSION_TABLES}
+        new = {name: store.spark.read.parquet(f"{store.root}/{folder}") for name, folder in staged.items()}
+        dims = Dimensions(*(new[name] if fresh else held[name].unionByName(new[name]) for name in DIMENSION_TABLES))
+        inserted = written_once(with_surrogate_ids(lines, dims, held[S.FACT_TABLE]), "inserted-facts")
+        by_day = fits(fact_table_columns(inserted), S.FACT_TABLE).repartitionByRange(*FACT_LAYOUT)
         if fresh:
-            store.write(name, new)
+            store.switch(staged | {S.FACT_TABLE: store.stage(S.FACT_TABLE, by_day, sort_by=FACT_LAYOUT)})
         else:
-            store.append(name, new)
-    dims = read_dimensions(store)
-    old_fact = None if fresh else store.read(S.FACT_TABLE)
-    inserted = written_once(with_surrogate_ids(lines, dims, old_fact), "inserted-facts")
-    by_day = fact_table_columns(inserted).repartitionByRange(*FACT_LAYOUT)
-    store.write(S.FACT_TABLE, by_day, sort_by=FACT_LAYOUT, mode="overwrite" if fresh else "append")
+            for name in DIMENSION_TABLES:
+                store.append(name, new[name])
+            store.append(S.FACT_TABLE, by_day, sort_by=FACT_LAYOUT)
     return inserted if return_rows else None
 
 
 def seed_dimensions(store: TableStore, product_catalog: DataFrame | None, plant_registry: DataFrame | None) -> None:
     """Starts a star with the given existing product and plant members and empty other tables."""
-    spark = store.spark
-    for name, schema in S.DIMENSION_SCHEMAS.items():
-        store.write(name, spark.createDataFrame([], schema))
-    store.write(S.FACT_TABLE, spark.createDataFrame([], S.FACT_SCHEMA))
-    if product_catalog is not None:
-        store.write("product_dim", product_catalog.select(*S.PRODUCT_DIM_SCHEMA.fieldNames()))
-    if plant_registry is not None:
-        store.write("plant_dim", plant_registry.select(*S.PLANT_DIM_SCHEMA.fieldNames()))
+    given = {"product_dim": product_catalog, "plant_dim": plant_registry}
+    schemas = S.DIMENSION_SCHEMAS | {S.FACT_TABLE: S.FACT_SCHEMA}
+    empty = {name: store.spark.createDataFrame([], schema) for name, schema in schemas.items()}
+    tables = empty | {name: df.select(*schemas[name].fieldNames()) for name, df in given.items() if df is not None}
+    store.switch({name: store.stage(name, df) for name, df in tables.items()})
 
 
 def load_star_from_clean(store: TableStore, clean_table: str = "clean_staging") -> DataFrame:
@@ -293,15 +294,14 @@ def rebuild_warehouse(spark: SparkSession, batch_records: DataFrame, rules: Alia
     """Rerunnable full refresh of the warehouse under ``root``: land the raw lines, clean them,
     load the dimensions and the fact, check integrity (failing on any violation) and report
     the row count of every table. All tables are built and checked beside the present ones, which
-    they replace only then."""
+    they then replace all at once."""
     store, fresh = TableStore(spark, root), TableStore(spark, f"{root.rstrip('/')}/_next/{uuid.uuid4().hex[:12]}")
     raw = land_raw(batch_records, fresh)
     fresh.write("clean_staging", clean_batches(raw, rules))
     load_star_from_clean(fresh)
     assert_integrity(fresh)
     names = ("raw_staging", "clean_staging") + STAR_TABLES
-    for name in names:
-        store.adopt(name, fresh.path(name))
+    store.switch({name: fresh.path(name)[len(store.root) + 1 :] for name in names})
     return table_counts(store, names)
 
 
@@ -311,7 +311,7 @@ FLAT_VIEW = "batch_quality_flat"
 def publish(store: TableStore, database: str) -> None:
     """Makes the warehouse tables readable by their names in ``database``, and with them the view
     ``batch_quality_flat``: every fact row with the attributes of its date, batch, plant and product.
-    The view joins when it is read, so it always shows the present tables."""
+    The view joins when it is read. After tables were replaced, publishing again points the names to them."""
     store.register(database, STAR_TABLES)
     columns = [f"{t}.{c}" for t in ("date_dim", "batch_dim", "plant_dim", "product_dim") for c in S.DIMENSION_SCHEMAS[t].fieldNames() if not c.endswith("_id")]
     columns += [f"fact.{m}" for m in S.MEASURES]

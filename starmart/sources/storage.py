@@ -8,10 +8,20 @@ machine-local folder.
 
 from __future__ import annotations
 
+import json
 import tempfile
+import threading
+import time
 import uuid
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from types import MappingProxyType
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starmart import schemas as S
 
@@ -52,56 +62,145 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def listing(spark: SparkSession, path: str) -> str:
+    """Names, sizes and modification times of the file ``path`` or of the files in that folder."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(target)
+    return "\n".join(sorted(f"{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}" for f in found))
+
+
 #: Property of the named tables that stand for a store's tables.
 REGISTERED = "starmart.registered"
+#: Small numbered files that say in which folder each table lies. The newest counts.
+VERSIONS = "_versions"
+#: Folders that this run wrote, with the time at which another took their place, if one did.
+_WRITTEN: dict[str, float | None] = {}
+#: Threads of this process queue here first, because a local file system looks and creates in two steps.
+_QUEUES: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
+
+
+def constrained(df: DataFrame, name: str) -> DataFrame:
+    """``df`` in the declared columns and types of the table ``name``. Like an insert into a database, a
+    job fails at a null, at a value that does not fit its type and at a text over its declared length."""
+    limits = {column: limit for table, column, limit in S.VARCHAR_LIMITS if table == name}
+
+    def checked(field: T.StructField):
+        value = F.col(field.name).cast(field.dataType)
+        wrong = lambda what: F.raise_error(F.lit(f"{name}.{field.name}: {what}")).cast(field.dataType)
+        held = F.when(value.isNull(), wrong("null, or not of the declared type"))
+        if field.name in limits:
+            held = held.when(F.char_length(value) > limits[field.name], wrong(f"over {limits[field.name]} characters"))
+        return held.otherwise(value).alias(field.name)
+
+    return df.select(*[checked(f) for f in S.WAREHOUSE_SCHEMAS[name].fields])
 
 
 class TableStore:
-    """Parquet tables under one root folder, one sub-folder per table.
+    """Parquet tables under one root folder.
 
-    ``write`` replaces a table (optionally partitioned and sorted inside files so that Parquet
-    statistics skip data), ``append`` adds rows, and ``read`` returns the table with its
-    declared schema when the library declares one.
+    Every version of a table has a folder of its own, and one small file names the present folders of all
+    tables. ``switch`` puts a new such file in place, so several tables change at the same moment or,
+    if a job stops before, not at all. ``write`` replaces a table (optionally partitioned and sorted
+    inside files so that Parquet statistics skip data), ``append`` adds rows, and ``read`` returns the
+    table with its declared schema when the library declares one.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def _file(self, path: str):
+        """The file system of ``path`` and the path, as objects of the cluster's storage library."""
+        target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/{path}")
+        return target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), target
+
+    def _present(self) -> tuple[int, dict[str, str]]:
+        """The newest version file's number and content. One that is still being written does not count."""
+        files, folder = self._file(VERSIONS)
+        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        for name in sorted((n for n in names if n.isdigit()), reverse=True):
+            stream = files.open(self._file(f"{VERSIONS}/{name}")[1])
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            stream.close()
+            if text.endswith("}"):
+                return int(name), json.loads(text)
+        return 0, {}
+
+    def _create(self, path: str, text: str) -> bool:
+        """Writes a small file unless there is one already, and says whether it did."""
+        files, target = self._file(path)
+        try:
+            stream = files.create(target, False)
+        except Py4JJavaError as error:
+            if "AlreadyExists" in str(error.java_exception):
+                return False
+            raise
+        stream.write(text.encode())
+        stream.close()
+        return True
+
+    @contextmanager
+    def exclusive(self, what: str, wait_seconds: float = 7200) -> Iterator[None]:
+        """Lets one job at a time do ``what``, also among several applications. The others wait for a file
+        that only one of them can create. A lost application leaves that file behind; after
+        ``wait_seconds`` the error names it, to be deleted by hand."""
+        path = f"_locks/{what}"
+        with _QUEUES[f"{self.root}/{path}"]:
+            until = time.time() + wait_seconds
+            while not self._create(path, ""):
+                if time.time() > until:
+                    raise TimeoutError(f"another job holds {self.root}/{path}, or was lost while it did")
+                time.sleep(0.5)
+            try:
+                yield
+            finally:
+                files, target = self._file(path)
+                files.delete(target, False)
+
     def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def write(
-        self,
-        name: str,
-        df: DataFrame,
-        partition_by: tuple[str, ...] = (),
-        sort_by: tuple[str, ...] = (),
-        mode: str = "overwrite",
-    ) -> None:
-        out = df.sortWithinPartitions(*sort_by) if sort_by else df
-        replace = mode == "overwrite"
-        target = f"{self.root}/_next/{name}-{uuid.uuid4().hex[:12]}" if replace else self.path(name)
-        writer = out.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        if replace:
-            self.adopt(name, target)
-
-    def adopt(self, name: str, written: str) -> None:
-        """Makes the finished table at ``written`` the table ``name``. The version before it moves to
-        ``_old`` under the root, so a failed write never costs a table."""
-        jvm = self.spark.sparkContext._jvm
-        new, now = jvm.org.apache.hadoop.fs.Path(written), jvm.org.apache.hadoop.fs.Path(self.path(name))
-        old = jvm.org.apache.hadoop.fs.Path(f"{self.root}/_old/{name}-{uuid.uuid4().hex[:12]}")
-        fs = now.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        fs.mkdirs(old.getParent())
-        if fs.exists(now) and not fs.rename(now, old):
-            raise OSError(f"cannot set aside {now}")
-        if not fs.rename(new, now):
-            raise OSError(f"cannot move {new} to {now}")
-        self.spark.catalog.refreshByPath(self.path(name))
+        return f"{self.root}/{self._present()[1].get(name, name)}"
+
+    def stage(
+        self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = (), options: Mapping[str, str] = MappingProxyType({})
+    ) -> str:
+        """Writes a new version of a table beside the present one and returns its folder for ``switch``."""
+        folder = f"{name}-{uuid.uuid4().hex[:12]}"
+        _WRITTEN[f"{self.root}/{folder}"] = None
+        self._save(df, folder, partition_by, sort_by, options)
+        return folder
+
+    def _save(self, df: DataFrame, folder: str, partition_by: tuple[str, ...], sort_by: tuple[str, ...], options: Mapping[str, str]) -> None:
+        writer = (df.sortWithinPartitions(*sort_by) if sort_by else df).write.mode("append").options(**options)
+        (writer.partitionBy(*partition_by) if partition_by else writer).parquet(f"{self.root}/{folder}")
+
+    def switch(self, folders: Mapping[str, str]) -> None:
+        """Makes finished folders (relative to the root) the present versions of their tables, all at once.
+        Version numbers are taken by creating a file that must not exist, so of two jobs that switch
+        at the same time the later one starts from what the earlier one left."""
+        while True:
+            number, before = self._present()
+            if self._create(f"{VERSIONS}/{number + 1:012d}", json.dumps(before | dict(folders))):
+                break
+            time.sleep(0.1)
+        for name in folders:
+            old = f"{self.root}/{before.get(name, name)}"
+            if old in _WRITTEN:
+                _WRITTEN[old] = time.time()
+            self.spark.catalog.refreshByPath(self.path(name))
+
+    def remove_replaced(self, after_seconds: float = 86_400) -> list[str]:
+        """Deletes table versions that this run wrote and replaced at least so long ago, and returns them.
+        Versions of other runs stay; what the newest version file does not name can be deleted by hand."""
+        due = [p for p, t in _WRITTEN.items() if p.startswith(f"{self.root}/") and t is not None and t <= time.time() - after_seconds]
+        for path in due:
+            files, target = self._file(path[len(self.root) + 1 :])
+            files.delete(target, True)
+            del _WRITTEN[path]
+        return due
+
+    def write(self, name: str, df: DataFrame, partition_by: tuple[str, ...] = (), sort_by: tuple[str, ...] = ()) -> None:
+        """Replaces a table once its new version is complete."""
+        self.switch({name: self.stage(name, df, partition_by, sort_by)})
 
     def register(self, database: str, names: tuple[str, ...]) -> None:
         """Makes tables readable by name, as ``database.name``. A name that another store registered now
@@ -117,8 +216,10 @@ class TableStore:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
             self.spark.catalog.refreshTable(f"{database}.{name}")
 
-    def append(self, name: str, df: DataFrame) -> None:
-        self.write(name, df, mode="append")
+    def append(self, name: str, df: DataFrame, sort_by: tuple[str, ...] = ()) -> None:
+        """Adds rows. Those of a declared table must meet its ``constrained`` columns, else none is added."""
+        rows = constrained(df, name) if name in S.WAREHOUSE_SCHEMAS else df
+        self._save(rows, self._present()[1].get(name, name), (), sort_by, {})
 
     def read(self, name: str) -> DataFrame:
         reader = self.spark.read
