@@ -320,6 +320,11 @@ def emissions_restatement_report(spark: SparkSession, source_dir: str) -> DataFr
     return K.emissions_restatement(clean(spark, source_dir, keep=("received_at",)))
 
 
+def forecast_plant_emissions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly emissions of each plant expected for the year from July 2024, beside the actual ones."""
+    return K.forecast_emissions(clean(spark, source_dir, keep=("received_at",)), _dt.date(2024, 7, 1))
+
+
 def conform_plants_and_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """The corrected fact with one plant for each exporting site and known SKUs where a product's name tells them."""
     return conformed_fact(clean(spark, source_dir, keep=("received_at", "source_file")))

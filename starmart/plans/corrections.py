@@ -10,6 +10,7 @@ Both tables are partitioned by production month. A delivery reads and writes its
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 from operator import or_
 
@@ -248,3 +249,35 @@ def emissions_restatement(rows: DataFrame) -> DataFrame:
         F.count_if(then.isNull()).alias("late_batches"),
         F.count_if(then != now).alias("corrected_batches"),
     )
+
+
+def forecast_emissions(rows: DataFrame, start: dt.date) -> DataFrame:
+    """Each plant's monthly emissions expected for the year from ``start``, beside the actual ones.
+
+    A single plant's month says little, so the season is taken from all plants together: how each calendar
+    month differs from the mean of its year, over the last three years. It scales the plant's own
+    mean of the last twelve months. Only lines received before ``start`` shape the forecast."""
+    first_month = start.year * 12 + start.month - 1
+    known = F.col("received_at") < F.lit(start).cast(T.TimestampNTZType())
+    facts = rows.groupBy(*KEY).agg(*first_and_last(), *first_and_last("_then", among=known))
+    month = (F.floor(F.col("date_id") / 10000) * 12 + F.floor(F.col("date_id") / 100) % 100 - 1).alias("m")
+    emissions = [measure_used("carbon_emissions_kg_co2e", suffix).alias(name) for suffix, name in (("", "now"), ("_then", "then"))]
+    monthly = facts.select("plant_name", month, *emissions).groupBy("plant_name", "m")
+    monthly = written_once(monthly.agg(F.sum("now").cast(SUM_TYPE).alias("actual"), F.sum("then").cast(SUM_TYPE).alias("past")), "monthly-emissions")
+
+    year = F.floor((F.lit(first_month - 1) - F.col("m")) / 12)
+    past = monthly.where(F.col("m").between(first_month - 36, first_month - 1) & F.col("past").isNotNull())
+    totals = past.groupBy("m", year.alias("ago")).agg(_double(F.sum("past")).alias("total"))
+    of_year = F.sum("total").over(Window.partitionBy("ago"))
+    shares = totals.select((F.col("m") % 12).alias("season"), "ago", (12 * F.col("total") / F.nullif(of_year, F.lit(0.0))).alias("share"))
+    years = F.lit(max(1, shares.where("share is not null").select("ago").distinct().count()))
+    seasons = shares.groupBy("season").agg((F.sum("share") / years).alias("factor"))
+    levels = past.where(F.col("m") >= first_month - 12).groupBy("plant_name").agg((_double(F.sum("past")) / 12).alias("level"))
+    coming = levels.withColumn("m", F.explode(F.sequence(F.lit(first_month), F.lit(first_month + 11)))).withColumn("season", F.col("m") % 12)
+    found = coming.join(seasons, "season", "left").join(monthly.select("plant_name", F.col("m").cast("int").alias("m"), "actual"), ["plant_name", "m"], "left")
+    return found.select(
+        "plant_name",
+        F.make_date(F.floor(F.col("m") / 12).cast("int"), (F.col("m") % 12 + 1).cast("int"), F.lit(1)).alias("month"),
+        (F.col("level") * F.coalesce("factor", F.lit(0.0))).alias("forecast"),
+        F.coalesce("actual", F.lit(0)).cast(SUM_TYPE).alias("actual"),
+    )

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from starmart import jobs
 from starmart.operators.cleanse import clean_rows
 from starmart.plans import corrections as K
 from starmart.plans import profiling as P
@@ -113,3 +114,17 @@ def test_flat_view_shows_the_present_warehouse(spark, scratch):
     with pytest.raises(ValueError):
         store.register("flat_view_test", ("own",))
     spark.sql("DROP DATABASE flat_view_test CASCADE")
+
+
+def test_forecast_beats_repeating_last_year(spark, small_dir):
+    """Held-out months: the errors of the forecast against those of the same month a year before."""
+    rows = jobs.clean(spark, small_dir, keep=("received_at",)).cache()
+    start = dt.date(2024, 7, 1)
+    got = K.forecast_emissions(rows, start).collect()
+    early = K.forecast_emissions(rows.where(F.col("received_at") < F.lit(start).cast("timestamp_ntz")), start).collect()
+    plain = lambda found: {(r.plant_name, r.month): round(r.forecast, 6) for r in found}
+    assert plain(got) == plain(early) and min(plain(got).values()) >= 0
+    before = {(r.plant_name, r.month.replace(year=r.month.year + 1)): r.actual for r in K.forecast_emissions(rows, start.replace(year=2023)).collect()}
+    errors = [(abs(float(r.actual) - r.forecast), abs(float(r.actual - before.get((r.plant_name, r.month), 0)))) for r in got]
+    assert sum(e for e, _ in errors) < 0.95 * sum(e for _, e in errors)
+    assert len(got) == 12 * len({r.plant_name for r in got})
