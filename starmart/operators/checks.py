@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,6 +67,11 @@ def check_foreign_keys(tables: Mapping[str, DataFrame], refs=S.FOREIGN_KEYS, fac
     return _union(frames)
 
 
+def over_limits(columns: Sequence[str] = S.CLEAN_COLUMNS) -> Column:
+    """Whether a cleaned line has a text over its declared maximum length."""
+    return reduce(or_, [F.char_length(c) > limit for _, c, limit in S.VARCHAR_LIMITS if c in columns])
+
+
 def check_varchar_lengths(tables: Mapping[str, DataFrame], limits=S.VARCHAR_LIMITS) -> DataFrame:
     """Longest value and count of values over the declared maximum, per limited column.
     Lengths count Unicode characters."""

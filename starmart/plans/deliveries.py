@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from starmart import schemas as S
 from starmart.functions.parse import breaks_parsing
+from starmart.operators.checks import over_limits
 from starmart.operators.cleanse import clean_rows
 from starmart.plans import warehouse as W
 from starmart.rules import AliasRules
@@ -36,9 +37,8 @@ def load_files(store: TableStore, lines: DataFrame, rules: AliasRules) -> DataFr
     keys whose earliest line it has (of files that arrived together, the first by name)."""
     unreadable = reduce(or_, [breaks_parsing(c, t) for c, t in PARSED.items()])
     judged = lines.withColumn("unreadable", unreadable)
-    too_long = reduce(or_, [F.char_length(c) > limit for _, c, limit in S.VARCHAR_LIMITS if c in S.CLEAN_COLUMNS])
     clean = clean_rows(judged.where(~F.col("unreadable")), rules, keep=("source_file", "received_at"))
-    clean = written_once(clean.withColumn("too_long", too_long), "cleaned-lines")
+    clean = written_once(clean.withColumn("too_long", over_limits()), "cleaned-lines")
 
     bad = judged.where("unreadable").select("source_file").unionAll(clean.where("too_long").select("source_file"))
     bad = written_once(bad.groupBy("source_file").agg(F.count(F.lit(1)).alias("bad_lines")), "refused-files")

@@ -62,6 +62,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
 
 
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in the folder ``path``."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(target)
+    return [f.getPath().getName() for f in found]
+
+
 def listing(spark: SparkSession, path: str) -> str:
     """Names, sizes and modification times of the file ``path`` or of the files in that folder."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

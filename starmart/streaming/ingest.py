@@ -14,6 +14,9 @@ resumes where it left off:
 ``foreachBatch`` jobs write each micro-batch into its own ``epoch=N`` sub-folder with
 overwrite, and compute "already present" only from earlier epochs. A micro-batch that is
 re-run after a failure therefore replaces its own output instead of adding to it.
+
+A star's epochs are merged ten by ten, and those merged folders again, so that the next micro-batch
+reads at most nine folders for each digit of its number.
 """
 
 from __future__ import annotations
@@ -25,11 +28,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart import schemas as S
 from starmart.functions.parse import parse_iso_date
+from starmart.operators.checks import over_limits
 from starmart.operators.cleanse import clean_rows
 from starmart.plans import warehouse as W
 from starmart.operators.keys import pick_one_per_key
 from starmart.rules import AliasRules
-from starmart.sources.storage import path_exists
+from starmart.sources.storage import file_names, path_exists
 
 EPOCH = "epoch"
 SUM_TYPE = T.DecimalType(28, 6)
@@ -103,8 +107,9 @@ QUARANTINE_SCHEMA = T.StructType(list(S.RAW_SCHEMA.fields) + [T.StructField("par
 
 
 class StreamingStar:
-    """A star schema whose tables are epoch-partitioned folders under ``root``: epoch 0 holds
-    seeded members, epoch N + 1 what micro-batch N added."""
+    """A star schema whose tables are epoch folders under ``root``: epoch 0 holds seeded members, epoch
+    N + 1 what micro-batch N added. The folder ``10-to-40`` holds epochs 31 to 40 together. Epoch
+    folders stay after they were merged; nothing reads them any more."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -117,7 +122,42 @@ class StreamingStar:
         schema = S.WAREHOUSE_SCHEMAS.get(name)
         if name == S.FACT_TABLE:
             return self.fact(before).select(*schema.fieldNames())
-        return read_epochs(self.spark, self.path(name), schema, before)
+        return self.rows(name, schema, before)
+
+    def rows(self, name: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+        """All rows of a table that epochs (before ``before``) wrote."""
+        last = self.last_epoch(name) if before is None else before - 1
+        folders, end = [f"{self.path(name)}/{EPOCH}=0"], 0
+        for size in (10**digit for digit in reversed(range(len(str(last))))):
+            while end + size <= last:
+                end += size
+                folders += self.folders(name, size, end)
+        return self.spark.read.parquet(*folders).select(*schema.fieldNames())
+
+    def last_epoch(self, name: str) -> int:
+        return max(int(f.split("=")[1]) for f in file_names(self.spark, self.path(name)) if f.startswith(f"{EPOCH}="))
+
+    def folders(self, name: str, size: int, end: int) -> list[str]:
+        """The folders that hold the ``size`` epochs up to ``end``: one, unless merging them was cut off."""
+        if size == 1:
+            return [f"{self.path(name)}/{EPOCH}={end}"]
+        merged, part = f"{self.path(name)}/{size}-to-{end}", size // 10
+        if path_exists(self.spark, f"{merged}/_SUCCESS"):
+            return [merged]
+        return [f for k in range(10) for f in self.folders(name, part, end - size + (k + 1) * part)]
+
+    def merge_epochs(self, epoch: int) -> None:
+        """Merges the last 10, 100, ... epochs if ``epoch`` completes them. Done again, it gives the same."""
+        layouts = {S.FACT_TABLE: W.FACT_LAYOUT}
+        size = 10
+        while epoch % size == 0:
+            for name in (*W.STAR_TABLES, DAILY_TOTALS):
+                parts = [f for k in range(10) for f in self.folders(name, size // 10, epoch - size + (k + 1) * size // 10)]
+                rows = self.spark.read.parquet(*parts)
+                if name in layouts:
+                    rows = rows.repartitionByRange(*layouts[name]).sortWithinPartitions(*layouts[name])
+                rows.write.mode("overwrite").parquet(f"{self.path(name)}/{size}-to-{epoch}")
+            size *= 10
 
     def dims(self, before: int | None = None) -> W.Dimensions:
         return W.Dimensions(*(self.read(n, before) for n in W.DIMENSION_TABLES))
@@ -140,7 +180,7 @@ class StreamingStar:
     def fact(self, before: int | None = None, days_of: DataFrame | None = None) -> DataFrame:
         """One row per fact key with its arrival: the first in arrival order over all epochs (or those
         before ``before``, on the days of ``days_of``)."""
-        rows = read_epochs(self.spark, self.path(S.FACT_TABLE), CANDIDATE_SCHEMA, before)
+        rows = self.rows(S.FACT_TABLE, CANDIDATE_SCHEMA, before)
         if days_of is not None:
             rows = W.on_days_of(rows, days_of)
         return pick_one_per_key(rows, S.FACT_ID_KEY, ARRIVAL_ORDER)
@@ -152,7 +192,8 @@ class StreamingStar:
         for name in W.DIMENSION_TABLES:
             new = W.new_members(clean, self.read(name, before=epoch), name)
             _write_epoch(new, self.path(name), epoch)
-        dims = self.dims()
+        added = lambda name: self.spark.read.schema(S.DIMENSION_SCHEMAS[name]).parquet(f"{self.path(name)}/{EPOCH}={epoch}")
+        dims = W.Dimensions(*(self.read(name, before=epoch).unionByName(added(name)) for name in W.DIMENSION_TABLES))
         key, order = list(S.FACT_ID_KEY), F.struct(*ARRIVAL_ORDER)
         held = self.fact(before=epoch, days_of=clean)
         rows = W.fact_rows(clean, dims, keep=ARRIVAL_COLUMNS).select(*CANDIDATE_SCHEMA.fieldNames())
@@ -163,13 +204,14 @@ class StreamingStar:
         replaced = held.join(added.select(*key), key, "left_semi")
         change = added.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
         _write_epoch(daily_delta(change, dims), self.path(DAILY_TOTALS), epoch)
+        self.merge_epochs(epoch)
 
     def fact_with_natural_keys(self) -> DataFrame:
         return W.fact_with_natural_keys(self.read(S.FACT_TABLE), self.dims())
 
     def daily_totals(self) -> DataFrame:
         """Current daily totals per plant member: the per-epoch increments summed."""
-        deltas = read_epochs(self.spark, self.path(DAILY_TOTALS), DAILY_TOTALS_SCHEMA)
+        deltas = self.rows(DAILY_TOTALS, DAILY_TOTALS_SCHEMA)
         return deltas.groupBy(*S.PLANT_KEY, "production_date").agg(
             F.sum("batches").cast(T.LongType()).alias("batches"),
             F.sum("units_produced").cast(T.LongType()).alias("units_produced"),
@@ -219,10 +261,12 @@ def fact_stream(
     stream: DataFrame, star: StreamingStar, rules: AliasRules, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Cleans arriving lines and loads them into ``star`` insert-if-absent, one epoch per
-    micro-batch. The earliest-arriving line of a fact key wins, in whatever order files are read."""
+    micro-batch. The earliest-arriving line of a fact key wins, in whatever order files are read.
+    A text over its declared length stops the stream before its micro-batch changes a table."""
+    fits = F.when(over_limits(), F.raise_error(F.concat(F.lit("over a declared length: batch "), "batch_number"))).otherwise(F.col("batch_number"))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = clean_rows(batch, rules, keep=("received_at",)).persist()
+        rows = clean_rows(batch, rules, keep=("received_at",)).withColumn("batch_number", fits).persist()
         try:
             star.load_epoch(rows, batch_id + 1)
         finally:

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart import jobs
 from starmart import schemas as S
+from starmart.operators.cleanse import clean_rows
 from starmart.streaming.ingest import (
     QUARANTINE_SCHEMA,
     StreamingStar,
@@ -87,8 +89,6 @@ def test_rerunning_an_epoch_replaces_its_output(spark, scratch):
     files = deliveries(spark)
     star = StreamingStar(spark, f"{scratch}/star")
     star.seed()
-    from starmart.operators.cleanse import clean_rows
-
     rows = clean_rows(files[0], RULES, keep=("received_at",))
     star.load_epoch(rows, 1)
     star.load_epoch(rows, 1)
@@ -96,6 +96,29 @@ def test_rerunning_an_epoch_replaces_its_output(spark, scratch):
     assert star.daily_totals().agg(F.sum("batches")).first()[0] == 2
 
 
+def test_merged_epochs_give_the_same_star(spark, scratch):
+    """Twelve micro-batches of one made-up line each, the last of which reports the first batch earlier."""
+    star = StreamingStar(spark, f"{scratch}/star")
+    star.seed()
+    day = dt.datetime(2024, 3, 6)
+    for k in range(1, 13):
+        line = {"batch_number": f"B-{k % 12 or 1}", "units_produced": str(k), "received_at": day + dt.timedelta(hours=k if k < 12 else 0)}
+        star.load_epoch(clean_rows(raw_df(spark, [line]), RULES, keep=("received_at",)), k)
+    assert {(r.batch_number, r.units_produced) for r in star.fact_with_natural_keys().collect()} == {("B-1", 12), *((f"B-{k}", k) for k in range(2, 12))}
+    assert star.daily_totals().first().units_produced == sum(range(2, 13))
+    read = star.rows(S.FACT_TABLE, S.FACT_SCHEMA).inputFiles()
+    assert {f.split("/")[-2] for f in read} == {"epoch=0", "10-to-10", "epoch=11", "epoch=12"}
+
+
+def test_an_overlong_value_stops_the_stream_before_any_table(spark, scratch):
+    star = StreamingStar(spark, f"{scratch}/star")
+    star.seed()
+    write_file(raw_df(spark, [{"batch_number": "B-" + "9" * 90}]), f"{scratch}/in", 0)
+    with pytest.raises(Exception, match="over a declared length"):
+        run(fact_stream(_incoming(spark, scratch), star, RULES, f"{scratch}/cp"))
+    assert [star.last_epoch(t) for t in S.WAREHOUSE_SCHEMAS if t != "clean_staging"] == [0] * 5
+
+
 def test_quarantine_diverts_late_lines(spark, scratch):
     files = deliveries(spark)
     for i, f in enumerate(files):
