@@ -85,8 +85,8 @@ class WordTokens:
     of its words in turn, and words seen before need not be tokenized again. New words of Latin
     letters go to the vocabulary's merges directly; other words take the whole tokenizer."""
 
-    def __init__(self, path: str):
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, path: str, known_words: int = CACHED_WORDS):
+        self.tokenizer, self.most = Tokenizer.from_file(path), known_words
         self.merges = self.tokenizer.model
         self.letters = byte_letters()
         self.known: dict[str, bytes] = {}
@@ -98,7 +98,7 @@ class WordTokens:
         try:
             return b"".join([known[w] for w in words])
         except KeyError:
-            if len(known) > CACHED_WORDS:
+            if len(known) > self.most:
                 known.clear()
             for word in {*words}.difference(known):
                 known[word] = as_bytes(self.word_ids(word))
@@ -117,9 +117,9 @@ def as_bytes(ids: list[int]) -> bytes:
 
 
 @cache
-def word_tokens(path: str) -> WordTokens:
+def word_tokens(path: str, known_words: int) -> WordTokens:
     """One per Python worker, so that tasks share the words seen."""
-    return WordTokens(path)
+    return WordTokens(path, known_words)
 
 
 def pack_documents(
@@ -129,6 +129,7 @@ def pack_documents(
     text_col: str = "text",
     capacity: int = 4096,
     with_ids: bool = True,
+    known_words: int = CACHED_WORDS,
 ) -> DataFrame:
     """One row per piece: ``id_col``, ``start`` (tokens of the document before it), ``length``,
     ``ids_crc32`` (of the piece's ids as unsigned little-endian 32-bit numbers), ``doc_tokens``,
@@ -136,7 +137,8 @@ def pack_documents(
 
     Every document is tokenized whole and ends with the end-of-text id, so null and empty texts
     are one token long. ``tokenizer_path`` is a file of the ``tokenizers`` library that every
-    executor can open. Equal rows are packed one by one. Other columns of ``docs`` are ignored."""
+    executor can open. Each worker remembers up to ``known_words`` words, in about 200 bytes each. Equal
+    rows are packed one by one. Other columns of ``docs`` are ignored."""
     fields = [(id_col, pa.int64())] + [(c, pa.int64()) for c in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")]
     fields += [("ids", pa.list_(pa.int32()))] if with_ids else []
     schema = pa.schema(fields)
@@ -160,7 +162,7 @@ def pack_documents(
             yield pa.RecordBatch.from_arrays([pa.array(v, t.type) for v, t in zip(columns, schema)], schema=schema)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = word_tokens(tokenizer_path)
+        tokens = word_tokens(tokenizer_path, known_words)
         first = TaskContext.get().partitionId() << 40
         block, held = [], 0
         for batch in batches:

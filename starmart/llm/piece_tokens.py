@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"
 #: A run of letters, a digit or a run of signs, with the spaces before it; spaces; or a control character.
 PARTS = re.compile(f"{SPACE}*(?:[^\\W\\d_²]+|\\d|(?:[^\\w{SPACE}\\t\\n]|[_²])+)|{SPACE}+|[\\t\\n]")
-KNOWN_PARTS = 1_000_000
+KNOWN_PARTS = 700_000
 LONGEST_KNOWN = 40
 NEVER = float("inf")
 BATCH_BYTES = 8 << 20
@@ -46,15 +46,16 @@ class PieceTokens:
         self.bytes = [array("I", [self.library.piece_to_id(f"<0x{b:02X}>")]).tobytes() for b in range(256)]
         self.parts = PARTS if all(map(PARTS.fullmatch, self.ids)) else re.compile("(?s:.+)")
         self.known: dict[str, bytes] = {}
+        self.known_before: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids as unsigned 32-bit numbers in the machine's order, with those of begin and end."""
         parts = self.parts.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        known = self.known
-        if len(known) > KNOWN_PARTS:
-            known.clear()
+        if len(self.known) > KNOWN_PARTS:  # what is still in use comes back from there
+            self.known, self.known_before = {}, self.known
+        known, before = self.known, self.known_before
         new = {*parts}.difference(known)
-        known.update((part, self.merged(part)) for part in new)
+        known.update((part, before.get(part) or self.merged(part)) for part in new)
         inner = b"".join([known[part] for part in parts])
         for part in new:
             if len(part) > LONGEST_KNOWN:
@@ -130,8 +131,10 @@ def encode_documents(docs: DataFrame, model_path: str, id_col: str = "doc_id", t
             for key, text in zip(*batch.columns):
                 text = text.as_py()
                 ids = tokens.encode(text)
-                numbers = array("I", ids).tolist()
-                same = numbers == tokens.library.encode(text, add_bos=True, add_eos=True)
+                numbers = tokens.library.encode(text, add_bos=True, add_eos=True)
+                same = array("I", numbers).tobytes() == ids
+                if not same:
+                    numbers = array("I", ids).tolist()
                 rows.append((key.as_py(), len(numbers), ids, tokens.library.decode(numbers), same))
                 held += len(ids) + len(text)
                 if held >= BATCH_BYTES:
