@@ -42,8 +42,9 @@ def drop_benchmark(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Packs the remaining documents into sequences of 4096 tokens, with their token ids."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Packs the remaining documents into sequences of 4096 tokens, with their token ids. Workers keep the
+    memory of all stages, so fewer words are remembered than where packing runs alone."""
+    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), known_words=300_000)
 
 
 STAGES = [
