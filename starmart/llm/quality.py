@@ -147,9 +147,9 @@ def score_quality(
     """``docs`` with ``score_col``: the probability that a document is junk or abuse.
 
     ``labels`` (``id_col``, ``quality`` 0 or 1, ``toxic`` 0 or 1) are people's judgements of some
-    documents. The scorer is fitted on at most about ``train_docs`` documents, drawn by a hash: half
-    of them judged by people, if there are any, the others by the heuristics alone. Votes are counted
-    over all documents. Null and empty texts have no features and get the score of the intercept
+    documents. The scorer is fitted on at most about ``train_docs`` documents, drawn by a hash. If
+    people judged some, half are of those, and half are others that a heuristic takes for junk or abuse.
+    Votes are counted over all documents. Null and empty texts have no features and get the score of the intercept
     alone. Equal texts get equal scores. An existing column named ``score_col`` is replaced.
 
     Every text is judged once: ``docs`` is written to the shared folder together with the votes."""
@@ -162,11 +162,16 @@ def score_quality(
         return rows.where(F.pmod(F.xxhash64(key), F.lit(2**30)) < int(min(1.0, most / max(n, 1)) * 2**30))
 
     plain = docs.select(F.col(id_col).alias("id"), text.alias("t"), bits.alias("bits"))
+    unjudged = plain.withColumn("person", F.lit(None).cast("int"))
     labelled = 0 if labels is None else labels.count()
-    drawn = draw(plain, F.col("t"), train_docs / 2 if labelled else train_docs, sum(patterns.values())).withColumn("person", F.lit(None).cast("int"))
     if labelled:
         judged = labels.select(F.col(id_col).alias("id"), person_kind(F.col("quality"), F.col("toxic")).alias("person")).dropDuplicates(["id"])
-        drawn = drawn.union(plain.join(F.broadcast(draw(judged, F.col("id"), train_docs / 2, labelled)), "id"))
+        by_people = plain.join(F.broadcast(draw(judged, F.col("id"), train_docs / 2, labelled)), "id")
+        named = sum(n for (votes, _), n in patterns.items() if votes != 1 << PLAIN)
+        by_heuristics = draw(unjudged.where(F.col("bits") != 1 << PLAIN), F.col("t"), train_docs / 2, named)
+        drawn = by_people.unionAll(by_heuristics.join(judged, "id", "left_anti"))
+    else:
+        drawn = draw(unjudged, F.col("t"), train_docs, sum(patterns.values()))
 
     def example(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -202,6 +202,16 @@ def test_quality_on_held_out_documents(spark):
     assert {k for k in range(160, 240) if k % 4 < 2} == {k for k in kept if 160 <= k < 240}
 
 
+def test_heuristics_alone_teach_the_scorer_a_word(spark):
+    """People judged good texts only. "Zorp" stands in shouting texts, which only the heuristics reject."""
+    draw = random.Random(6)
+    good = lambda: " ".join(draw.choices("river stone light house green walk talk slow wind tree".split(), k=60))
+    texts = [make() for _ in range(100) for make in (good, lambda: f"{good()} zorp {good()}".upper())] + [f"{good()} zorp {good()}", good()]
+    labels = spark.createDataFrame([(k, 1, 0) for k in range(0, 60, 2)], "doc_id long, quality int, toxic int")
+    score = {r.doc_id: r.reject_score for r in score_quality(table(spark, texts), labels).collect()}
+    assert score[200] > 0.5 > score[201]
+
+
 def test_likelihood_prefers_text_in_order(spark):
     draw = random.Random(2)
     line = "the cat sat on a mat while one dog ran past two old trees".split()
