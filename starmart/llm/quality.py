@@ -37,6 +37,9 @@ SYMBOLS = re.compile(r"[#$%&*@^~<>{}\\]{2,}")
 INSULT = re.compile(rf"\b(?:{'|'.join(sorted(INSULTS))})\b")
 LETTER = re.compile(r"\w")
 N_FEATURES = 2**18
+#: Judged documents are made up to this number by others, which cost more clean documents than they help.
+FEWEST_EXAMPLES = 1000
+UNSURE = 0.02
 
 
 def _share(hits: int, words: list[str]) -> float:
@@ -148,9 +151,10 @@ def score_quality(
 
     ``labels`` (``id_col``, ``quality`` 0 or 1, ``toxic`` 0 or 1) are people's judgements of some
     documents. The scorer is fitted on at most about ``train_docs`` documents, drawn by a hash. If
-    people judged some, half are of those, and half are others that a heuristic takes for junk or abuse.
-    Votes are counted over all documents. Null and empty texts have no features and get the score of the intercept
-    alone. Equal texts get equal scores. An existing column named ``score_col`` is replaced.
+    people judged some, it is those. If they judged fewer than ``FEWEST_EXAMPLES``, documents that
+    heuristics alone surely take for junk or abuse join them. Votes are counted over all documents.
+    Null and empty texts have no features and get the score of the intercept alone. Equal texts get
+    equal scores. An existing column named ``score_col`` is replaced.
 
     Every text is judged once: ``docs`` is written to the shared folder together with the votes."""
     votes_col = unused("votes", docs)
@@ -166,9 +170,10 @@ def score_quality(
     labelled = 0 if labels is None else labels.count()
     if labelled:
         judged = labels.select(F.col(id_col).alias("id"), person_kind(F.col("quality"), F.col("toxic")).alias("person")).dropDuplicates(["id"])
-        by_people = plain.join(F.broadcast(draw(judged, F.col("id"), train_docs / 2, labelled)), "id")
+        by_people = plain.join(F.broadcast(draw(judged, F.col("id"), train_docs, labelled)), "id")
+        others = max(0, FEWEST_EXAMPLES - labelled)
         named = sum(n for (votes, _), n in patterns.items() if votes != 1 << PLAIN)
-        by_heuristics = draw(unjudged.where(F.col("bits") != 1 << PLAIN), F.col("t"), train_docs / 2, named)
+        by_heuristics = draw(unjudged.where(F.col("bits") != 1 << PLAIN), F.col("t"), others, named)
         drawn = by_people.unionAll(by_heuristics.join(judged, "id", "left_anti"))
     else:
         drawn = draw(unjudged, F.col("t"), train_docs, sum(patterns.values()))
@@ -181,8 +186,10 @@ def score_quality(
     table = drawn.select("t", "bits", "person").mapInArrow(example, "at array<int>, bits long, person int").toArrow()
     keys = list(zip(table["bits"].to_pylist(), table["person"].to_pylist()))
     kinds = estimate_kinds(dict(Counter(k for k in keys if k[1] is not None) | Counter(patterns)))
-    rows = [a.values.to_numpy() for a in table["at"]]
-    fitted = train(rows, np.array([1 - kinds[k][0] for k in keys])).astype(np.float32)
+    clean = np.array([kinds[k][0] for k in keys])
+    used = [i for i, (_, person) in enumerate(keys) if not labelled or person is not None or clean[i] < UNSURE]
+    rows = [table["at"][i].values.to_numpy() for i in used]
+    fitted = train(rows, 1 - clean[used]).astype(np.float32)
     weights = docs.sparkSession.sparkContext.broadcast(fitted)
 
     @F.pandas_udf("double")
