@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from types import MappingProxyType
+
 from pyspark.sql import DataFrame
 
 from starmart.sources.storage import new_scratch_path
@@ -10,11 +13,16 @@ from starmart.sources.storage import new_scratch_path
 NO_ID = -(2**63)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Writes a table to the shared folder and reads it back, so that it is computed once and
-    survives lost executors."""
+#: Parquet looks at the size of what it holds after 100 rows only, and reads a whole row group at once. For
+#: rows of megabytes these options make it look after each one and keep row groups small.
+LARGE_ROWS = MappingProxyType({"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"})
+
+
+def stored(df: DataFrame, label: str, options: Mapping[str, str] = MappingProxyType({})) -> DataFrame:
+    """Writes a table to the shared folder, with the given writer options, and reads it back, so that it is
+    computed once and survives lost executors."""
     path = new_scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from starmart.llm.joins import stored
+from starmart.llm.joins import LARGE_ROWS, stored
 from starmart.llm.packing import byte_letters
 
 BLOCK_BYTES = 4 << 20
@@ -173,7 +173,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str, id_col: str =
     lists = "keys array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, digests array<string>"
     texts = docs.select(F.col(id_col).cast("long"), F.coalesce(F.col(text_col), F.lit("")))
     blocks = texts.mapInArrow(encode, f"{lists}, links binary, pairs array<long>, docs array<long>")
-    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
+    blocks = stored(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks", LARGE_ROWS)
     listed = blocks.select("block", F.explode(F.arrays_zip("pairs", "docs")).alias("p")).select("block", F.col("p.pairs").alias("pair"), F.col("p.docs").alias("docs"))
     n_pieces = SentencePieceProcessor(model_file=piece_path).get_piece_size()
     of_first = Window.partitionBy(F.expr(f"pair div {n_pieces}"))

@@ -9,11 +9,14 @@ import re
 from array import array
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from starmart.llm import source_divergence, token_alignment
+from starmart.llm.joins import LARGE_ROWS, stored
 from starmart.llm.packing import byte_letters
 from starmart.llm.piece_tokens import PieceTokens, encode_documents
 from starmart.llm.source_divergence import audit_sources
@@ -146,3 +149,11 @@ def test_shares_do_not_overflow():
     counts, total = [0, 7 * 10**14, 10**15 - 2], 10**15 + 3
     got = source_divergence.shares(source_divergence.np.array(counts), source_divergence.np.array([total]))
     assert got.tolist() == [1 + 10**9 * (n + 1) // total for n in counts]
+
+
+def test_rows_of_megabytes_are_stored_in_small_row_groups(spark):
+    """A row group is held whole when it is written and when it is read."""
+    hashes = F.transform(F.sequence(F.lit(1), F.lit(400_000)), lambda k: F.xxhash64("id", k))
+    (file,) = stored(spark.range(0, 12, 1, 1).select("id", hashes.alias("links")), "large-rows", LARGE_ROWS).inputFiles()
+    parts = pq.ParquetFile(file.removeprefix("file://")).metadata
+    assert parts.num_rows == 12 and parts.num_row_groups >= 4
