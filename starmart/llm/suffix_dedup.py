@@ -30,7 +30,8 @@ from starmart.operators.keys import spread_join
 GRAM = 32
 SLICE = 2**22
 FREQUENT = 20_000
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 1_000_000
+COMPARED = 2**14
 PLACES = np.arange(SLICE + 2**20, dtype=np.uint64)
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(FACTOR))
 
@@ -67,16 +68,19 @@ def repeats(pieces: list[bytes], length: int) -> list[np.ndarray]:
     """For each piece of text, in corpus order, whether the window at each start occurs earlier.
 
     Suffixes are ordered by their first ``length`` bytes, and in text order where these are equal. So
-    an earlier equal window, if there is one, is the neighbour before."""
+    an earlier equal window, if there is one, is the neighbour before. A window takes ``length`` bytes of
+    memory here, so neighbours are compared some at a time instead of in a second, sorted copy."""
     text = np.frombuffer(b"".join(pieces), np.uint8)
     sizes = np.array([len(p) for p in pieces])
     counts = sizes - length + 1
     starts = np.arange(counts.sum()) + np.repeat(np.cumsum(sizes) - sizes - np.cumsum(counts) + counts, counts)
     suffixes = np.lib.stride_tricks.sliding_window_view(text, length)[starts].view(f"S{length}").ravel()
     order = np.argsort(suffixes, kind="stable")
-    ordered = suffixes[order]
     earlier = np.zeros(len(starts), bool)
-    earlier[order[1:]] = ordered[1:] == ordered[:-1]
+    for begin in range(0, len(order) - 1, COMPARED):
+        part = order[begin : begin + COMPARED + 1]
+        ordered = suffixes[part]
+        earlier[part[1:]] = ordered[1:] == ordered[:-1]
     return np.split(earlier, np.cumsum(counts)[:-1])
 
 

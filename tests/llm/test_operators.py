@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import textwrap
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -20,7 +21,7 @@ from starmart.llm.minhash import drop_near_duplicates, near_duplicates
 from starmart.llm.packing import WordTokens, pack_documents
 from starmart.llm.quality import keep_good, score_quality
 from starmart.llm.substring_dedup import COVERS, drop_repeated_passages
-from starmart.llm.suffix_dedup import drop_repeated_strings
+from starmart.llm.suffix_dedup import drop_repeated_strings, repeats
 from starmart.llm.vector_dedup import linked_vectors
 
 SCHEMA = "doc_id long, text string, id string, row int, n int"
@@ -230,3 +231,14 @@ def test_likelihood_tells_rare_words_apart(spark, monkeypatch):
     got = {r.doc_id: r for r in score_documents(table(spark, texts)).collect()}
     assert len(got) == len(texts) and [got[k].n_words for k in (0, 30, 31)] == [4200, 5, 5]
     assert got[30].log_likelihood > got[31].log_likelihood + 1
+
+
+def test_windows_are_compared_without_a_sorted_copy():
+    """200,000 windows of 100 bytes take 20 MB; their sorted copy would take as much again."""
+    text = np.random.default_rng(1).bytes(100_099)
+    tracemalloc.start()
+    first, second = repeats([text, text], 100)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert not first.any() and second.all() and len(second) == 100_000
+    assert peak < 36_000_000
