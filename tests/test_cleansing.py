@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.parse import parse_decimal, parse_integer, parse_iso_date
 from starmart.functions.text import alternating_case, label_or_default, letter_title_case, title_case
 from starmart.operators.cleanse import clean_rows, repair_measures
-from starmart.rules import canonicalize
+from starmart.rules import AliasRules, canonicalize
 from starmart import schemas as S
 from tests.rows import RULES, raw_df
 
@@ -95,3 +95,18 @@ def test_clean_rows_have_no_nulls_and_declared_types(spark):
     assert all(v is not None for r in rows for v in r)
     assert rows[0]["batch_number"] == "B-UNKNOWN" and rows[0]["production_date"] == dt.date(2000, 1, 1)
     assert rows[0]["date_id"] == 20000101
+
+
+def test_title_case_of_plain_words_equals_that_of_others(spark):
+    """Plain words take a shorter way, which a hyphen or an accent rules out."""
+    values = ["", " ", "dark CHOCOLATE  bar 4L", "4l", "mid-west", "ÖSTMARK süd", "a\tb", "plain words\n", None]
+    df = spark.createDataFrame([(v,) for v in values], "v string")
+    got = [r[0] for r in df.select(title_case("v")).collect()]
+    assert got == ["", " ", "Dark Chocolate  Bar 4l", "4l", "Mid-West", "Östmark Süd", "A\tB", "Plain Words\n", None]
+
+
+def test_the_match_key_is_formed_once_for_all_rules(spark):
+    rules = AliasRules.from_rows([("plant_name", "contains", p, p.upper(), k) for k, p in enumerate("abc")])
+    df = canonicalize(spark.createDataFrame([(" xB ",), ("d",)], "plant_name string"), ("plant_name",), rules)
+    assert [r[0] for r in df.collect()] == ["B", "D"]
+    assert df._jdf.queryExecution().optimizedPlan().toString().count("lower(trim(plant_name") == 1
