@@ -47,3 +47,13 @@ def test_exact_group_median_matches_brute_force(spark):
     assert got.keys() == want.keys()
     for g in want:
         assert abs(got[g] - want[g]) < 1e-12, g
+
+
+def test_rows_with_few_copies_are_sorted_once(spark):
+    """Sorting what a task has read, only to find hardly a copy, spills to disk when tasks are large."""
+    df = spark.createDataFrame([(1, "b"), (1, "a"), (2, "z")], "k int, v string")
+    picked = pick_one_per_key(df, ["k"], ["v"], few_copies=True)
+    assert sorted(map(tuple, picked.collect())) == [(1, "a"), (2, "z")]
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    final = plan.split("== Initial Plan ==")[0]
+    assert final.count("Exchange") == 1 and "Sort [" not in final[final.index("Exchange") :]
