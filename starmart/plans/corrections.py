@@ -55,26 +55,35 @@ def apply_corrections(store: TableStore, rows: DataFrame) -> None:
     first and last report and their number, and the reports that a later one replaced.
 
     Among reports that arrived together the greatest measures count. A row without arrival time
-    is earlier than all others."""
+    is earlier than all others.
+
+    Most keys have one report. So reports are dealt out by key as they are and sorted once, and only those
+    of keys with several are searched for replaced ones."""
     month = F.floor(F.col("date_id") / 100).cast("int").alias("month")
-    delivered = rows.select(month, *REPORT[1:]).groupBy(*REPORT).agg(F.count(F.lit(1)).alias("n"))
-    delivered = written_once(delivered, "delivered-reports")
+    delivered = written_once(rows.select(month, *REPORT[1:]).withColumn("n", F.lit(1).cast("long")), "delivered-reports")
     months = [r[0] for r in delivered.select("month").distinct().collect()]
 
-    states = delivered.groupBy("month", *KEY).agg(*first_and_last(), F.sum("n").alias("reports"))
-    held = _months_of(store, REPORTS, states, months)
-    merged = states.unionByName(held).groupBy("month", *KEY).agg(
-        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("reports").alias("reports")
-    )
-    merged = written_once(merged, "merged-reports")
+    states = lambda reports: reports.groupBy("month", *KEY).agg(*first_and_last(among=F.col(S.MEASURES[0]).isNotNull()), F.sum("n").alias("reports"))
+    known = delivered.unionByName(_as_reports(_months_of(store, REPORTS, states(delivered), months)))
+    merged = written_once(states(known.repartition("month", *KEY)), "merged-reports")
 
-    last = lambda df: df.where(numbered()).select("month", *KEY, "last.*").select(*REPORT)
-    replaced = delivered.where(numbered()).select(*REPORT).union(last(held)).subtract(last(merged))
+    several = merged.where(numbered() & (F.col("reports") > 1)).select("month", *KEY, "last")
+    earlier = ~F.struct("received_at", *S.MEASURES).eqNullSafe(F.col("last"))
+    reported = known.where(numbered() & F.col(S.MEASURES[0]).isNotNull())
+    replaced = reported.join(several, ["month", *KEY]).where(earlier).select(*REPORT).distinct()
     new = replaced.subtract(_months_of(store, REPLACED, replaced, months))
     _by_month(new).mode("append").parquet(store.path(REPLACED))
     _by_month(merged).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(store.path(REPORTS))
 
 
+def _as_reports(state: DataFrame) -> DataFrame:
+    """The first and last reports in ``state`` as rows like those delivered; the first one stands for all ``n``. Where
+    none is left, the measures are null."""
+    first = F.struct("first.received_at", *[(-F.col(f"first.{m}")).alias(m) for m in S.MEASURES], F.col("reports").alias("n"))
+    last = F.struct("last.*", F.lit(0).cast("long").alias("n"))
+    return state.select("month", *KEY, F.inline(F.array(first, last)))
+
+
 def _months_of(store: TableStore, name: str, like: DataFrame, months: list[int]) -> DataFrame:
     """The given months of a stored table, with the columns of ``like``; no rows if there is no table yet."""
     if not path_exists(store.spark, store.path(name)):

@@ -128,3 +128,12 @@ def test_forecast_beats_repeating_last_year(spark, small_dir):
     errors = [(abs(float(r.actual) - r.forecast), abs(float(r.actual - before.get((r.plant_name, r.month), 0)))) for r in got]
     assert sum(e for e, _ in errors) < 0.95 * sum(e for _, e in errors)
     assert len(got) == 12 * len({r.plant_name for r in got})
+
+
+def test_replaced_measures_are_sought_among_keys_with_several_reports(spark, scratch):
+    """A report that comes again alone replaces nothing, and one that is replaced later is kept once."""
+    store = TableStore(spark, scratch)
+    for part in ([0], [0], [1], [0, 1]):
+        K.apply_corrections(store, cleaned(spark, [REPORTS[k] for k in part]))
+    assert measures(store) == {"B-20240305-0000001": (120, at(8), True)}
+    assert [r.units_produced for r in spark.read.parquet(store.path(K.REPLACED)).collect()] == [100]
