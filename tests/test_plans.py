@@ -1,5 +1,5 @@
-"""Plan shape: no Python UDFs, pruned and pushed-down scans, partial aggregation before the
-shuffle of the grain deduplication, and no single-partition window over fact-sized data."""
+"""Plan shape: no Python UDFs, pruned and pushed-down scans, aggregation instead of a window in the
+grain deduplication, and no single-partition window over fact-sized data."""
 
 from __future__ import annotations
 
