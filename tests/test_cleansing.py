@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.parse import parse_decimal, parse_integer, parse_iso_date
 from starmart.functions.text import alternating_case, label_or_default, letter_title_case, title_case
 from starmart.operators.cleanse import clean_rows, repair_measures
-from starmart.rules import AliasRules, canonicalize
+from starmart.rules import AliasRules, canonicalize, match_rules
 from starmart import schemas as S
 from tests.rows import RULES, raw_df
 
@@ -110,3 +110,21 @@ def test_the_match_key_is_formed_once_for_all_rules(spark):
     df = canonicalize(spark.createDataFrame([(" xB ",), ("d",)], "plant_name string"), ("plant_name",), rules)
     assert [r[0] for r in df.collect()] == ["B", "D"]
     assert df._jdf.queryExecution().optimizedPlan().toString().count("lower(trim(plant_name") == 1
+
+
+def test_many_contains_rules_match_like_few_without_being_tried_on_every_row(spark):
+    # Made-up rules: some overlap, one has an accent, and an empty pattern matches all that is left.
+    telling = [("ort", "Ort", 7), ("port", "Port", 3), ("süd", "Süd", 5), ("", "Elsewhere", 900), ("never", "Never", 901)]
+    filler = [(f"zz{k}zz", f"Filler {k}", 10 + k) for k in range(500)]
+    values = ["Newport", " ort ", "SÜDPORT", "süd-ort", "a", "", "zz7zz zz3zz", "never", None]
+    df = spark.createDataFrame(list(enumerate(values)), "k int, plant_name string")
+    for dropped in ((), ("",)):
+        given = [("plant_name", "contains", *r) for r in telling if r[0] not in dropped]
+        few = match_rules(df, ("plant_name",), AliasRules.from_rows(given + [("plant_name", "contains", *r) for r in filler if r[0] in ("zz7zz", "zz3zz")]))
+        many = match_rules(df, ("plant_name",), AliasRules.from_rows(given + [("plant_name", "contains", *r) for r in filler]))
+        got = [r.plant_name_match for r in many.orderBy("k").collect()]
+        assert got == [r.plant_name_match for r in few.orderBy("k").collect()]
+        rest = None if dropped else "Elsewhere"
+        assert got == ["Port", "Ort", "Port", "Süd", rest, rest, "Filler 3", "Never" if dropped else rest, rest]
+        assert "instr(" not in many._jdf.queryExecution().optimizedPlan().toString()
+        assert "instr(" in few._jdf.queryExecution().optimizedPlan().toString()
