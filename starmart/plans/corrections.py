@@ -28,6 +28,8 @@ MEMBER = list(S.PLANT_KEY)
 REPORTS, REPLACED = "batch_reports", "replaced_measures"
 REPORT = ["month", *KEY, "received_at", *S.MEASURES]
 SUM_TYPE = T.DecimalType(28, 6)
+#: Order of stored reports. Plant and product come last, to part the many batches of a day without a number.
+LAYOUT = ("month", "date_id", "batch_number", "plant_name", "sku_code")
 
 
 def numbered() -> Column:
@@ -57,15 +59,14 @@ def apply_corrections(store: TableStore, rows: DataFrame) -> None:
     Among reports that arrived together the greatest measures count. A row without arrival time
     is earlier than all others.
 
-    Most keys have one report. So reports are dealt out by key as they are and sorted once, and only those
-    of keys with several are searched for replaced ones."""
+    Most keys have one report. So reports are dealt out as they are, in the order in which they are stored, and
+    are not moved again to be written. Only those of keys with several are searched for replaced ones."""
     month = F.floor(F.col("date_id") / 100).cast("int").alias("month")
     delivered = written_once(rows.select(month, *REPORT[1:]).withColumn("n", F.lit(1).cast("long")), "delivered-reports")
     months = [r[0] for r in delivered.select("month").distinct().collect()]
 
-    states = lambda reports: reports.groupBy("month", *KEY).agg(*first_and_last(among=F.col(S.MEASURES[0]).isNotNull()), F.sum("n").alias("reports"))
     known = delivered.unionByName(_as_reports(_months_of(store, REPORTS, states(delivered), months)))
-    merged = written_once(states(known.repartition("month", *KEY)), "merged-reports")
+    merged = written_once(states(known), "merged-reports")
 
     several = merged.where(numbered() & (F.col("reports") > 1)).select("month", *KEY, "last")
     earlier = ~F.struct("received_at", *S.MEASURES).eqNullSafe(F.col("last"))
@@ -73,7 +74,15 @@ def apply_corrections(store: TableStore, rows: DataFrame) -> None:
     replaced = reported.join(several, ["month", *KEY]).where(earlier).select(*REPORT).distinct()
     new = replaced.subtract(_months_of(store, REPLACED, replaced, months))
     _by_month(new).mode("append").parquet(store.path(REPLACED))
-    _by_month(merged).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(store.path(REPORTS))
+    in_order = merged.sortWithinPartitions(*LAYOUT).write.partitionBy("month")
+    in_order.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(store.path(REPORTS))
+
+
+def states(reports: DataFrame) -> DataFrame:
+    """The first and last report of each key and their number, along ``LAYOUT``. A range of it holds all reports of
+    its keys, so they are moved once."""
+    every = [*first_and_last(among=F.col(S.MEASURES[0]).isNotNull()), F.sum("n").alias("reports")]
+    return reports.repartitionByRange(*LAYOUT).groupBy("month", *KEY).agg(*every)
 
 
 def _as_reports(state: DataFrame) -> DataFrame:

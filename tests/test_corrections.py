@@ -137,3 +137,10 @@ def test_replaced_measures_are_sought_among_keys_with_several_reports(spark, scr
         K.apply_corrections(store, cleaned(spark, [REPORTS[k] for k in part]))
     assert measures(store) == {"B-20240305-0000001": (120, at(8), True)}
     assert [r.units_produced for r in spark.read.parquet(store.path(K.REPLACED)).collect()] == [100]
+
+
+def test_reports_are_moved_once_to_be_merged_and_stored(spark, scratch):
+    month = F.floor(F.col("date_id") / 100).cast("int")
+    cleaned(spark, REPORTS).withColumns({"month": month, "n": F.lit(1)}).write.parquet(f"{scratch}/delivered")
+    plan = K.states(spark.read.parquet(f"{scratch}/delivered"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning") == 1
