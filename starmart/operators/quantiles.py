@@ -3,7 +3,8 @@
 All rows are numbered in one global (group, value) order by ``assign_surrogate_keys``, which
 range-partitions the data so that even a group holding a third of the rows is spread over many
 partitions. Each group's first position and size then locate its middle one or two rows, which
-are fetched by an equi-join on position. Only per-group aggregates and the middle rows move.
+are fetched by an equi-join on position. The positions are stored first: while they are few they are sent to
+all tasks, and the numbered rows do not move again.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.operators.keys import assign_surrogate_keys, spread_join
+from starmart.sources.storage import written_once
 
 
 def exact_group_median(
@@ -23,15 +25,15 @@ def exact_group_median(
     """Median of ``value_col`` per group (mean of the two middle values for an even count);
     null values are ignored. Returns ``group_cols`` and ``out_col`` (double)."""
     groups = list(group_cols)
-    keyed = df.where(F.col(value_col).isNotNull()).select(
-        *groups, F.col(value_col).cast(T.DoubleType()).alias("_v"), F.xxhash64(*df.columns).alias("_t")
-    )
+    # Equal values may stand in any order. A byte of their rows' hash is enough to spread them over partitions.
+    spread = F.shiftright(F.xxhash64(*df.columns), 56).cast(T.ByteType()).alias("_t")
+    keyed = df.where(F.col(value_col).isNotNull()).select(*groups, F.col(value_col).cast(T.DoubleType()).alias("_v"), spread)
     ranked = assign_surrogate_keys(keyed, (*groups, "_v", "_t"), "_pos", start=0)
     bounds = ranked.groupBy(*groups).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     lo = (F.col("_first") + F.floor((F.col("_n") - 1) / 2)).cast(T.LongType())
     hi = (F.col("_first") + F.floor(F.col("_n") / 2)).cast(T.LongType())
     targets = bounds.select(*groups, F.explode(F.array_distinct(F.array(lo, hi))).alias("_pos"))
-    middle = ranked.select("_pos", "_v").join(targets, "_pos")
+    middle = ranked.select("_pos", "_v").join(written_once(targets, "middle-positions"), "_pos")
     return middle.groupBy(*groups).agg(((F.min("_v") + F.max("_v")) / 2).alias(out_col))
 
 

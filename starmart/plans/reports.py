@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 from starmart import schemas as S
 from starmart.functions.draws import uniform
 from starmart.functions.parse import FALLBACK_DATE
-from starmart.operators.keys import spread_join
+from starmart.operators.keys import stored_key_join
 from starmart.operators.quantiles import exact_group_median, exact_percent_rank
 from starmart.plans.warehouse import with_batch_numbers
+from starmart.sources.storage import written_once
 
 SUM_TYPE = T.DecimalType(28, 6)
 PLANT_MEMBER = list(S.PLANT_KEY)
@@ -372,12 +373,12 @@ def emissions_mad_outliers(star: Star, threshold: float = 3.5) -> DataFrame:
     rows = star.fact.where(F.col("units_produced") > 0).withColumn("epu", _epu("carbon_emissions_kg_co2e"))
     rows = rows.select("batch_id", "plant_id", "product_id", "date_id", "epu")
     med = exact_group_median(rows, ["product_id"], "epu", "med")
-    dev = spread_join(rows, med, ["product_id"], by=F.col("batch_id")).withColumn("dev", F.abs(F.col("epu") - F.col("med")))
+    dev = stored_key_join(rows, med, ["product_id"], by=F.col("batch_id")).withColumn("dev", F.abs(F.col("epu") - F.col("med")))
     mad = exact_group_median(dev.select("product_id", "dev"), ["product_id"], "dev", "mad")
-    scored = spread_join(dev, mad, ["product_id"], by=F.col("batch_id")).where(F.col("mad") > 0).withColumn(
+    scored = stored_key_join(dev, mad, ["product_id"], by=F.col("batch_id")).where(F.col("mad") > 0).withColumn(
         "z", F.lit(0.6745) * (F.col("epu") - F.col("med")) / F.col("mad")
     )
-    flagged = scored.where(F.abs(F.col("z")) > threshold)
+    flagged = written_once(scored.where(F.abs(F.col("z")) > threshold), "flagged-batches")
     return star.with_natural_keys(flagged).select(*NATURAL_OUT, "epu", "med", "mad", "z")
 
 

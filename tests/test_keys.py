@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starmart.operators.keys import assign_surrogate_keys, dedupe_at_grain, insert_if_absent, pick_one_per_key
+from starmart.operators.keys import assign_surrogate_keys, dedupe_at_grain, insert_if_absent, pick_one_per_key, stored_key_join
 from starmart.operators.quantiles import exact_group_median
 
 
@@ -49,6 +49,24 @@ def test_exact_group_median_matches_brute_force(spark):
         assert abs(got[g] - want[g]) < 1e-12, g
 
 
+def test_medians_are_found_without_moving_the_numbered_rows_again(spark):
+    df = spark.range(900).select((F.col("id") % 3).alias("g"), F.col("id").cast("double").alias("v"))
+    medians = exact_group_median(df, ["g"], "v", "m")
+    assert sorted(map(tuple, medians.collect())) == [(0, 448.5), (1, 449.5), (2, 450.5)]
+    assert "SortMergeJoin" not in medians._jdf.queryExecution().executedPlan().toString()
+
+
+def test_few_stored_keys_go_to_the_rows(spark):
+    rows = spark.createDataFrame([(k % 4, k) for k in range(40)], "k int, v int")
+    keys = spark.createDataFrame([(0, "a"), (1, "b")], "k int, name string")
+    want = sorted((k % 4, k, "ab"[k % 4]) for k in range(40) if k % 4 < 2)
+    few = stored_key_join(rows, keys, ["k"], by=F.col("v"))
+    assert sorted((r.k, r.v, r["name"]) for r in few.collect()) == want
+    assert "hashpartitioning" not in few._jdf.queryExecution().executedPlan().toString()
+    many = stored_key_join(rows, keys, ["k"], by=F.col("v"), few=1)
+    assert sorted((r.k, r.v, r["name"]) for r in many.collect()) == want
+
+
 def test_rows_with_few_copies_are_sorted_once(spark):
     """Sorting what a task has read, only to find hardly a copy, spills to disk when tasks are large."""
     df = spark.createDataFrame([(1, "b"), (1, "a"), (2, "z")], "k int, v string")
