@@ -62,3 +62,15 @@ def test_reloading_a_delivery_adds_nothing(spark, scratch):
     again = W.load_delivery(store, store.read("clean_in"))
     assert again.count() == 0
     assert before == {t: store.read(t).count() for t in W.STAR_TABLES}
+
+
+def test_staging_marks_the_rows_of_the_fact_without_moving_them_again(spark):
+    """Lines of one batch that differ in shift, line or city: the fact takes the first shift and line of each city."""
+    lines = [{}, {"shift": "C"}, {"line_number": "L9"}, {"city": "Muenchen", "shift": "B"}, {"city": "Muenchen", "shift": "C"}, {"batch_number": ""}]
+    rows = W.staging_rows(raw_df(spark, lines), RULES)
+    columns = [*W.S.FACT_NATURAL_KEY, *W.FACT_VALUES, "production_date"]
+    marked = sorted(map(tuple, rows.where(W.GIVES_FACT).select(*columns).collect()))
+    assert marked == sorted(map(tuple, W.one_row_per_fact_key(rows).select(*columns).collect()))
+    assert len(marked) == 3 and rows.count() == 5  # both rows of shift C are one
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(production_date") == 1
+    assert "Exchange hashpartitioning(batch_number" not in rows._jdf.queryExecution().executedPlan().toString()
