@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.parse import parse_decimal, parse_integer, parse_iso_date
-from starmart.functions.text import alternating_case, label_or_default, letter_title_case, title_case
+from starmart.functions.text import _PLAIN_WORDS, alternating_case, label_or_default, letter_title_case, title_case
 from starmart.operators.cleanse import clean_rows, repair_measures
 from starmart.rules import AliasRules, canonicalize, match_rules
 from starmart import schemas as S
@@ -128,3 +129,19 @@ def test_many_contains_rules_match_like_few_without_being_tried_on_every_row(spa
         assert got == ["Port", "Ort", "Port", "Süd", rest, rest, "Filler 3", "Never" if dropped else rest, rest]
         assert "instr(" not in many._jdf.queryExecution().optimizedPlan().toString()
         assert "instr(" in few._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_value_is_parsed_in_one_place(spark):
+    """What a condition holds twice is evaluated twice, and parsing takes most of the time of cleansing."""
+    raw = spark.createDataFrame([("1",)], "v string")
+    for parsed in (parse_decimal("v", S.QUALITY_TYPE), parse_integer("v"), parse_iso_date("v")):
+        plan = raw.select(parsed.alias("parsed"))._jdf.queryExecution().analyzed().toString()
+        assert len(re.findall(r"try_cast\(|gettimestamp\(|to_date\(", plan.lower())) == 1, plan
+
+
+def test_usual_separators_and_accents_count_as_plain_words(spark):
+    """The few labels with other characters are cut into runs, which takes many times as long."""
+    values = ["OAT-apple", "nonna's crème BRÛLÉE", "-a 'b", "4x l4X", "a- b", "a_ b", "straße"]
+    assert one_column(spark, values, title_case) == ["Oat-Apple", "Nonna'S Crème Brûlée", "-A 'B", "4x L4x", "A- B", "A_ B", "Straße"]
+    plain = spark.createDataFrame([(v,) for v in values], "v string").where(F.col("v").rlike(_PLAIN_WORDS))
+    assert plain.count() == 5
