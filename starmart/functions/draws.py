@@ -8,6 +8,8 @@ each mapped to a uniform value in [0, 1).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,5 +31,13 @@ def lane(digest: Column, k: int) -> Column:
     return F.conv(hex8, 16, 10).cast(T.LongType()).cast(T.DoubleType()) / F.lit(float(1 << 32))
 
 
+def drawn(digest: Column, k: int, p: float) -> Column:
+    """``lane(digest, k) < p``, told from the hex digits themselves, which order like the number they stand for."""
+    bound = math.ceil(p * (1 << 32))
+    if not 0 < bound < 1 << 32:
+        return lane(digest, k) < p
+    return F.substring(digest, 8 * k + 1, 8) < f"{bound:08x}"
+
+
 def uniform(seed: int, tag: str, row_key: str | Column, k: int = 0) -> Column:
     return lane(draw_digest(seed, tag, row_key), k)

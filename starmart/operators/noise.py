@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart import schemas as S
-from starmart.functions.draws import draw_digest, lane
+from starmart.functions.draws import draw_digest, drawn, lane
 from starmart.functions.text import alternating_case, letter_title_case
 from starmart.operators.keys import assign_surrogate_keys
 
@@ -64,7 +64,7 @@ def inject_blanks(df: DataFrame, cols: Iterable[str], p: float = BLANK_RATE, see
     if p <= 0:
         return df
     return df.withColumns(
-        {c: F.when(lane(_digest(df, seed, c, row_key), 0) < p, F.lit("")).otherwise(F.col(c)) for c in cols}
+        {c: F.when(drawn(_digest(df, seed, c, row_key), 0, p), F.lit("")).otherwise(F.col(c)) for c in cols}
     )
 
 
@@ -72,7 +72,7 @@ def inject_padding(df: DataFrame, cols: Iterable[str], p: float = PADDING_RATE,
     """Surrounds values with two leading and three trailing spaces at rate ``p``; null stays null."""
     return df.withColumns(
         {
-            c: F.when(F.col(c).isNotNull() & (lane(_digest(df, seed, c, row_key), 1) < p), F.concat(F.lit("  "), F.col(c), F.lit("   "))).otherwise(F.col(c))
+            c: F.when(F.col(c).isNotNull() & drawn(_digest(df, seed, c, row_key), 1, p), F.concat(F.lit("  "), F.col(c), F.lit("   "))).otherwise(F.col(c))
             for c in cols
         }
     )
@@ -92,7 +92,7 @@ def inject_case_noise(df: DataFrame, cols: Iterable[str], p: float = CASE_RATE,
     out = {}
     for c in cols:
         digest = _digest(df, seed, c, row_key)
-        hit = F.col(c).isNotNull() & (F.col(c) != "") & (lane(digest, 2) < p)
+        hit = F.col(c).isNotNull() & (F.col(c) != "") & drawn(digest, 2, p)
         out[c] = F.when(hit, case_form(F.col(c), lane(digest, 3))).otherwise(F.col(c))
     return df.withColumns(out)
 
@@ -107,7 +107,7 @@ def inject_aliases(
     options = F.col("_variants")
     digest = _digest(df, seed, "alias", row_key)
     idx = (F.floor(lane(digest, 1) * F.size(options)) + 1).cast(T.IntegerType())
-    hit = options.isNotNull() & (F.size(options) > 0) & (lane(digest, 0) < p)
+    hit = options.isNotNull() & (F.size(options) > 0) & drawn(digest, 0, p)
     return df.withColumn(col, F.when(hit, F.element_at(options, idx)).otherwise(F.col(col))).select(*columns)
 
 
@@ -124,16 +124,16 @@ def inject_outliers(
     fixed = {"quality_test_score": QUALITY_OUTLIER} if fixed is None else fixed
     out = {}
     for c in negate:
-        out[c] = F.when(lane(_digest(df, seed, c, row_key), 1) < p, -F.abs(F.col(c))).otherwise(F.col(c))
+        out[c] = F.when(drawn(_digest(df, seed, c, row_key), 1, p), -F.abs(F.col(c))).otherwise(F.col(c))
     for c, v in fixed.items():
         dtype = df.schema[c].dataType
-        out[c] = F.when(lane(_digest(df, seed, c, row_key), 1) < p, F.lit(v).cast(dtype)).otherwise(F.col(c))
+        out[c] = F.when(drawn(_digest(df, seed, c, row_key), 1, p), F.lit(v).cast(dtype)).otherwise(F.col(c))
     return df.withColumns(out)
 
 
 def inject_duplicates(df: DataFrame, p: float = DUPLICATE_RATE, seed: int = SEED, row_key: str = "row_key", copies_col: str | None = "copies") -> DataFrame:
     """Emits each row once, or twice (an exact copy) at rate ``p``."""
-    copies = F.when(lane(_digest(df, seed, "dup", row_key), 0) < p, F.lit(2)).otherwise(F.lit(1)).cast(T.IntegerType())
+    copies = F.when(drawn(_digest(df, seed, "dup", row_key), 0, p), F.lit(2)).otherwise(F.lit(1)).cast(T.IntegerType())
     out = df.withColumn("_copies", copies).withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     out = out.drop("_copy")
     return out.withColumnRenamed("_copies", copies_col) if copies_col else out.drop("_copies")

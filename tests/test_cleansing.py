@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from starmart.functions.draws import draw_digest, drawn, lane
 from starmart.functions.parse import parse_decimal, parse_integer, parse_iso_date
 from starmart.functions.text import _PLAIN_WORDS, alternating_case, label_or_default, letter_title_case, title_case
 from starmart.operators.cleanse import clean_rows, repair_measures
@@ -145,3 +146,12 @@ def test_usual_separators_and_accents_count_as_plain_words(spark):
     assert one_column(spark, values, title_case) == ["Oat-Apple", "Nonna'S Crème Brûlée", "-A 'B", "4x L4x", "A- B", "A_ B", "Straße"]
     plain = spark.createDataFrame([(v,) for v in values], "v string").where(F.col("v").rlike(_PLAIN_WORDS))
     assert plain.count() == 5
+
+
+def test_draws_at_a_rate_compare_digits_without_converting_them(spark):
+    rows = spark.range(20_000).select(draw_digest(42, "shift", F.col("id").cast("string")).alias("d"))
+    edge = rows.select(F.lit("0ccccccd" + "0ccccccc" + "ffffffff" + "00000000").alias("d")).limit(1)
+    for p in (0.0, 0.01, 0.05, 0.5, 1 - 2**-40, 1.0):
+        for k in range(4):
+            assert rows.union(edge).where(drawn(F.col("d"), k, p) != (lane(F.col("d"), k) < p)).count() == 0
+    assert "conv(" not in rows.select(drawn(F.col("d"), 0, 0.05))._jdf.queryExecution().analyzed().toString()
