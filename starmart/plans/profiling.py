@@ -1,7 +1,7 @@
 """Delivery profiling: reports over raw and cleaned batch lines that help maintain the rules,
 reconcile deliveries with senders and explain what the warehouse load collapses or ignores.
 
-All are single aggregations (partial aggregation before the shuffle, then a final one), so a
+Most are single aggregations (partial aggregation before the shuffle, then a final one), so a
 hot key such as the placeholder of blank batch numbers is collapsed map-side.
 """
 
@@ -24,6 +24,7 @@ from starmart.functions.parse import (
 )
 from starmart.functions.text import key_or_default, label_or_default
 from starmart.operators.cleanse import KEY_DEFAULTS, QUALITY_BOUNDS, RULE_COLUMNS
+from starmart.operators.keys import stored_key_join
 from starmart.rules import AliasRules, BLANK_DEFAULTS, canonicalize, fold_key, match_key, match_rules
 
 UNKNOWN_BATCH = KEY_DEFAULTS["batch_number"]
@@ -228,15 +229,17 @@ def conflicting_batch_reports(clean_rows_with_arrival: DataFrame) -> DataFrame:
 
 def grain_collapse_report(clean: DataFrame) -> DataFrame:
     """Fact keys formed from more than one clean staging row, which the fact load collapses:
-    rows, distinct shifts and distinct measure tuples per key."""
-    return (
-        clean.groupBy(*S.FACT_NATURAL_KEY)
-        .agg(
-            F.count(F.lit(1)).cast(T.LongType()).alias("clean_rows"),
-            F.count_distinct("shift").cast(T.LongType()).alias("shifts"),
-            F.count_distinct(*S.MEASURES).cast(T.LongType()).alias("versions"),
-        )
-        .where(F.col("clean_rows") > 1)
+    rows, distinct shifts and distinct measure tuples per key.
+
+    Most keys have one row. Those with several are found by their counts first, so that only their rows are
+    repeated and moved to count distinct values."""
+    counted = clean.groupBy(*S.FACT_NATURAL_KEY).agg(F.count(F.lit(1)).alias("clean_rows"))
+    several = counted.where(F.col("clean_rows") > 1).select(*S.FACT_NATURAL_KEY)
+    rows = clean.select(*S.FACT_NATURAL_KEY, "shift", "line_number", *S.MEASURES)
+    return stored_key_join(rows, several, S.FACT_NATURAL_KEY, by=F.col("line_number")).groupBy(*S.FACT_NATURAL_KEY).agg(
+        F.count(F.lit(1)).cast(T.LongType()).alias("clean_rows"),
+        F.count_distinct("shift").cast(T.LongType()).alias("shifts"),
+        F.count_distinct(*S.MEASURES).cast(T.LongType()).alias("versions"),
     )
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import pytest
 
+from starmart import schemas as S
 from starmart.plans import warehouse as W
+from starmart.plans.profiling import grain_collapse_report
 from starmart.sources.storage import TableStore
 from tests.rows import RULES, raw_df
 
@@ -74,3 +76,18 @@ def test_staging_marks_the_rows_of_the_fact_without_moving_them_again(spark):
     assert len(marked) == 3 and rows.count() == 5  # both rows of shift C are one
     assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(production_date") == 1
     assert "Exchange hashpartitioning(batch_number" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_distinct_values_are_counted_for_collapsed_keys_only(spark):
+    key = dict.fromkeys(S.FACT_NATURAL_KEY, "x") | {"date_id": 20240101}
+    measures = dict.fromkeys(S.MEASURES, 1)
+    rows = [
+        key | measures | {"shift": "A", "line_number": "L1"},
+        key | measures | {"shift": "A", "line_number": "L2", "units_produced": 2},
+        key | measures | {"shift": "B", "line_number": "L1"},
+        key | measures | {"shift": "A", "line_number": "L1", "batch_number": "y"},
+    ]
+    report = grain_collapse_report(spark.createDataFrame(rows))
+    assert [(r.batch_number, r.clean_rows, r.shifts, r.versions) for r in report.collect()] == [("x", 3, 2, 2)]
+    repeated = report._jdf.queryExecution().optimizedPlan().toString().split("Expand", 1)[1]
+    assert "Join" in repeated  # with the keys of several rows, before rows are repeated
